@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.columns import with_columns_once
 from rivulet.functions.text import has_visible, is_int32_digits, is_int64_text, jvm_split
 
 # JSON whitespace around a top-level object or array; anything else after it is not JSON.
@@ -24,7 +25,7 @@ def parse_behaviour(df: DataFrame, value: str = "msg_value") -> DataFrame:
     ``user_id`` (as written) and ``item``. Fields beyond the third are ignored.
     """
     v = F.col(value)
-    staged = df.withColumn("_fields", jvm_split(v, "\t"))
+    staged = with_columns_once(df, {"_fields": jvm_split(v, "\t")})
     f = F.col("_fields")
     ts, user, item = F.get(f, 0), F.get(f, 1), F.get(f, 2)
     status = (F.when(v.isNull() | (v == ""), "no_value")
@@ -32,7 +33,7 @@ def parse_behaviour(df: DataFrame, value: str = "msg_value") -> DataFrame:
               .when(~is_int64_text(ts), "bad_ts")
               .when(~is_int64_text(item), "bad_item")
               .otherwise("ok"))
-    staged = staged.withColumn("status", status)
+    staged = with_columns_once(staged, {"status": status})
     ok = F.col("status") == "ok"
     return (staged
             .withColumn("ts_ms", F.when(ok, ts.cast("bigint")))
@@ -52,7 +53,7 @@ def parse_contact(df: DataFrame, value: str = "msg_value") -> DataFrame:
     Adds ``name``, ``payload``, ``tag`` and ``kind`` ('address' for tag '0', 'phone' for tag '1',
     null for other tags) plus ``status`` ('too_few_fields' or 'ok'). Nothing is trimmed.
     """
-    staged = df.withColumn("_fields", jvm_split(F.col(value), "\t"))
+    staged = with_columns_once(df, {"_fields": jvm_split(F.col(value), "\t")})
     f = F.col("_fields")
     ok = F.coalesce(F.size(f) >= 3, F.lit(False))
     return (staged
@@ -64,52 +65,44 @@ def parse_contact(df: DataFrame, value: str = "msg_value") -> DataFrame:
             .drop("_fields"))
 
 
-def review_status(value: str = "msg_value") -> dict[str, Column]:
-    """Columns that validate a raw review message ``{"gameId": "<digits>", "review": "<text>"}``.
+def validate_reviews(df: DataFrame, value: str = "msg_value") -> DataFrame:
+    """Validate raw review messages ``{"gameId": "<digits>", "review": "<text>"}``.
 
-    ``status`` is the first failing check: 'bad_json' (null or not valid JSON), 'not_object',
+    Adds ``status``, the first failing check: 'bad_json' (null or not valid JSON), 'not_object',
     'bad_fields' (gameId or review missing or not a JSON string), 'bad_game_id' (not ASCII
-    digits within 32-bit range), 'blank_review' (nothing above U+0020), else 'ok'. ``game_id``
-    and ``review`` are set for 'ok' rows. ``is_message`` marks objects whose gameId and review
-    are both strings, whatever their contents.
+    digits within 32-bit range), 'blank_review' (nothing above U+0020), else 'ok'; ``game_id``
+    and ``review`` (set for 'ok' rows); ``is_message`` (an object whose gameId and review are
+    both strings, whatever their contents) and ``raw_review`` (the review of such messages).
+    The message is parsed once per row into a variant that the checks share.
     """
     raw = F.col(value)
-    v = F.try_parse_json(raw)
-    kind = F.schema_of_variant(v)
+    staged = with_columns_once(df, {"_v": F.try_parse_json(raw)})
+    v = F.col("_v")
+    staged = with_columns_once(staged, {
+        "_kind": F.schema_of_variant(v),
+        "_gid_kind": F.schema_of_variant(F.try_variant_get(v, "$.gameId", "variant")),
+        "_rev_kind": F.schema_of_variant(F.try_variant_get(v, "$.review", "variant")),
+        "_gid": F.try_variant_get(v, "$.gameId", "string"),
+        "_rev": F.try_variant_get(v, "$.review", "string")})
+    kind = F.col("_kind")
     is_obj = kind.startswith("OBJECT")
     is_arr = kind.startswith("ARRAY")
-    well_formed = (v.isNotNull()
-                   & (~is_obj | raw.rlike(_WHOLE_OBJECT))
-                   & (~is_arr | raw.rlike(_WHOLE_ARRAY)))
-    gid_kind = F.schema_of_variant(F.try_variant_get(v, "$.gameId", "variant"))
-    rev_kind = F.schema_of_variant(F.try_variant_get(v, "$.review", "variant"))
-    gid = F.try_variant_get(v, "$.gameId", "string")
-    rev = F.try_variant_get(v, "$.review", "string")
-    strings = F.coalesce((gid_kind == "STRING") & (rev_kind == "STRING"), F.lit(False))
-    status = (F.when(~F.coalesce(well_formed, F.lit(False)), "bad_json")
+    well_formed = F.coalesce(v.isNotNull() & (~is_obj | raw.rlike(_WHOLE_OBJECT))
+                             & (~is_arr | raw.rlike(_WHOLE_ARRAY)), F.lit(False))
+    strings = F.coalesce((F.col("_gid_kind") == "STRING") & (F.col("_rev_kind") == "STRING"), F.lit(False))
+    status = (F.when(~well_formed, "bad_json")
               .when(~is_obj, "not_object")
               .when(~strings, "bad_fields")
-              .when(~is_int32_digits(gid), "bad_game_id")
-              .when(~has_visible(rev), "blank_review")
+              .when(~is_int32_digits(F.col("_gid")), "bad_game_id")
+              .when(~has_visible(F.col("_rev")), "blank_review")
               .otherwise("ok"))
-    return {
-        "status": status,
-        "is_message": F.coalesce(well_formed & is_obj & strings, F.lit(False)),
-        "game_id_text": gid,
-        "review_text": rev,
-    }
-
-
-def validate_reviews(df: DataFrame, value: str = "msg_value") -> DataFrame:
-    """Add ``status``, ``game_id`` and ``review`` (both null unless status is 'ok') and ``is_message``."""
-    cols = review_status(value)
-    staged = (df.withColumn("_gid", cols["game_id_text"]).withColumn("_rev", cols["review_text"])
-              .withColumn("status", cols["status"]).withColumn("is_message", cols["is_message"]))
+    staged = with_columns_once(staged, {
+        "status": status, "is_message": F.coalesce(well_formed & is_obj & strings, F.lit(False))})
     ok = F.col("status") == "ok"
     return (staged.withColumn("game_id", F.when(ok, F.col("_gid").cast("int")))
             .withColumn("review", F.when(ok, F.col("_rev")))
             .withColumn("raw_review", F.when(F.col("is_message"), F.col("_rev")))
-            .drop("_gid", "_rev"))
+            .drop("_v", "_kind", "_gid_kind", "_rev_kind", "_gid", "_rev"))
 
 
 def accepted_reviews(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rivulet.functions.columns import with_columns_once
 from rivulet.functions.text import col, jvm_trim
 
 # Above this many distinct words the regex path is not used.
@@ -113,7 +114,7 @@ def add_tokens(df: DataFrame, text: str, out: str, dict_df: DataFrame, key_cols:
     seg = segmenter_for(dict_df, limit)
     if seg is not None:
         expr = seg.dictionary_tokens(text) if dictionary_only else seg.tokens(text)
-        return df.withColumn(out, expr)
+        return with_columns_once(df, {out: expr})
     return join_segment(df, text, out, dictionary_words(dict_df), key_cols, dictionary_only)
 
 
@@ -155,7 +156,7 @@ def join_segment(df: DataFrame, text: str, out: str, words: DataFrame, key_cols:
     and a per-row walk cuts the text. Exact for any dictionary size.
     """
     max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
-    keyed = df.withColumn("_cps", F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0))
+    keyed = with_columns_once(df, {"_cps": F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)})
     cand = (keyed.select(*key_cols, F.posexplode("_cps").alias("_pos", "_cp"), "_cps")
             .filter(~F.col("_cp").rlike(_LOW))
             .select(*key_cols, "_pos", F.explode(F.sequence(F.lit(1), F.least(

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.columns import with_columns_once
 from rivulet.functions.text import TAG_SPAN, col, has_han, jvm_trim, utf16_length
 
 MACRO_REF = re.compile(r"<[A-Za-z_][A-Za-z0-9_]*>")
@@ -32,9 +33,10 @@ class SpamRule:
 
 def expand_rules(spark: SparkSession, patterns: DataFrame, limit: int = MAX_RULES):
     """Expand macros in the rule rows; returns (rules in pattern_id order, skipped rows DataFrame)."""
-    rows = patterns.orderBy("pattern_id").limit(limit + 1).collect()
+    rows = patterns.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"more than {limit} spam patterns")
+    rows.sort(key=lambda r: r.pattern_id)
     macros: dict[tuple[str, str], str] = {}
     for r in rows:
         if r.kind == "macro" and r.name is not None:
@@ -54,7 +56,7 @@ def expand_rules(spark: SparkSession, patterns: DataFrame, limit: int = MAX_RULE
     if candidates:
         df = spark.createDataFrame(candidates, "pattern_id int, list_name string, pattern string, topic string")
         compiles = F.expr("try_reflect('java.util.regex.Pattern', 'matches', pattern, '')").isNotNull()
-        checked = df.select("*", compiles.alias("ok")).orderBy("pattern_id").collect()
+        checked = sorted(df.select("*", compiles.alias("ok")).collect(), key=lambda r: r.pattern_id)
     rules = []
     for r in checked:
         if r.ok:
@@ -91,15 +93,17 @@ def gate_text(review) -> Column:
 def spam_verdict(df: DataFrame, review: str, rules: list[SpamRule], max_units: int = 10_000,
                  script_first: str = "\\u4e00", script_last: str = "\\u9fbf") -> DataFrame:
     """Add ``verdict`` ('no_han', 'too_long', 'spam', 'clean'), ``pattern_id`` and ``topic``."""
-    staged = df.withColumn("_text", gate_text(review))
-    eligible = has_han(review, script_first, script_last) & (utf16_length("_text") < max_units)
-    staged = staged.withColumn("_hit", F.when(eligible, first_match("_text", rules)))
-    verdict = (F.when(~has_han(review, script_first, script_last), "no_han")
-               .when(utf16_length("_text") >= max_units, "too_long")
+    staged = with_columns_once(df, {"_text": gate_text(review),
+                                    "_han": has_han(review, script_first, script_last)})
+    staged = with_columns_once(staged, {"_long": utf16_length("_text") >= max_units})
+    eligible = F.col("_han") & ~F.col("_long")
+    staged = with_columns_once(staged, {"_hit": F.when(eligible, first_match("_text", rules))})
+    verdict = (F.when(~F.col("_han"), "no_han")
+               .when(F.col("_long"), "too_long")
                .when(F.col("_hit").isNotNull(), "spam")
                .otherwise("clean"))
-    spam = verdict == "spam"
-    return (staged.withColumn("verdict", verdict)
+    spam = F.col("verdict") == "spam"
+    return (with_columns_once(staged, {"verdict": verdict})
             .withColumn("pattern_id", F.when(spam, F.col("_hit.pattern_id")))
             .withColumn("topic", F.when(spam, F.col("_hit.topic")))
-            .drop("_text", "_hit"))
+            .drop("_text", "_hit", "_han", "_long"))

@@ -17,9 +17,12 @@ RECORD_KEY = ("partition_id", "offset_id")
 def distinct_records(feed: DataFrame) -> DataFrame:
     """One row per (partition_id, offset_id) of a single feed: replayed copies removed.
 
-    This shuffles on the record key, which is unique per record, so it never skews.
+    Copies of a record are identical rows, so a plain ``distinct`` removes them; it plans as a
+    hash aggregate that drops copies map-side, where keeping one row per key with
+    ``dropDuplicates`` would need a sort-based aggregate over string buffers. The shuffle key
+    includes the record key, which is unique per record, so it never skews.
     """
-    return feed.dropDuplicates(list(RECORD_KEY))
+    return feed.distinct()
 
 
 def kafka_feed(spark: SparkSession, servers: str, *, subscribe: str | None = None,
