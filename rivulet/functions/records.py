@@ -36,9 +36,9 @@ def parse_behaviour(df: DataFrame, value: str = "msg_value") -> DataFrame:
     staged = with_columns_once(staged, {"status": status})
     ok = F.col("status") == "ok"
     return (staged
-            .withColumn("ts_ms", F.when(ok, ts.cast("bigint")))
+            .withColumn("ts_ms", F.when(ok, ts.try_cast("bigint")))
             .withColumn("user_id", F.when(ok, user))
-            .withColumn("item", F.when(ok, item.cast("bigint")))
+            .withColumn("item", F.when(ok, item.try_cast("bigint")))
             .drop("_fields"))
 
 
@@ -99,7 +99,7 @@ def validate_reviews(df: DataFrame, value: str = "msg_value") -> DataFrame:
     staged = with_columns_once(staged, {
         "status": status, "is_message": F.coalesce(well_formed & is_obj & strings, F.lit(False))})
     ok = F.col("status") == "ok"
-    return (staged.withColumn("game_id", F.when(ok, F.col("_gid").cast("int")))
+    return (staged.withColumn("game_id", F.when(ok, F.col("_gid").try_cast("int")))
             .withColumn("review", F.when(ok, F.col("_rev")))
             .withColumn("raw_review", F.when(F.col("is_message"), F.col("_rev")))
             .drop("_v", "_kind", "_gid_kind", "_rev_kind", "_gid", "_rev"))

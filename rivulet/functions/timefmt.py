@@ -33,7 +33,7 @@ def utc_date_of_millis(ms) -> Column:
     """The UTC calendar date of epoch milliseconds."""
     ms = col(ms)
     day_ms = F.lit(86_400_000)
-    return F.date_from_unix_date(((ms - F.pmod(ms, day_ms)) / 86_400_000).cast("int"))
+    return F.date_from_unix_date(((ms - F.pmod(ms, day_ms)) / 86_400_000).try_cast("int"))
 
 
 def month_text(day) -> Column:

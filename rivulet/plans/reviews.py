@@ -153,7 +153,7 @@ def quarantine_by_topic_day(spark: SparkSession, base: str) -> DataFrame:
     rules, _ = expand_rules(spark, read_table(spark, base, "spam_patterns"))
     v = validated(spark, base)
     g = spam_verdict(v, "raw_review", rules)
-    key_game = F.when(is_int32_digits("msg_key"), F.col("msg_key").cast("int"))
+    key_game = F.when(is_int32_digits("msg_key"), F.col("msg_key").try_cast("int"))
     gid = F.coalesce(F.col("game_id"), key_game)
     reason = (F.when(F.col("status") != "ok", F.concat(F.lit("invalid:"), F.col("status")))
               .when(F.col("verdict").isin("no_han", "too_long"), F.concat(F.lit("gate:"), F.col("verdict")))
