@@ -38,6 +38,16 @@ def _escape(ch: str) -> str:
     return "\\x{%X}" % ord(ch)
 
 
+def _class_char(ch: str) -> str:
+    return "\\x{%X}" % ord(ch)
+
+
+# Wide trie nodes are split into a balanced tree of character-range lookaheads: Java tries
+# alternatives one by one, so a node with hundreds of children would cost hundreds of
+# comparisons per text position; a range check is constant time, so dispatch takes ~log2(n).
+_FANOUT = 8
+
+
 def trie_pattern(words) -> str:
     """A regex alternation that, at a position, matches the longest word starting there.
 
@@ -52,14 +62,25 @@ def trie_pattern(words) -> str:
             node = node.setdefault(ch, {})
         node[end] = True
 
+    def children(items) -> str:
+        if len(items) <= _FANOUT:
+            return "|".join(_escape(ch) + emit(child) for ch, child in items)
+        mid = len(items) // 2
+        halves = []
+        for part in (items[:mid], items[mid:]):
+            lo, hi = part[0][0], part[-1][0]
+            guard = f"[{_class_char(lo)}-{_class_char(hi)}]" if lo != hi else f"[{_class_char(lo)}]"
+            halves.append(f"(?={guard})(?:{children(part)})")
+        return "|".join(halves)
+
     def emit(node: dict) -> str:
-        alts = [_escape(ch) + emit(child) for ch, child in sorted(
-            ((k, v) for k, v in node.items() if k is not end), key=lambda kv: kv[0])]
+        items = sorted(((k, v) for k, v in node.items() if k is not end), key=lambda kv: kv[0])
+        if not items:
+            return ""
+        alts = [children(items)]
         if end in node:
             alts.append("")
-        if not alts:
-            return ""
-        if len(alts) == 1:
+        if len(alts) == 1 and len(items) == 1:
             return alts[0]
         return "(?:" + "|".join(alts) + ")"
 

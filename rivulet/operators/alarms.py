@@ -41,21 +41,48 @@ def rule_keywords(rules: DataFrame) -> DataFrame:
                       "game_id", "rule_name", "rule_type", "threshold")
 
 
-def ngrams(tokens, max_n: int = 4) -> Column:
-    """Distinct concatenations of 1 to ``max_n`` adjacent tokens."""
+def ngram_list(tokens, max_n: int = 4) -> Column:
+    """Concatenations of 1 to ``max_n`` adjacent tokens, repeats kept (one array per length, joined)."""
     t = col(tokens)
     n = F.size(t)
-    grams = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(max_n), n)),
-        lambda k: F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.array_join(F.slice(t, i, k), ""))))
-    return F.when(n > 0, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    parts = [t]
+
+    def gram_of(k):
+        return lambda i: F.concat(*[F.get(t, i + j) for j in range(k)])
+
+    for k in range(2, max_n + 1):
+        parts.append(F.when(n >= k, F.transform(F.sequence(F.lit(0), n - k), gram_of(k)))
+                     .otherwise(F.array().cast("array<string>")))
+    return F.when(n > 0, F.concat(*parts)).otherwise(F.array().cast("array<string>"))
+
+
+def ngrams(tokens, max_n: int = 4) -> Column:
+    """Distinct concatenations of 1 to ``max_n`` adjacent tokens."""
+    return F.array_distinct(ngram_list(tokens, max_n))
+
+
+MAX_PREFILTER_KEYWORDS = 100_000
+
+
+def known_keywords(keywords: DataFrame, limit: int = MAX_PREFILTER_KEYWORDS) -> list[str] | None:
+    """The distinct keywords when there are at most ``limit`` (rules are a small lookup), else None."""
+    rows = keywords.select("keyword").distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r.keyword for r in rows]
 
 
 def keyword_hits(reviews: DataFrame, keywords: DataFrame, tokens: str = "tokens", max_n: int = 4,
-                 keep=()) -> DataFrame:
-    """One row per (review, rule_id, keyword) hit. ``reviews`` needs game_id and a token array."""
-    grams = reviews.select(*keep, "game_id", F.explode(ngrams(tokens, max_n)).alias("keyword"))
-    return grams.join(keywords.select("game_id", "rule_id", "keyword"), ["game_id", "keyword"])
+                 keep=(), prefilter: bool = True) -> DataFrame:
+    """One row per (review, rule_id, keyword) hit. ``reviews`` needs game_id and a token array.
+
+    With ``prefilter``, n-grams that equal no keyword at all are dropped before exploding (a
+    hashed IN test), so only candidate hits reach the join, which matches them per game.
+    """
+    grams = ngram_list(tokens, max_n)
+    listed = known_keywords(keywords) if prefilter else None
+    if listed is not None:
+        grams = F.filter(grams, lambda g: g.isin(listed)) if listed else F.array().cast("array<string>")
+    exploded = reviews.select(*keep, "game_id", F.explode(F.array_distinct(grams)).alias("keyword"))
+    return exploded.join(keywords.select("game_id", "rule_id", "keyword"), ["game_id", "keyword"])
 
 
 def hit_counts(reviews: DataFrame, keywords: DataFrame, tokens: str = "tokens") -> DataFrame:
