@@ -49,7 +49,12 @@ def log_file_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def parsed_logs(spark: SparkSession, base: str) -> DataFrame:
     """Lines split on tab (trailing empty fields dropped) into level, method and content."""
-    lines = with_columns_once(log_lines(spark, base), {"_f": jvm_split("line", "\t")})
+    return parse_log_lines(log_lines(spark, base))
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Add status, log_level, method and content parsed from ``line``."""
+    lines = with_columns_once(lines, {"_f": jvm_split("line", "\t")})
     ok = F.size("_f") >= 3
     return (lines.withColumn("status", F.when(ok, "ok").otherwise("too_few_fields"))
             .withColumn("log_level", F.when(ok, F.get("_f", 0)))
@@ -60,7 +65,11 @@ def parsed_logs(spark: SparkSession, base: str) -> DataFrame:
 
 def log_triage(spark: SparkSession, base: str) -> DataFrame:
     """Lines whose level is exactly '[error]' or '[warn]', with their parsed fields."""
-    p = parsed_logs(spark, base).filter(F.col("log_level").isin(*IMPORTANT_LEVELS))
+    return important_lines(parsed_logs(spark, base))
+
+
+def important_lines(parsed: DataFrame) -> DataFrame:
+    p = parsed.filter(F.col("log_level").isin(*IMPORTANT_LEVELS))
     return p.select("host", "file_name", "line_no", "log_level", "method", "content")
 
 
