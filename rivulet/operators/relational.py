@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LITERAL_VALUES = 100_000
@@ -43,3 +43,21 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
     return tagged.groupBy(key).agg(
         F.sort_array(F.collect_list(F.when(F.col("_side") == 0, F.col("_v")))).alias(left_name),
         F.sort_array(F.collect_list(F.when(F.col("_side") == 1, F.col("_v")))).alias(right_name))
+
+
+def global_positions(df: DataFrame, order_col: str, out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add the 1-based rank of each row in ascending ``order_col`` order (values distinct).
+
+    Rows are range-partitioned and sorted, numbered within their partition, and shifted by the
+    number of rows in earlier partitions, taken from a per-partition count table whose size is
+    the number of partitions, not the number of rows; no task sees more than its own range.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
+    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
+    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_before"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("int"))
+            .drop("_pid", "_local", "_before"))

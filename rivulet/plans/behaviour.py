@@ -34,28 +34,35 @@ def _ms(t: datetime) -> int:
     return int(t.timestamp() * 1000)
 
 
+EVENT_COLUMNS = ("partition_id", "offset_id", "broker_ts", "ts_ms", "user_id", "item")
+
+
 def records(spark: SparkSession, base: str) -> DataFrame:
     """Distinct behaviour-feed records."""
     return distinct_records(read_feed(spark, base, FEED))
 
 
 def events(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
-    """Behaviour events with ts_ms, user_id and item (and the record's feed columns)."""
-    feed = records(spark, base) if dedupe else read_feed(spark, base, FEED)
-    return behaviour_events(feed)
+    """Behaviour events: partition_id, offset_id, broker_ts, ts_ms, user_id and item.
+
+    Replayed copies are identical rows, so parsing before removing them gives the same events;
+    the dedupe shuffle then moves a few typed columns of valid records instead of raw payloads.
+    """
+    ev = behaviour_events(read_feed(spark, base, FEED)).select(*EVENT_COLUMNS)
+    return ev.distinct() if dedupe else ev
 
 
 def parse_behaviour_events(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct record with its parse status; ts_ms, user_id and item for 'ok' records."""
-    parsed = parse_behaviour(records(spark, base))
-    return parsed.select("partition_id", "offset_id", "status", "ts_ms", "user_id", "item")
+    parsed = parse_behaviour(read_feed(spark, base, FEED))
+    return parsed.select("partition_id", "offset_id", "status", "ts_ms", "user_id", "item").distinct()
 
 
 def behaviour_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine rows: records that do not parse as events, with the reason."""
-    parsed = parse_behaviour(records(spark, base))
+    parsed = parse_behaviour(read_feed(spark, base, FEED))
     return parsed.filter(F.col("status") != "ok").select("topic", "partition_id", "offset_id", "msg_key",
-                                                         "msg_value", "broker_ts", "status")
+                                                         "msg_value", "broker_ts", "status").distinct()
 
 
 def frequency_buffer(spark: SparkSession, base: str, window: timedelta = HISTORY_WINDOW,
@@ -97,9 +104,16 @@ def history_state_audit(spark: SparkSession, base: str, snapshot: datetime = SNA
 
 
 def user_daily_items(spark: SparkSession, base: str) -> DataFrame:
-    """Per (user_id, UTC day of the event time), the sorted items of every event that day."""
+    """Per (user_id, UTC day of the event time), the sorted items of every event that day.
+
+    Events are first counted per (user, day, item), so a hot user's day is gathered as its
+    distinct items with repeat counts rather than one row per event, then expanded in order.
+    """
     ev = events(spark, base).withColumn("day", utc_date_of_millis("ts_ms"))
-    return ev.groupBy("user_id", "day").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    per_item = ev.groupBy("user_id", "day", "item").agg(F.count("*").alias("n"))
+    gathered = per_item.groupBy("user_id", "day").agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("_c"))
+    items = F.flatten(F.transform("_c", lambda e: F.array_repeat(e["item"], e["n"].cast("int"))))
+    return gathered.select("user_id", "day", items.alias("items"))
 
 
 def top_items_per_user(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
