@@ -8,9 +8,20 @@ FEEDS = ("review_feed", "behaviour_feed", "comment_feed", "contact_feed")
 FEED_COLUMNS = ("topic", "partition_id", "offset_id", "msg_key", "msg_value", "broker_ts")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` stored as ``<base>/<name>.parquet``.
+
+    Parquet splits only at row-group boundaries, so a small table written as one row group scans
+    in a single task. With ``spread``, such an input is redistributed round-robin over the
+    session's default parallelism so the per-row work after the scan runs on every core; inputs
+    that already scan in at least that many partitions are left as they are.
+    """
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
