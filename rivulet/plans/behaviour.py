@@ -48,13 +48,13 @@ def events(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
     Replayed copies are identical rows, so parsing before removing them gives the same events;
     the dedupe shuffle then moves a few typed columns of valid records instead of raw payloads.
     """
-    ev = behaviour_events(read_feed(spark, base, FEED)).select(*EVENT_COLUMNS)
+    ev = behaviour_events(read_feed(spark, base, FEED, spread=True)).select(*EVENT_COLUMNS)
     return ev.distinct() if dedupe else ev
 
 
 def parse_behaviour_events(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct record with its parse status; ts_ms, user_id and item for 'ok' records."""
-    parsed = parse_behaviour(read_feed(spark, base, FEED))
+    parsed = parse_behaviour(read_feed(spark, base, FEED, spread=True))
     return parsed.select("partition_id", "offset_id", "status", "ts_ms", "user_id", "item").distinct()
 
 

@@ -23,7 +23,7 @@ CARD_FORMAT = "<h2>姓名：%s</h2><p>地址：%s</p><p>电话：%s</p>"
 
 def contacts(spark: SparkSession, base: str) -> DataFrame:
     """Distinct contact records parsed into name, payload and kind."""
-    return parse_contact(distinct_records(read_feed(spark, base, FEED)))
+    return parse_contact(distinct_records(read_feed(spark, base, FEED), ["msg_value", "broker_ts"]))
 
 
 def contact_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.sources.tables import FEEDS, read_feed
@@ -15,39 +15,47 @@ def all_feed_records(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [read_feed(spark, base, f) for f in FEEDS])
 
 
+def _tagged_feeds(spark: SparkSession, base: str, columns) -> DataFrame:
+    """The four feeds as one table with a ``_table`` column naming the source table."""
+    parts = [read_feed(spark, base, f).select(F.lit(f).alias("_table"), *columns) for f in FEEDS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def feed_record_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Per feed: records, distinct records, replayed copies, null values and emptiness."""
-    parts = []
-    for name in FEEDS:
-        f = read_feed(spark, base, name)
-        per_key = f.groupBy("partition_id", "offset_id").agg(
-            F.count("*").alias("_copies"), F.count(F.when(F.col("msg_value").isNull(), 1)).alias("_nulls"),
-            F.first("topic").alias("_topic"))
-        parts.append(per_key.agg(
-            F.coalesce(F.first("_topic", ignorenulls=True), F.lit(name)).alias("topic"),
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("records"),
-            F.count("*").cast("bigint").alias("distinct_records"),
-            F.coalesce(F.sum("_nulls"), F.lit(0)).cast("bigint").alias("null_values")))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("topic", "records", "distinct_records",
-                      (F.col("records") - F.col("distinct_records")).alias("replayed"),
-                      "null_values", (F.col("records") == 0).alias("is_empty"))
+    """Per feed: records, distinct records, replayed copies, null values and emptiness.
+
+    One pass over the union of the feeds: copies are counted per record key, then per feed;
+    a feed with no rows still gets a row (named after its table) from a left join.
+    """
+    tagged = _tagged_feeds(spark, base, ["topic", "partition_id", "offset_id", "msg_value"])
+    per_key = tagged.groupBy("_table", "partition_id", "offset_id").agg(
+        F.count("*").alias("_copies"), F.count(F.when(F.col("msg_value").isNull(), 1)).alias("_nulls"),
+        F.first("topic").alias("_topic"))
+    per_feed = per_key.groupBy("_table").agg(
+        F.first("_topic", ignorenulls=True).alias("_topic"), F.sum("_copies").alias("records"),
+        F.count("*").alias("distinct_records"), F.sum("_nulls").alias("null_values"))
+    tables = tagged.sparkSession.createDataFrame([(f,) for f in FEEDS], "_table string")
+    out = tables.join(per_feed, "_table", "left")
+    records = F.coalesce("records", F.lit(0)).cast("bigint")
+    distinct = F.coalesce("distinct_records", F.lit(0)).cast("bigint")
+    return out.select(F.coalesce("_topic", "_table").alias("topic"), records.alias("records"),
+                      distinct.alias("distinct_records"), (records - distinct).alias("replayed"),
+                      F.coalesce("null_values", F.lit(0)).cast("bigint").alias("null_values"),
+                      (records == 0).alias("is_empty"))
 
 
 def key_skew_report(spark: SparkSession, base: str) -> DataFrame:
     """Per feed: the message key with the most distinct records and its share of the feed.
 
-    Counting per key aggregates map-side, so the hot key itself never concentrates rows.
+    Only aggregations are used (counts per key, then max and total per feed, then the smallest
+    key reaching the max), so every step combines map-side and no feed is gathered in one task.
     """
-    parts = []
-    for name in FEEDS:
-        recs = read_feed(spark, base, name).select("topic", "partition_id", "offset_id", "msg_key").distinct()
-        per_key = recs.groupBy("topic", "msg_key").agg(F.count("*").alias("n"))
-        totals = per_key.groupBy("topic").agg(F.sum("n").alias("total"))
-        top = (per_key.filter(F.col("msg_key").isNotNull())
-               .withColumn("_r", F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("n"), F.asc("msg_key"))))
-               .filter(F.col("_r") == 1))
-        parts.append(top.join(totals, "topic").select(
-            "topic", F.col("msg_key").alias("top_key"), F.col("n").cast("bigint").alias("key_records"),
-            (F.col("n") / F.col("total")).alias("share")))
-    return reduce(DataFrame.unionByName, parts)
+    recs = _tagged_feeds(spark, base, ["topic", "partition_id", "offset_id", "msg_key"]).distinct()
+    per_key = recs.groupBy("_table", "topic", "msg_key").agg(F.count("*").alias("n"))
+    stats = per_key.groupBy("_table", "topic").agg(
+        F.sum("n").alias("total"), F.max(F.when(F.col("msg_key").isNotNull(), F.col("n"))).alias("top_n"))
+    top = (per_key.filter(F.col("msg_key").isNotNull()).join(stats, ["_table", "topic"])
+           .filter(F.col("n") == F.col("top_n"))
+           .groupBy("_table", "topic", "top_n", "total").agg(F.min("msg_key").alias("top_key")))
+    return top.select("topic", "top_key", F.col("top_n").cast("bigint").alias("key_records"),
+                      (F.col("top_n") / F.col("total")).alias("share"))

@@ -21,7 +21,7 @@ IMPORTANT_LEVELS = ("[error]", "[warn]")
 
 
 def log_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, TABLE)
+    return read_table(spark, base, TABLE, spread=True)
 
 
 def log_word_count(spark: SparkSession, base: str) -> DataFrame:

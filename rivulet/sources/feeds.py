@@ -14,14 +14,18 @@ from rivulet.sources.tables import FEED_COLUMNS
 RECORD_KEY = ("partition_id", "offset_id")
 
 
-def distinct_records(feed: DataFrame) -> DataFrame:
+def distinct_records(feed: DataFrame, columns=None) -> DataFrame:
     """One row per (partition_id, offset_id) of a single feed: replayed copies removed.
 
     Copies of a record are identical rows, so a plain ``distinct`` removes them; it plans as a
     hash aggregate that drops copies map-side, where keeping one row per key with
     ``dropDuplicates`` would need a sort-based aggregate over string buffers. The shuffle key
-    includes the record key, which is unique per record, so it never skews.
+    includes the record key, which is unique per record, so it never skews. ``columns`` keeps
+    only those columns (plus the record key) before the shuffle; the result is the same because
+    copies agree on every column.
     """
+    if columns:
+        feed = feed.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
     return feed.distinct()
 
 

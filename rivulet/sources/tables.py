@@ -8,7 +8,7 @@ FEEDS = ("review_feed", "behaviour_feed", "comment_feed", "contact_feed")
 FEED_COLUMNS = ("topic", "partition_id", "offset_id", "msg_key", "msg_value", "broker_ts")
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<base>/<name>.parquet``.
 
     Parquet splits only at row-group boundaries, so a small table written as one row group scans
@@ -24,6 +24,6 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -
     return df
 
 
-def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_feed(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
     """Read a topic-feed dump, keeping the six record columns."""
-    return read_table(spark, base, name).select(*FEED_COLUMNS)
+    return read_table(spark, base, name, spread).select(*FEED_COLUMNS)
