@@ -21,7 +21,7 @@ from rivulet.operators import alarms, cells as cell_ops, history as hist
 from rivulet.operators.spam import spam_verdict
 from rivulet.operators.words import rank_words, word_counts
 from rivulet.plans.contacts import card
-from rivulet.plans.logs import important_lines, parse_log_lines
+from rivulet.plans.logs import parse_log_lines
 from rivulet.session import checkpoint_root
 from rivulet.streaming.sinks import (Refreshing, batch_path, latest_per_key, read_batches, write_batch,
                                      write_text_batch)
@@ -70,14 +70,26 @@ def log_file_lines(spark: SparkSession, log_dir: str, max_files_per_trigger: int
     ).select("host", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+# SQL run on each parsed micro-batch of log lines (registered as the view ``log_batch``).
+IMPORTANT_LINES_SQL = """
+SELECT host, file_name, line_no, log_level, method, content
+FROM log_batch
+WHERE log_level IN ('[error]', '[warn]')
+"""
+
+
 def log_triage_stream(spark: SparkSession, log_dir: str, folder: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append '[error]'/'[warn]' lines of new log files to ``important``; short lines go to ``rejects``."""
+    """Append '[error]'/'[warn]' lines of new log files to ``important``; short lines go to ``rejects``.
+
+    Each micro-batch is parsed, registered as a temporary view and filtered with SQL.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log_lines(batch).persist()
         write_batch(parsed.filter(F.col("status") != "ok").select("host", "file_name", "line_no", "line"),
                     f"{folder}/rejects", batch_id)
-        write_batch(important_lines(parsed), f"{folder}/important", batch_id)
+        parsed.createOrReplaceTempView("log_batch")
+        write_batch(batch.sparkSession.sql(IMPORTANT_LINES_SQL), f"{folder}/important", batch_id)
         parsed.unpersist()
 
     return start(log_file_lines(spark, log_dir), process, folder, trigger)
@@ -355,3 +367,77 @@ def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, g
         j.unpersist()
 
     return start(feed, process, folder, trigger)
+
+
+# --- running counts and windows -------------------------------------------------------------
+
+RUNNING_SCHEMA = "partition_id int, offset_id bigint, item bigint, running bigint"
+
+
+def _count_in_arrival_order(key, batches, state):
+    """Per item: number each new event after the events seen in earlier micro-batches."""
+    import numpy as np
+    import pandas as pd
+
+    seen = state.get[0] if state.exists else 0
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["broker_ts", "partition_id", "offset_id"])
+    running = seen + np.arange(1, len(pdf) + 1, dtype="int64")
+    if len(pdf):
+        state.update((int(running[-1]),))
+    yield pd.DataFrame({"partition_id": pdf["partition_id"].astype("int32"), "offset_id": pdf["offset_id"],
+                        "item": pdf["item"], "running": running})
+
+
+def deduped_stream(feed: DataFrame, watermark: str) -> DataFrame:
+    """Drop replayed copies of a record that arrive within ``watermark`` of each other."""
+    return feed.withWatermark("broker_ts", watermark).dropDuplicatesWithinWatermark(["partition_id", "offset_id"])
+
+
+def running_count_stream(spark: SparkSession, feed: DataFrame, folder: str, watermark: str = "7 hours",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """One output row per behaviour event with the running event count of its item so far.
+
+    Keyed state (one count per item) lives in Spark's state store via
+    ``applyInPandasWithState``; items without new events output nothing.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    events = behaviour_events(deduped_stream(feed, watermark)).select("partition_id", "offset_id", "broker_ts", "item")
+    counted = events.groupBy("item").applyInPandasWithState(
+        _count_in_arrival_order, RUNNING_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
+    return start(counted, lambda df, batch_id: write_batch(df, f"{folder}/running", batch_id), folder, trigger)
+
+
+def item_total_stream(spark: SparkSession, feed: DataFrame, folder: str, watermark: str = "7 hours",
+                      trigger: dict | None = None) -> StreamingQuery:
+    """After each micro-batch, the running event total of every item seen so far (complete mode)."""
+    events = behaviour_events(deduped_stream(feed, watermark))
+    totals = events.groupBy("item").agg(F.count("*").alias("total"))
+    writer = (totals.writeStream.outputMode("complete")
+              .foreachBatch(lambda df, batch_id: write_batch(df, f"{folder}/totals", batch_id))
+              .option("checkpointLocation", f"{folder}/_checkpoint")
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
+
+
+def sliding_line_count_stream(spark: SparkSession, feed: DataFrame, folder: str, watermark: str = "7 hours",
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Identical comment lines per 20-second window sliding every 10 seconds, by arrival time.
+
+    Runs in update mode: each batch writes the windows it changed, and ``sliding_line_counts``
+    reads the newest count of every (window, line).
+    """
+    recs = deduped_stream(feed, watermark).filter(F.col("msg_value").isNotNull())
+    counted = recs.groupBy(F.window("broker_ts", "20 seconds", "10 seconds").alias("w"),
+                           F.col("msg_value").alias("line")).agg(F.count("*").alias("cnt"))
+    out = counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "line", "cnt")
+    writer = (out.writeStream.outputMode("update")
+              .foreachBatch(lambda df, batch_id: write_batch(df, f"{folder}/windows", batch_id))
+              .option("checkpointLocation", f"{folder}/_checkpoint")
+              .trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
+
+
+def sliding_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    log = read_batches(spark, f"{folder}/windows", "window_start timestamp, window_end timestamp, line string, cnt bigint")
+    return latest_per_key(log, ["window_start", "line"]).drop("batch_id")

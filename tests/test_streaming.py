@@ -157,3 +157,29 @@ def test_word_count_stream_ledger(spark, scratch_dir):
     assert saved == expected
     lines = spark.read.text(f"{folder}/counts").count()
     assert lines > 0
+
+
+def test_running_count_stream_matches_batch(spark, scratch_dir):
+    src, files, schema = staged_stream(spark, "behaviour_feed", scratch_dir)
+    folder = os.path.join(scratch_dir, "job")
+    jobs.running_count_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
+    got = read_batches(spark, f"{folder}/running").drop("batch_id")
+    assert rows(got) == rows(behaviour.running_total_changed(spark, FOLDER))
+
+
+def test_item_total_stream_final_batch(spark, scratch_dir):
+    src, files, schema = staged_stream(spark, "behaviour_feed", scratch_dir)
+    folder = os.path.join(scratch_dir, "job")
+    jobs.item_total_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
+    log = read_batches(spark, f"{folder}/totals")
+    last = log.agg(F.max("batch_id")).first()[0]
+    got = log.filter(F.col("batch_id") == last).select("item", "total")
+    expected = behaviour.events(spark, FOLDER).groupBy("item").agg(F.count("*").alias("total"))
+    assert rows(got) == rows(expected)
+
+
+def test_sliding_line_count_stream_matches_batch(spark, scratch_dir):
+    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir)
+    folder = os.path.join(scratch_dir, "job")
+    jobs.sliding_line_count_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
+    assert rows(jobs.sliding_line_counts(spark, folder)) == rows(comments.sliding_line_count(spark, FOLDER))
