@@ -288,7 +288,7 @@ def rule_reload(spark: SparkSession, base: str, check_seconds: int = RULE_CHECK_
                .groupBy("rule_id", "keyword").agg(F.count("*").alias("hits")))
     return (since.join(counted, ["rule_id", "keyword"], "left")
             .select("game_id", "rule_id", "keyword", "active_since",
-                    F.coalesce("hits", F.lit(0)).cast("bigint").alias("count")))
+                    F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
 
 # --- stored pages ---------------------------------------------------------------------------
