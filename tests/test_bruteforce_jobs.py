@@ -10,27 +10,29 @@ from . import models as M
 from .compare import norm
 from .conftest import data_dir
 
-FOLDER = data_dir("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
-def words():
-    return M.dictionary(M.rows(FOLDER, "dict_words"))
+def words(folder):
+    return M.dictionary(M.rows(folder, "dict_words"))
 
 
 @pytest.fixture(scope="module")
-def comment_rows():
-    return M.distinct_records(M.rows(FOLDER, "comment_feed"))
+def comment_rows(folder):
+    return M.distinct_records(M.rows(folder, "comment_feed"))
 
 
-def test_comment_dictionary_tokens(spark, words, comment_rows):
+def test_comment_dictionary_tokens(spark, folder, words, comment_rows):
     expected = {(r["partition_id"], r["offset_id"]): tuple(sorted({t for t in M.segment(r["msg_value"], words) if t in words}))
                 for r in comment_rows if r["msg_value"] is not None}
-    got = {(r.partition_id, r.offset_id): tuple(r.words) for r in comments.comment_dictionary_tokens(spark, FOLDER).collect()}
+    got = {(r.partition_id, r.offset_id): tuple(r.words) for r in comments.comment_dictionary_tokens(spark, folder).collect()}
     assert got == expected
 
 
-def test_dictionary_doc_freq_and_daily(spark, words, comment_rows):
+def test_dictionary_doc_freq_and_daily(spark, folder, words, comment_rows):
     total, daily = Counter(), Counter()
     for r in comment_rows:
         if r["msg_value"]:
@@ -38,14 +40,14 @@ def test_dictionary_doc_freq_and_daily(spark, words, comment_rows):
             total.update(found)
             day = r["broker_ts"].astimezone(M.dt.timezone.utc).date()
             daily.update((w, day) for w in found)
-    got = {r.word: r.doc_count for r in comments.dictionary_doc_freq(spark, FOLDER).collect()}
+    got = {r.word: r.doc_count for r in comments.dictionary_doc_freq(spark, folder).collect()}
     assert got == dict(total)
-    got_daily = {(r.word, r.day): (r.doc_count, r.month) for r in comments.daily_word_frequency(spark, FOLDER).collect()}
+    got_daily = {(r.word, r.day): (r.doc_count, r.month) for r in comments.daily_word_frequency(spark, folder).collect()}
     assert got_daily == {k: (n, k[1].strftime("%Y%m")) for k, n in daily.items()}
 
 
-def test_refreshing_dictionary_counts(spark, comment_rows):
-    dict_rows = M.rows(FOLDER, "dict_words")
+def test_refreshing_dictionary_counts(spark, folder, comment_rows):
+    dict_rows = M.rows(folder, "dict_words")
     cache, counts = {}, Counter()
     for r in comment_rows:
         if not r["msg_value"]:
@@ -55,26 +57,26 @@ def test_refreshing_dictionary_counts(spark, comment_rows):
             cache[reload_at] = M.dictionary(dict_rows, asof=reload_at)
         d = cache[reload_at]
         counts.update({t for t in M.segment(r["msg_value"], d) if t in d})
-    got = {r.word: r.doc_count for r in comments.refreshing_dictionary_counts(spark, FOLDER).collect()}
+    got = {r.word: r.doc_count for r in comments.refreshing_dictionary_counts(spark, folder).collect()}
     assert got == dict(counts)
 
 
 @pytest.fixture(scope="module")
-def monitored_reviews():
-    games = {g["game_id"]: g for g in M.rows(FOLDER, "games")}
+def monitored_reviews(folder):
+    games = {g["game_id"]: g for g in M.rows(folder, "games")}
     out = []
-    for r in M.distinct_records(M.rows(FOLDER, "review_feed")):
+    for r in M.distinct_records(M.rows(folder, "review_feed")):
         parsed = M.review(r["msg_value"])
         if parsed and parsed[0] in games and games[parsed[0]]["monitored"]:
             out.append((r, parsed[0], parsed[1], games[parsed[0]]["game_name"]))
     return out
 
 
-def test_tokenised_review_messages(spark, words, monitored_reviews):
+def test_tokenised_review_messages(spark, folder, words, monitored_reviews):
     expected = {(r["partition_id"], r["offset_id"]): (gid, name, rev, "\t".join(M.segment(rev.replace("\t", " "), words)))
                 for r, gid, rev, name in monitored_reviews}
     got = {}
-    for row in reviews.tokenised_review_messages(spark, FOLDER).collect():
+    for row in reviews.tokenised_review_messages(spark, folder).collect():
         got[(row.partition_id, row.offset_id)] = (row.game_id, row.game_name, row.review, row.review_seg)
         msg = M.json.loads(row.message)
         assert msg == {"gameId": row.game_id, "review": row.review, "reviewSeg": row.review_seg, "gameName": row.game_name}
@@ -98,11 +100,11 @@ def _hits(monitored_reviews, words, rules):
     return hits, per_batch
 
 
-def test_rule_keyword_counts_and_scores(spark, words, monitored_reviews):
-    rules = M.active_keywords(M.rows(FOLDER, "alarm_rules"))
+def test_rule_keyword_counts_and_scores(spark, folder, words, monitored_reviews):
+    rules = M.active_keywords(M.rows(folder, "alarm_rules"))
     hits, _ = _hits(monitored_reviews, words, rules)
     expected = {(rule["game_id"], rid, k): hits.get((rid, k), 0) for rid, (rule, kws) in rules.items() for k in kws}
-    got = {(r.game_id, r.rule_id, r.keyword): r.hits for r in reviews.rule_keyword_counts(spark, FOLDER).collect()}
+    got = {(r.game_id, r.rule_id, r.keyword): r.hits for r in reviews.rule_keyword_counts(spark, folder).collect()}
     assert got == expected
     scores = {}
     for rid, (rule, kws) in rules.items():
@@ -110,12 +112,12 @@ def test_rule_keyword_counts_and_scores(spark, words, monitored_reviews):
         score = total / len(kws) if rule["rule_type"] == 0 else float(total)
         scores[rid] = (rule["game_id"], rule["rule_type"], rule["threshold"], round(score, 9), score >= rule["threshold"])
     got_scores = {r.rule_id: (r.game_id, r.rule_type, r.threshold, round(r.score, 9), r.fires)
-                  for r in reviews.rule_scores(spark, FOLDER).collect()}
+                  for r in reviews.rule_scores(spark, folder).collect()}
     assert got_scores == scores
 
 
-def test_threshold_alarms(spark, words, monitored_reviews):
-    rules = M.active_keywords(M.rows(FOLDER, "alarm_rules"))
+def test_threshold_alarms(spark, folder, words, monitored_reviews):
+    rules = M.active_keywords(M.rows(folder, "alarm_rules"))
     _, per_batch = _hits(monitored_reviews, words, rules)
     expected = set()
     for rid, (rule, kws) in rules.items():
@@ -124,14 +126,14 @@ def test_threshold_alarms(spark, words, monitored_reviews):
             batches[batch][k] = n
         for batch, score, freq in M.threshold_fold(sorted(batches.items()), kws, rule["rule_type"], rule["threshold"]):
             expected.add((norm(batch), rule["game_id"], rid, round(score, 9), freq, 0, -1))
-    got = {tuple(norm(x) for x in r) for r in reviews.threshold_alarms(spark, FOLDER).collect()}
+    got = {tuple(norm(x) for x in r) for r in reviews.threshold_alarms(spark, folder).collect()}
     assert got == expected
     assert expected, "the data should raise some alarms"
 
 
-def test_frequency_buffer_matches_full_replay(spark):
+def test_frequency_buffer_matches_full_replay(spark, folder):
     per_key = defaultdict(list)
-    for r in M.distinct_records(M.rows(FOLDER, "behaviour_feed")):
+    for r in M.distinct_records(M.rows(folder, "behaviour_feed")):
         ev = M.behaviour_event(r["msg_value"])
         if ev:
             per_key[(ev[1], ev[2])].append((r["broker_ts"], r["partition_id"], r["offset_id"], ev[0]))
@@ -139,5 +141,5 @@ def test_frequency_buffer_matches_full_replay(spark):
     for key, evs in per_key.items():
         evs.sort()
         expected[key] = M.frequency_buffer([(M.millis(t), ts) for t, _, _, ts in evs], 72 * 3600 * 1000, 25)
-    got = {(r.user_id, r.item): list(r.buffer) for r in behaviour.frequency_buffer(spark, FOLDER).collect()}
+    got = {(r.user_id, r.item): list(r.buffer) for r in behaviour.frequency_buffer(spark, folder).collect()}
     assert got == expected
