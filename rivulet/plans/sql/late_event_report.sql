@@ -14,7 +14,7 @@ ev AS (
   WHERE len(fields) >= 3
     AND regexp_full_match(fields[1], '-?[0-9]+') AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL
     AND regexp_full_match(fields[3], '-?[0-9]+') AND TRY_CAST(fields[3] AS BIGINT) IS NOT NULL),
-l AS (SELECT CAST(broker_ts AS DATE) AS day, (epoch_us(broker_ts) // 1000) - ts_ms AS lateness FROM ev)
+l AS (SELECT CAST(timezone('UTC', broker_ts) AS DATE) AS day, (epoch_us(broker_ts) // 1000) - ts_ms AS lateness FROM ev)
 SELECT day, count(*) AS events, count(*) FILTER (WHERE lateness > 3600000) AS late_events,
        count(*) FILTER (WHERE lateness < 0) AS future_events, max(lateness) AS max_lateness_ms
 FROM l GROUP BY day

@@ -14,7 +14,7 @@ ev AS (
   WHERE len(fields) >= 3
     AND regexp_full_match(fields[1], '-?[0-9]+') AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL
     AND regexp_full_match(fields[3], '-?[0-9]+') AND TRY_CAST(fields[3] AS BIGINT) IS NOT NULL),
-c AS (SELECT item, CAST(broker_ts AS DATE) AS day, count(*) AS cnt FROM ev GROUP BY ALL),
+c AS (SELECT item, CAST(timezone('UTC', broker_ts) AS DATE) AS day, count(*) AS cnt FROM ev GROUP BY ALL),
 days AS (SELECT DISTINCT day FROM c),
 firsts AS (SELECT item, min(day) AS first_day FROM c GROUP BY item)
 SELECT d.day, f.item, CAST((SELECT sum(cnt) FROM c WHERE c.item = f.item AND c.day <= d.day) AS BIGINT) AS total

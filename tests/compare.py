@@ -49,7 +49,7 @@ def spark_rows(df):
 
 def duck_connect(table_dir: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute("SET TimeZone='Asia/Shanghai'")  # the SQL must not depend on the session zone
     for t in TABLES:
         path = os.path.join(table_dir, f"{t}.parquet")
         if os.path.exists(path):
