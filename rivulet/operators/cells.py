@@ -77,3 +77,17 @@ def as_cells(df: DataFrame, row_key: str, family: str, qualifier: str, version,
     return df.select(F.col(row_key).alias("row_key"), F.lit(family).alias("family"),
                      F.lit(qualifier).alias("qualifier"), version.cast("bigint").alias("version"),
                      value.cast("string").alias("cell_value"))
+
+
+def cells_from_wide(wide: DataFrame, columns: list[tuple[str, str, str]], version) -> DataFrame:
+    """Flatten wide rows (row_key plus one column per (family, qualifier)) to one row per cell.
+
+    Null values are not cells and are dropped; every cell gets ``version``.
+    """
+    long = wide.unpivot("row_key", [name for _, _, name in columns], "column", "cell_value")
+    names = {name: (family, qualifier) for family, qualifier, name in columns}
+    family = F.coalesce(*[F.when(F.col("column") == n, F.lit(f)) for n, (f, _) in names.items()])
+    qualifier = F.coalesce(*[F.when(F.col("column") == n, F.lit(q)) for n, (_, q) in names.items()])
+    return (long.filter(F.col("cell_value").isNotNull())
+            .select("row_key", family.alias("family"), qualifier.alias("qualifier"),
+                    version.cast("bigint").alias("version"), "cell_value"))
