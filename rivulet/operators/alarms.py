@@ -112,22 +112,40 @@ ALARM_SCHEMA = ("batch_start timestamp, game_id int, rule_id int, score double,
 
 
 def _fold_rule(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Carry one rule's keyword counts across its batches; fire and reset at the threshold."""
+    """Carry one rule's keyword counts across its batches; fire and reset at the threshold.
+
+    Hits become a dense (batch x keyword) matrix; a scalar pass over batch totals finds the
+    firing batches (an alarm drops overshoot, so this part is inherently sequential), and the
+    counts shown at each alarm are differences of cumulative sums between consecutive alarms.
+    """
+    import numpy as np
+
     keywords = sorted(pdf["keywords"].iloc[0])
+    column = {k: i for i, k in enumerate(keywords)}
     rule_type = int(pdf["rule_type"].iloc[0])
     threshold = float(pdf["threshold"].iloc[0])
-    counts = dict.fromkeys(keywords, 0)
-    out = []
-    for batch, rows in pdf.sort_values("batch_start").groupby("batch_start", sort=True):
-        for kw, h in zip(rows["keyword"], rows["hits"]):
-            if kw in counts:
-                counts[kw] += int(h)
-        total = sum(counts.values())
-        score = total / len(keywords) if rule_type == 0 else float(total)
+    n_kw = len(keywords)
+    game_id, rule_id = int(pdf["game_id"].iloc[0]), int(pdf["rule_id"].iloc[0])
+    pdf = pdf[pdf["keyword"].isin(column)]
+    batches = np.sort(pdf["batch_start"].unique())
+    rows = np.searchsorted(batches, pdf["batch_start"].to_numpy())
+    cols = pdf["keyword"].map(column).to_numpy()
+    hits = np.zeros((len(batches), n_kw), dtype=np.int64)
+    np.add.at(hits, (rows, cols), pdf["hits"].to_numpy(dtype=np.int64))
+    fired, total = [], 0
+    for i, step in enumerate(hits.sum(axis=1).tolist()):
+        total += step
+        score = total / n_kw if rule_type == 0 else float(total)
         if score >= threshold:
-            freq = "".join(f"{k}:{counts[k]} " for k in keywords)
-            out.append((batch, int(pdf["game_id"].iloc[0]), int(pdf["rule_id"].iloc[0]), score, freq, 0, -1))
-            counts = dict.fromkeys(keywords, 0)
+            fired.append((i, score))
+            total = 0
+    cumulative = np.cumsum(hits, axis=0)
+    out, before = [], np.zeros(n_kw, dtype=np.int64)
+    for i, score in fired:
+        counts = cumulative[i] - before
+        before = cumulative[i]
+        freq = "".join(f"{k}:{int(c)} " for k, c in zip(keywords, counts))
+        out.append((batches[i], game_id, rule_id, score, freq, 0, -1))
     return pd.DataFrame(out, columns=["batch_start", "game_id", "rule_id", "score", "words_freq",
                                       "has_sent", "is_problem"])
 
