@@ -138,3 +138,29 @@ def test_cells_newest_put_and_delete(spark):
     assert {(r.row_key, r.cell_value) for r in cells.put_cells(stored, puts, "cf", "count").collect()} == {("w", "7"), ("v", "1")}
     remaining = cells.delete_versions(stored, cells.newest_versions_of(stored, "cf", "count"))
     assert {(r.row_key, r.cell_value) for r in cells.newest_cells(remaining).collect()} == {("w", "9")}
+
+
+def _alarm_rows(df):
+    return sorted((r.batch_start.replace(tzinfo=None), r.rule_id, round(r.score, 9), r.words_freq) for r in df.collect())
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.sampled_from(["a", "b", "c"]), st.integers(1, 4)), min_size=1, max_size=60),
+       st.integers(1, 6), st.sampled_from([0, 1]), st.sampled_from([3, 6, 30, 3600]))
+def test_chunked_alarm_fold_matches_sequential(spark, hits, threshold, rule_type, chunk):
+    # batch numbers, keywords and hit counts are generated; keyword "c" belongs to no rule
+    t0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [(7, t0 + dt.timedelta(seconds=3 * b), k, n) for b, k, n in hits]
+    bh = spark.createDataFrame(rows, "rule_id int, batch_start timestamp, keyword string, hits long")
+    kw = spark.createDataFrame([(7, 1, rule_type, threshold, "a"), (7, 1, rule_type, threshold, "b")],
+                               "rule_id int, game_id int, rule_type int, threshold int, keyword string")
+    batches = {}
+    for b, k, n in hits:
+        if k != "c":
+            batches.setdefault(t0 + dt.timedelta(seconds=3 * b), {}).setdefault(k, 0)
+            batches[t0 + dt.timedelta(seconds=3 * b)][k] += n
+    expected = sorted((b.replace(tzinfo=None), 7, round(s, 9), f)
+                      for b, s, f in M.threshold_fold(sorted(batches.items()), ["a", "b"], rule_type, threshold))
+    assert _alarm_rows(alarms.chunked_threshold_alarms(bh, kw, chunk_seconds=chunk)) == expected
+    assert _alarm_rows(alarms.threshold_alarms(bh, kw, chunk_seconds=chunk, max_rule_rows=len(hits) // 2)) == expected
+    assert _alarm_rows(alarms.threshold_alarms_per_rule(bh, kw)) == expected
