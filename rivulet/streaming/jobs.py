@@ -100,20 +100,46 @@ def log_triage_stream(spark: SparkSession, log_dir: str, folder: str, trigger: d
 HISTORY_SCHEMA = "user_id string, history array<struct<item:bigint,ts:bigint>>, expires_at timestamp"
 
 
+def _latest_snapshot(spark: SparkSession, folder: str, before: int | None) -> int | None:
+    ids = read_batches(spark, f"{folder}/snapshot_ids", "upto int")
+    if before is not None:
+        ids = ids.filter(F.col("upto") < before)
+    return ids.agg(F.max("upto")).first()[0]
+
+
 def current_histories(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-    """Current stored history per user: the user's row from the newest batch that wrote it."""
+    """Current stored history per user: the user's row from the newest batch that wrote it.
+
+    Reads the newest snapshot taken before ``before`` plus the batch outputs after it (pruned
+    on ``batch_id``), so the work per batch does not grow with the number of past batches.
+    """
+    upto = _latest_snapshot(spark, folder, before)
     log = read_batches(spark, f"{folder}/state", HISTORY_SCHEMA, before=before)
+    if upto is not None:
+        snap = spark.read.schema(HISTORY_SCHEMA).parquet(batch_path(f"{folder}/snapshots", upto))
+        log = log.filter(F.col("batch_id") > upto).unionByName(snap.withColumn("batch_id", F.lit(upto)))
     return latest_per_key(log, ["user_id"]).drop("batch_id")
 
 
+def snapshot_histories(spark: SparkSession, folder: str, upto: int) -> None:
+    """Write the full current state as of batch ``upto`` as a snapshot, then record its id.
+
+    Written to its own folder with overwrite, so a replayed batch rewrites the same snapshot.
+    """
+    state = current_histories(spark, folder, before=upto + 1)
+    write_batch(state, f"{folder}/snapshots", upto)
+    write_batch(spark.createDataFrame([(upto,)], "upto int"), f"{folder}/snapshot_ids", upto)
+
+
 def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, initial: DataFrame | None = None,
                           now: datetime | None = None, window: timedelta = timedelta(hours=72), cap: int = 25,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          snapshot_every: int = 50, trigger: dict | None = None) -> StreamingQuery:
     """Merge each batch of behaviour records into the stored histories of the users it touches.
 
     ``initial`` (user_id, history, expires_at) seeds the state as batch -1. Each batch writes new
     rows only for touched users with a non-empty result; records that do not parse go to
-    ``rejects``. ``now`` fixes the clock (default: the batch's processing time).
+    ``rejects``. ``now`` fixes the clock (default: the batch's processing time). Every
+    ``snapshot_every`` batches the full state is snapshotted so later reads start from it.
     """
     if initial is not None:
         write_batch(initial.select("user_id", "history", "expires_at"), f"{folder}/state", -1)
@@ -130,6 +156,8 @@ def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, ini
         write_batch(merged.select("user_id", "history", F.lit(clock + timedelta(days=3)).alias("expires_at")),
                     f"{folder}/state", batch_id)
         parsed.unpersist()
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            snapshot_histories(spark, folder, batch_id)
 
     return start(feed, process, folder, trigger)
 

@@ -61,12 +61,14 @@ def test_history_stream_matches_batch_and_survives_restart(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "job")
     now = behaviour.HISTORY_NOW
     initial = read_table(spark, FOLDER, "user_history")
-    q = jobs.history_update_stream(spark, feed_file_stream(spark, src, schema), folder, initial=initial, now=now)
+    q = jobs.history_update_stream(spark, feed_file_stream(spark, src, schema), folder, initial=initial, now=now,
+                                   snapshot_every=1)
     q.awaitTermination()
     for name in os.listdir(hidden):
         os.rename(os.path.join(hidden, name), os.path.join(src, name))
-    q = jobs.history_update_stream(spark, feed_file_stream(spark, src, schema), folder, now=now)
+    q = jobs.history_update_stream(spark, feed_file_stream(spark, src, schema), folder, now=now, snapshot_every=1)
     q.awaitTermination()
+    assert read_batches(spark, f"{folder}/snapshot_ids").count() >= 2
     expected = behaviour.behaviour_history_update(spark, FOLDER)
     state = jobs.current_histories(spark, folder).join(expected.select("user_id"), "user_id", "left_semi")
     assert rows(state.select("user_id", "history", "expires_at")) == rows(expected)
