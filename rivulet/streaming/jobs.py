@@ -107,30 +107,39 @@ def _latest_snapshot(spark: SparkSession, folder: str, before: int | None) -> in
     return ids.agg(F.max("upto")).first()[0]
 
 
-def current_histories(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-    """Current stored history per user: the user's row from the newest batch that wrote it.
+def current_state(spark: SparkSession, folder: str, schema: str, keys: list[str],
+                  before: int | None = None) -> DataFrame:
+    """Keyed state: each key's row from the newest batch that wrote it, as of batch ``before``.
 
     Reads the newest snapshot taken before ``before`` plus the batch outputs after it (pruned
     on ``batch_id``), so the work per batch does not grow with the number of past batches.
     """
     upto = _latest_snapshot(spark, folder, before)
-    log = read_batches(spark, f"{folder}/state", HISTORY_SCHEMA, before=before)
+    log = read_batches(spark, f"{folder}/state", schema, before=before)
     if upto is not None:
-        snap = spark.read.schema(HISTORY_SCHEMA).parquet(batch_path(f"{folder}/snapshots", upto))
+        snap = spark.read.schema(schema).parquet(batch_path(f"{folder}/snapshots", upto))
         log = log.filter(F.col("batch_id") > upto).unionByName(snap.withColumn("batch_id", F.lit(upto)))
-    return latest_per_key(log, ["user_id"]).drop("batch_id")
+    return latest_per_key(log, keys).drop("batch_id")
 
 
-def snapshot_histories(spark: SparkSession, folder: str, upto: int) -> None:
-    """Write the full current state as of batch ``upto`` as a snapshot, then record its id.
+def snapshot_state(spark: SparkSession, folder: str, schema: str, keys: list[str], upto: int) -> None:
+    """Write the full state as of batch ``upto`` as a snapshot, then record its id.
 
     Written to its own folder with overwrite, so a replayed batch rewrites the same snapshot.
     """
-    state = current_histories(spark, folder, before=upto + 1)
-    write_batch(state, f"{folder}/snapshots", upto)
+    write_batch(current_state(spark, folder, schema, keys, before=upto + 1), f"{folder}/snapshots", upto)
     write_batch(spark.createDataFrame([(upto,)], "upto int"), f"{folder}/snapshot_ids", upto)
 
 
+def current_histories(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """Current stored history per user."""
+    return current_state(spark, folder, HISTORY_SCHEMA, ["user_id"], before)
+
+
+def snapshot_histories(spark: SparkSession, folder: str, upto: int) -> None:
+    snapshot_state(spark, folder, HISTORY_SCHEMA, ["user_id"], upto)
+
+
 def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, initial: DataFrame | None = None,
                           now: datetime | None = None, window: timedelta = timedelta(hours=72), cap: int = 25,
                           snapshot_every: int = 50, trigger: dict | None = None) -> StreamingQuery:
@@ -264,6 +273,54 @@ def threshold_alarm_stream(spark: SparkSession, reviews_feed: DataFrame, folder:
 
 # --- contacts, word counts, cells -----------------------------------------------------------
 
+PROFILE_SCHEMA = ("name string, address string, address_at struct<broker_ts:timestamp,partition_id:int,offset_id:bigint>, "
+                  "phone string, phone_at struct<broker_ts:timestamp,partition_id:int,offset_id:bigint>, "
+                  "updated_at timestamp")
+
+
+def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, snapshot_every: int = 50,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Upsert one profile per person per batch: the latest address and phone replace older ones.
+
+    Each side keeps the arrival position (broker_ts, partition_id, offset_id) of its value, so a
+    record that arrives in a later batch but is older in arrival order never overwrites a newer one.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        c = parse_contact(_distinct(batch)).filter(F.col("kind").isNotNull())
+        at = F.struct("broker_ts", "partition_id", "offset_id")
+        new = c.groupBy("name").agg(
+            F.max_by(F.when(F.col("kind") == "address", F.col("payload")), F.when(F.col("kind") == "address", at)).alias("address"),
+            F.max(F.when(F.col("kind") == "address", at)).alias("address_at"),
+            F.max_by(F.when(F.col("kind") == "phone", F.col("payload")), F.when(F.col("kind") == "phone", at)).alias("phone"),
+            F.max(F.when(F.col("kind") == "phone", at)).alias("phone_at"),
+            F.max("broker_ts").alias("updated_at"))
+        old = current_state(spark, folder, PROFILE_SCHEMA, ["name"], before=batch_id).join(
+            new.select("name"), "name", "left_semi")
+        o, n = old.alias("o"), new.alias("n")
+        merged = o.join(n, "name", "full")
+
+        def side(value, pos):
+            newer = F.col(f"o.{pos}").isNull() | (F.col(f"n.{pos}").isNotNull() & (F.col(f"n.{pos}") > F.col(f"o.{pos}")))
+            return (F.when(newer, F.col(f"n.{value}")).otherwise(F.col(f"o.{value}")).alias(value),
+                    F.when(newer, F.col(f"n.{pos}")).otherwise(F.col(f"o.{pos}")).alias(pos))
+
+        a_val, a_pos = side("address", "address_at")
+        p_val, p_pos = side("phone", "phone_at")
+        out = merged.select("name", a_val, a_pos, p_val, p_pos,
+                            F.greatest(F.col("o.updated_at"), F.col("n.updated_at")).alias("updated_at"))
+        write_batch(out, f"{folder}/state", batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            snapshot_state(spark, folder, PROFILE_SCHEMA, ["name"], batch_id)
+
+    return start(feed, process, folder, trigger)
+
+
+def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Current profiles: name, address, phone and updated_at."""
+    return current_state(spark, folder, PROFILE_SCHEMA, ["name"]).select("name", "address", "phone", "updated_at")
+
+
 def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
     """Join addresses and phones arriving in the same micro-batch; write the batch's cards as text."""
 

@@ -185,3 +185,10 @@ def test_sliding_line_count_stream_matches_batch(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "job")
     jobs.sliding_line_count_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
     assert rows(jobs.sliding_line_counts(spark, folder)) == rows(comments.sliding_line_count(spark, FOLDER))
+
+
+def test_contact_profile_stream_matches_batch(spark, scratch_dir):
+    src, files, schema = staged_stream(spark, "contact_feed", scratch_dir)
+    folder = os.path.join(scratch_dir, "job")
+    jobs.contact_profile_stream(spark, feed_file_stream(spark, src, schema), folder, snapshot_every=2).awaitTermination()
+    assert rows(jobs.contact_profiles(spark, folder)) == rows(contacts.contact_profile_upsert(spark, FOLDER))
