@@ -61,3 +61,22 @@ def global_positions(df: DataFrame, order_col: str, out: str = "position", parti
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_before"))
+
+
+def saved(df: DataFrame) -> DataFrame | None:
+    """``df`` checkpointed into the session's shared checkpoint folder, or None if none is set.
+
+    Used where a job must look at a small result (a size check, a list of days) before building
+    the rest of its plan: saving it once avoids recomputing its inputs and cuts the lineage a
+    lost executor would replay.
+    """
+    from rivulet.session import checkpoint_root
+
+    spark = df.sparkSession
+    try:
+        folder = checkpoint_root(spark)
+    except RuntimeError:
+        return None
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
