@@ -361,6 +361,27 @@ def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger
     return start(feed, process, folder, trigger)
 
 
+def socket_word_count_stream(spark: SparkSession, host: str, port: int, folder: str,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Word counts per micro-batch (one second by default) of lines sent by a TCP peer.
+
+    The socket source keeps no offsets, so lines sent while the query is down are lost; use a
+    replayable source for anything that must survive restarts.
+    """
+    from rivulet.sources.feeds import socket_lines
+
+    lines = socket_lines(spark, host, port).select(
+        F.lit("socket").alias("topic"), F.lit(0).alias("partition_id"), F.lit(None).cast("bigint").alias("offset_id"),
+        F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("broker_ts"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counts = word_counts(batch.filter(F.col("msg_value").isNotNull()), "msg_value", drop_empty=True)
+        write_batch(counts, f"{folder}/counts", batch_id)
+
+    return start(lines, process, folder, trigger or {"processingTime": "1 second"})
+
+
 def saved_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per (topic, partition_id), the offset to resume from: the largest committed until_offset."""
     ledger = read_batches(spark, f"{folder}/ledger", "topic string, partition_id int, from_offset bigint, until_offset bigint")
