@@ -130,7 +130,7 @@ def event_time_buckets(spark: SparkSession, base: str) -> DataFrame:
     ev = ev.withColumn("day", utc_date("event_time"))
     return ev.select("partition_id", "offset_id", "event_time", utc_text("event_time").alias("time_text"),
                      "day", month_text("day").alias("month"), day_start("day").alias("day_start"),
-                     (day_start("day") + F.expr("INTERVAL 86400 SECONDS")).alias("day_end"))
+                     day_start(F.date_add("day", 1)).alias("day_end"))
 
 
 def late_event_report(spark: SparkSession, base: str, late_ms: int = 3_600_000) -> DataFrame:
