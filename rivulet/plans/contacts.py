@@ -83,3 +83,13 @@ def postcode_counts(spark: SparkSession, base: str) -> DataFrame:
     parts = F.split("address", "#", -1)
     with_code = addr.filter(F.size(parts) >= 2).select(F.get(parts, 1).alias("postcode"))
     return with_code.groupBy("postcode").agg(F.count("*").alias("addresses"))
+
+
+def contact_join_full(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses full-outer-joined with phones on name: every (address, phone) pair of a person,
+    plus each address of a person without phones and each phone of a person without addresses,
+    the missing side null."""
+    c = contacts(spark, base)
+    addr = _side(c, "address", "address").select("name", "address")
+    phone = _side(c, "phone", "phone").select("name", "phone")
+    return addr.join(phone, "name", "full").select("name", "address", "phone")
