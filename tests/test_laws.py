@@ -3,7 +3,6 @@
 import math
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.html import paragraphs

@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rivulet.functions.records import parse_behaviour, parse_contact, validate_reviews
 from rivulet.functions.segment import Segmenter, join_segment
