@@ -42,3 +42,48 @@ def test_rule_reload_keeps_surviving_counts(spark, scratch_dir):
                      ("msg_value", pa.string()), ("broker_ts", ts)]))
     got = {(r.keyword, r.hits, r.active_since.replace(tzinfo=None)) for r in reviews.rule_reload(spark, scratch_dir).collect()}
     assert got == {("lag", 4, dt.datetime(2024, 3, 1, 0, 0)), ("bug", 1, dt.datetime(2024, 3, 1, 1, 30))}
+
+
+def test_alarm_stream_counters_survive_rule_reload(spark, scratch_dir):
+    # two micro-batches of made-up reviews; the rule's keywords change between them
+    from rivulet.sources.feeds import feed_file_stream
+    from rivulet.sources.tables import read_table
+    from rivulet.streaming import jobs
+
+    ts = pa.timestamp("us", tz="UTC")
+    feed_schema = pa.schema([("topic", pa.string()), ("partition_id", pa.int32()), ("offset_id", pa.int64()),
+                             ("msg_key", pa.string()), ("msg_value", pa.string()), ("broker_ts", ts)])
+    src = os.path.join(scratch_dir, "in")
+    os.makedirs(src)
+    batches = [[(at(0, 10), "lag crash"), (at(0, 20), "lag")], [(at(1, 40), "bug lag"), (at(1, 50), "crash")]]
+    offset = 0
+    for n, texts in enumerate(batches):
+        rows = []
+        for when, t in texts:
+            rows.append({"topic": "game_reviews", "partition_id": 0, "offset_id": offset, "msg_key": "1",
+                         "msg_value": json.dumps({"gameId": "1", "review": t}), "broker_ts": when})
+            offset += 1
+        pq.write_table(pa.Table.from_pylist(rows, schema=feed_schema), os.path.join(src, f"b{n}.parquet"))
+    games = spark.createDataFrame([(1, "g", True)], "game_id int, game_name string, monitored boolean")
+    words = spark.createDataFrame([(w,) for w in ("lag", "bug", "crash")], "word string")
+    rule = "rule_id int, rule_name string, game_id int, game_name string, threshold int, words string, rule_type int, state int, revision int"
+    versions = [spark.createDataFrame([(1, "r", 1, "g", 100, "lag crash", 1, 0, 1)], rule),
+                spark.createDataFrame([(1, "r", 1, "g", 100, "lag bug", 1, 0, 2)], rule)]
+    loads = []
+
+    def rules():
+        loads.append(1)
+        return versions[min(len(loads), 2) - 1]
+
+    folder = os.path.join(scratch_dir, "job")
+    schema = read_table(spark, data_dir_for_schema(), "review_feed").schema
+    q = jobs.threshold_alarm_stream(spark, feed_file_stream(spark, src, schema), folder, rules, lambda: games,
+                                    lambda: words, rule_refresh_seconds=0)
+    q.awaitTermination()
+    last = spark.read.parquet(os.path.join(folder, "state", "batch_id=1"))
+    assert {(r.keyword, r["count"]) for r in last.collect()} == {("lag", 3), ("bug", 1)}
+
+
+def data_dir_for_schema():
+    from .conftest import data_dir
+    return data_dir("sf0.001")
