@@ -191,3 +191,49 @@ def test_contact_profile_stream_matches_batch(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "job")
     jobs.contact_profile_stream(spark, feed_file_stream(spark, src, schema), folder, snapshot_every=2).awaitTermination()
     assert rows(jobs.contact_profiles(spark, folder)) == rows(contacts.contact_profile_upsert(spark, FOLDER))
+
+
+def test_review_intake_stream_quarantine_and_metrics(spark, scratch_dir):
+    from rivulet.operators.spam import expand_rules
+    src, files, schema = staged_stream(spark, "review_feed", scratch_dir)
+    folder = os.path.join(scratch_dir, "job")
+    rules, _ = expand_rules(spark, read_table(spark, FOLDER, "spam_patterns"))
+    jobs.review_intake_stream(spark, feed_file_stream(spark, src, schema), folder, rules).awaitTermination()
+    metrics = read_batches(spark, f"{folder}/metrics").agg(
+        F.sum("records").alias("records"), F.sum("distinct_records").alias("distinct_records"),
+        F.sum("accepted").alias("accepted"), F.sum("accepted_chars").alias("accepted_chars")).first()
+    expected = reviews.review_intake_metrics(spark, FOLDER).first()
+    assert (metrics.records, metrics.distinct_records, metrics.accepted, metrics.accepted_chars) == (
+        expected.records, expected.distinct_records, expected.accepted, expected.accepted_chars)
+    quarantined = read_batches(spark, f"{folder}/quarantine").count()
+    assert quarantined == expected.rejected
+    spam = read_batches(spark, f"{folder}/spam_quarantine").select("partition_id", "offset_id", "verdict", "pattern_id")
+    gate = reviews.review_spam_gate(spark, FOLDER).filter(F.col("verdict") != "clean").select(
+        "partition_id", "offset_id", "verdict", "pattern_id")
+    assert rows(spam) == rows(gate)
+
+
+def test_tokenised_review_stream_matches_batch(spark, scratch_dir):
+    src, files, schema = staged_stream(spark, "review_feed", scratch_dir)
+    folder = os.path.join(scratch_dir, "job")
+    jobs.tokenised_review_stream(spark, feed_file_stream(spark, src, schema), folder,
+                                 lambda: read_table(spark, FOLDER, "games"),
+                                 lambda: read_table(spark, FOLDER, "dict_words")).awaitTermination()
+    got = read_batches(spark, f"{folder}/messages").select("key", "value")
+    expected = reviews.tokenised_review_messages(spark, FOLDER).select(
+        F.col("game_id").cast("string").alias("key"), F.col("message").alias("value"))
+    assert rows(got) == rows(expected)
+
+
+def test_cell_word_count_stream_writes_versions(spark, scratch_dir):
+    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir)
+    folder = os.path.join(scratch_dir, "job")
+    jobs.cell_word_count_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
+    puts = read_batches(spark, f"{folder}/cells")
+    assert puts.select("batch_id").distinct().count() == len(files)
+    per_batch = puts.groupBy("batch_id").agg(F.countDistinct("version").alias("v")).collect()
+    assert all(r.v == 1 for r in per_batch)
+    total = puts.agg(F.sum(F.col("cell_value").cast("long"))).first()[0]
+    words = comments.comment_records(spark, FOLDER).filter(F.col("msg_value").isNotNull()).select(
+        F.explode(F.split("msg_value", " ")).alias("w")).filter(F.col("w") != "").count()
+    assert total == words
