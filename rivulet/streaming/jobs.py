@@ -50,6 +50,19 @@ def _distinct(batch: DataFrame) -> DataFrame:
     return batch.distinct()
 
 
+DEDUPE_WATERMARK = "7 hours"   # above the feeds' largest arrival lateness (six hours)
+
+
+def deduped_stream(feed: DataFrame, watermark: str) -> DataFrame:
+    """Drop replayed copies of a record that arrive within ``watermark`` of each other."""
+    return feed.withWatermark("broker_ts", watermark).dropDuplicatesWithinWatermark(["partition_id", "offset_id"])
+
+
+def _feed(feed: DataFrame, watermark: str | None) -> DataFrame:
+    """The feed with replayed copies dropped across micro-batches (none if ``watermark`` is None)."""
+    return deduped_stream(feed, watermark) if watermark else feed
+
+
 # --- log triage -----------------------------------------------------------------------------
 
 def log_file_lines(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -142,7 +155,8 @@ def snapshot_histories(spark: SparkSession, folder: str, upto: int) -> None:
 
 def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, initial: DataFrame | None = None,
                           now: datetime | None = None, window: timedelta = timedelta(hours=72), cap: int = 25,
-                          snapshot_every: int = 50, trigger: dict | None = None) -> StreamingQuery:
+                          snapshot_every: int = 50, trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Merge each batch of behaviour records into the stored histories of the users it touches.
 
     ``initial`` (user_id, history, expires_at) seeds the state as batch -1. Each batch writes new
@@ -168,7 +182,7 @@ def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, ini
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             snapshot_histories(spark, folder, batch_id)
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
 # --- comment dictionary counts -------------------------------------------------------------
@@ -184,7 +198,8 @@ def dictionary_segmenter(dict_df_loader) -> Refreshing:
 
 
 def daily_word_frequency_stream(spark: SparkSession, feed: DataFrame, dict_loader, folder: str,
-                                refresh_seconds: float = 300, trigger: dict | None = None) -> StreamingQuery:
+                                refresh_seconds: float = 300, trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Per batch, comments containing each dictionary word per UTC day, kept as additive deltas.
 
     The dictionary is re-read once it is ``refresh_seconds`` old. ``daily_word_frequency_table``
@@ -199,7 +214,7 @@ def daily_word_frequency_stream(spark: SparkSession, feed: DataFrame, dict_loade
         deltas = words.groupBy("word", "day").agg(F.count("*").alias("doc_count"))
         write_batch(deltas.withColumn("month", month_text("day")), f"{folder}/deltas", batch_id)
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
 def daily_word_frequency_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +244,8 @@ COUNTER_SCHEMA = "game_id int, rule_id int, keyword string, count bigint"
 
 def threshold_alarm_stream(spark: SparkSession, reviews_feed: DataFrame, folder: str, rules_loader, games_loader,
                            dict_loader, rule_refresh_seconds: float = 1800, game_refresh_seconds: float = 3600,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Carry rule keyword counts across micro-batches and append an alarm row when a rule fires.
 
     Counters are small (one row per active rule keyword), so each batch writes the whole counter
@@ -268,7 +284,7 @@ def threshold_alarm_stream(spark: SparkSession, reviews_feed: DataFrame, folder:
         write_batch(reset.select("game_id", "rule_id", "keyword", "count"), f"{folder}/state", batch_id)
         counters.unpersist()
 
-    return start(reviews_feed, process, folder, trigger)
+    return start(_feed(reviews_feed, dedupe_watermark), process, folder, trigger)
 
 
 # --- contacts, word counts, cells -----------------------------------------------------------
@@ -279,7 +295,8 @@ PROFILE_SCHEMA = ("name string, address string, address_at struct<broker_ts:time
 
 
 def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, snapshot_every: int = 50,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Upsert one profile per person per batch: the latest address and phone replace older ones.
 
     Each side keeps the arrival position (broker_ts, partition_id, offset_id) of its value, so a
@@ -313,7 +330,7 @@ def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, sn
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             snapshot_state(spark, folder, PROFILE_SCHEMA, ["name"], batch_id)
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
 def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,7 +338,8 @@ def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return current_state(spark, folder, PROFILE_SCHEMA, ["name"]).select("name", "address", "phone", "updated_at")
 
 
-def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Join addresses and phones arriving in the same micro-batch; write the batch's cards as text."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -334,10 +352,11 @@ def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigg
                          f"{folder}/cards", batch_id, "card")
         c.unpersist()
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
-def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Per micro-batch: ranked word counts as a text directory, then the batch's offset ledger.
 
     The ledger (topic, partition_id, from_offset, until_offset) is written after the counts, so a
@@ -358,7 +377,7 @@ def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger
         write_batch(ledger, f"{folder}/ledger", batch_id)
         recs.unpersist()
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
 def socket_word_count_stream(spark: SparkSession, host: str, port: int, folder: str,
@@ -389,7 +408,8 @@ def saved_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, batch_seconds: int = 2,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Write each batch's word counts as new cell versions (version = batch end in epoch ms).
 
     Empty batches write nothing; a replayed batch rewrites the same versions.
@@ -405,16 +425,18 @@ def cell_word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, ba
         write_batch(cell_ops.as_cells(counts, "word", "cf", "count", F.lit(version), F.col("cnt")),
                     f"{folder}/cells", batch_id)
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
 # --- reviews --------------------------------------------------------------------------------
 
-def review_intake_stream(spark: SparkSession, feed: DataFrame, folder: str, spam_rules, trigger: dict | None = None) -> StreamingQuery:
+def review_intake_stream(spark: SparkSession, feed: DataFrame, folder: str, spam_rules, trigger: dict | None = None,
+        dedupe_watermark: str | None = None) -> StreamingQuery:
     """Validate and gate each batch of raw reviews, quarantining rejects by UTC day.
 
     Intake totals are gathered with ``observe`` during the same pass that writes accepted reviews
-    and stored per batch under ``metrics``.
+    and stored per batch under ``metrics``. ``records`` counts every row read, copies included, so
+    copies are removed only within a batch unless ``dedupe_watermark`` is given.
     """
     from pyspark.sql import Observation
 
@@ -438,12 +460,13 @@ def review_intake_stream(spark: SparkSession, feed: DataFrame, folder: str, spam
             .write.mode("overwrite").parquet(batch_path(f"{folder}/metrics", batch_id))
         observed.unpersist()
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
 def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, games_loader, dict_loader,
                             kafka_servers: str | None = None, topic: str = "tokenised_reviews",
-                            game_refresh_seconds: float = 3600, trigger: dict | None = None) -> StreamingQuery:
+                            game_refresh_seconds: float = 3600, trigger: dict | None = None,
+        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
     """Publish one keyed JSON message per accepted review of a monitored game.
 
     The monitored-game lookup is re-read hourly. Messages go to Kafka when ``kafka_servers`` is
@@ -472,7 +495,7 @@ def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, g
             write_batch(out, f"{folder}/messages", batch_id)
         j.unpersist()
 
-    return start(feed, process, folder, trigger)
+    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
 
 
 # --- running counts and windows -------------------------------------------------------------
@@ -494,11 +517,6 @@ def _count_in_arrival_order(key, batches, state):
                         "item": pdf["item"], "running": running})
 
 
-def deduped_stream(feed: DataFrame, watermark: str) -> DataFrame:
-    """Drop replayed copies of a record that arrive within ``watermark`` of each other."""
-    return feed.withWatermark("broker_ts", watermark).dropDuplicatesWithinWatermark(["partition_id", "offset_id"])
-
-
 def running_count_stream(spark: SparkSession, feed: DataFrame, folder: str, watermark: str = "7 hours",
                          trigger: dict | None = None) -> StreamingQuery:
     """One output row per behaviour event with the running event count of its item so far.
