@@ -2,6 +2,7 @@
 
 import math
 import re
+import warnings
 
 from pyspark.sql import functions as F
 
@@ -65,7 +66,9 @@ def _spam_model(pattern_rows, review):
             continue
         expanded = re.sub(r"<[A-Za-z_][A-Za-z0-9_]*>", lambda m: macros[(r["list_name"], m.group(0))], r["pattern"])
         try:
-            rules.append((r["pattern_id"], r["topic"], re.compile(expanded)))
+            with warnings.catch_warnings():
+                warnings.simplefilter("ignore", FutureWarning)
+                rules.append((r["pattern_id"], r["topic"], re.compile(expanded)))
         except re.error:
             continue
     if not re.search("[一-龿]", review):
