@@ -110,6 +110,11 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, exponent: fl
                      (F.col("_number") % block_docs).cast("int").alias("mix_place"))
 
 
+def in_mixture_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """All rows of ``docs``, unchanged, sorted by their place in the mixture."""
+    return mixed(docs, weights).orderBy("mix_slot", "mix_place").select(*docs.columns)
+
+
 def mixture_order(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every row of ``documents`` in the mixture of its sources."""
     return mixed(read_table(spark, folder, "documents").select("doc_id", "source"))

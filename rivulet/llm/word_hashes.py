@@ -40,7 +40,7 @@ _VALUES = _byte_values()
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse modulo 2^64."""
     have = _POWERS.get(0)
     if have is None or len(have[0]) < n:
@@ -61,7 +61,7 @@ def _slice_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     n = len(data)
     if n == 0:
         return np.empty(0, np.uint64), np.zeros(len(starts), np.int64)
-    powers, inverse = _powers(n)
+    up, inverse = powers(n)
     values = _VALUES[data]
     inside = np.zeros(n + 2, dtype=bool)
     inside[1:-1] = values != 0
@@ -70,7 +70,7 @@ def _slice_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     begin = np.flatnonzero(inside[1:] & (~inside[:-1] | border))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | border))
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(values * powers[:n], out=sums[1:])
+    np.cumsum(values * up[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * inverse[begin])
     edges = np.searchsorted(begin, np.append(starts, n))
     return hashes, np.diff(edges)
