@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.tables import read_table, stored
@@ -39,9 +39,16 @@ def _counters(values: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _COUNTER_BITS, np.int64)
+        waiting, n = [], 0
         for batch in batches:
             for h in hashes(batch):
-                total += np.bincount((h >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), minlength=len(total))
+                waiting.append(h)
+                n += len(h)
+                if n >= 1 << 20:
+                    np.add.at(total, (np.concatenate(waiting) >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), 1)
+                    waiting, n = [], 0
+        if waiting:
+            np.add.at(total, (np.concatenate(waiting) >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), 1)
         parts = np.minimum(total, 65535).astype(np.uint16).reshape(-1, 1 << _SLICE_BITS)
         for i in np.flatnonzero(parts.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([parts[i].tobytes()], pa.binary())], ["part", "counts"])
@@ -176,11 +183,11 @@ def _components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """(``class``, ``component``) of every class that shares an index key with another."""
     classes = sketches.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
     postings = classes.select(F.explode("keys").alias("key"), "class", "n")
-    lists = postings.groupBy("key").agg(F.count("*").alias("c"), F.sum(F.shiftright(F.xxhash64("class"), 20)).alias("block"),
-                                        F.min("class").alias("low"), F.max("class").alias("high")).where("c > 1")
     # Lists with the same members are one block.
-    members = stored(postings.join(lists.select("key", "block", "c"), "key").groupBy("block", "c", "class").agg(
-        F.first("n").alias("n"), F.count("*").alias("keys")), "list-members")
+    of_list = Window.partitionBy("key")
+    listed = postings.select("class", "n", F.count("*").over(of_list).alias("c"),
+                             F.sum(F.shiftright(F.xxhash64("class"), 20)).over(of_list).alias("block")).where("c > 1")
+    members = stored(listed.groupBy("block", "c", "class").agg(F.first("n").alias("n"), F.count("*").alias("keys")), "list-members")
     met = members.groupBy("class").agg(F.sum(F.col("keys") * (F.col("c") - 1)).alias("met"))
     members = members.join(met, "class").select(F.struct("block", "c").alias("block"), "class", "n", "met")
     sets = stored(_shingle_sets(docs, members.select("class").distinct()), "shingle-sets")
