@@ -7,8 +7,8 @@ short inverted lists are merged by counting, and its long lists are only probed,
 for candidates that can still reach the overlap they need (DivideSkip).
 
 A group of thousands of near copies isn't compared pair by pair. In each inverted list the class
-that meets most others is the query for the rest, and links join classes into components; what is
-left to compare are pairs in different components, and those are compared in full.
+that meets most others is the query for the rest, then a few others are, and links join classes into
+components; what is left are pairs in different components, and those are compared in full.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from rivulet.llm.word_hashes import mix, shingle_hashes, word_hashes
 
 # Similarity 0.8 as a fraction, so that all limits are exact.
 PART, WHOLE = 4, 5
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 4
 CANDIDATES_PER_TASK = 500
 # Shingle frequencies are estimated by this many counters (4 MB at each executor).
 _COUNTER_BITS = 22
@@ -33,7 +33,7 @@ _SLICE_BITS = 16
 
 
 def _counters(values: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
-    """Bit lengths of how many of all ``hashes`` fall to each counter: a table of a fixed size.
+    """How many of all ``hashes`` fall to each counter, in steps of a twelfth of a doubling: a table of fixed size.
 
     It only steers which shingles are indexed and which sets are fetched, never the result.
     """
@@ -55,13 +55,13 @@ def _counters(values: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.
 
     def add(part: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c.as_py(), np.uint16).astype(np.int64) for c in part["counts"])
-        lengths = np.ceil(np.log2(total + 1)).astype(np.uint8)
-        return pa.table({"part": part["part"][:1], "lengths": pa.array([lengths.tobytes()], pa.binary())})
+        levels = np.minimum(12 * np.log2(total + 1), 255).astype(np.uint8)
+        return pa.table({"part": part["part"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
-    rows = values.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, lengths binary").collect()
+    rows = values.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, levels binary").collect()
     out = np.zeros((1 << (_COUNTER_BITS - _SLICE_BITS), 1 << _SLICE_BITS), np.uint8)
     for r in rows:  # 64 rows of 64 kB at most
-        out[r["part"]] = np.frombuffer(r["lengths"], np.uint8)
+        out[r["part"]] = np.frombuffer(r["levels"], np.uint8)
     return out.ravel()
 
 
@@ -89,7 +89,7 @@ def _sketches(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
                 sizes.append(n)
                 classes.append(_set_id(s))
                 rare = shared.value[(s >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)].astype(np.uint64)
-                order = (rare << np.uint64(58)) | (s >> np.uint64(6))
+                order = (rare << np.uint64(56)) | (s >> np.uint64(8))
                 prefix = n - (PART * n + WHOLE - 1) // WHOLE + 1 if n else 0
                 keys.append(s[np.argsort(order)[:prefix]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -197,8 +197,10 @@ def _components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     for number in range(PIVOT_ROUNDS + 1):
         placed = members.join(labels, "class")
         if number < PIVOT_ROUNDS:
+            # First the class that meets most others, often the original of all copies; then any.
+            rank = F.col("met") if number == 0 else F.xxhash64("class", F.lit(number))
             other = placed.groupBy("block").agg(
-                F.max_by(F.struct("class", "n", "component"), F.struct("met", "class")).alias("q"),
+                F.max_by(F.struct("class", "n", "component"), F.struct(rank, "class")).alias("q"),
                 (F.min("component") != F.max("component")).alias("open")).where("open").select("block", "q.*")
         else:
             open_ = placed.groupBy("block").agg((F.min("component") != F.max("component")).alias("open")).where("open")
