@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from rivulet.functions.columns import with_columns_once
 from rivulet.functions.text import has_visible, is_int32_digits, is_int64_text, jvm_split
 
-# JSON whitespace around a top-level object or array; anything else after it is not JSON.
-_WHOLE_OBJECT = "\\A[ \\t\\r\\n]*\\{[\\s\\S]*\\}[ \\t\\r\\n]*\\z"
-_WHOLE_ARRAY = "\\A[ \\t\\r\\n]*\\[[\\s\\S]*\\][ \\t\\r\\n]*\\z"
+# The JSON parser ignores what follows the first value. A message is therefore parsed as the first
+# element of an array that ends in this marker: more text would displace or hide the marker.
+_END = "~end~"
 
 
 def parse_behaviour(df: DataFrame, value: str = "msg_value") -> DataFrame:
@@ -76,7 +76,11 @@ def validate_reviews(df: DataFrame, value: str = "msg_value") -> DataFrame:
     The message is parsed once per row into a variant that the checks share.
     """
     raw = F.col(value)
-    staged = with_columns_once(df, {"_v": F.try_parse_json(raw)})
+    staged = with_columns_once(df, {"_all": F.try_parse_json(F.concat(F.lit("["), raw, F.lit(f',"{_END}"]')))})
+    staged = with_columns_once(staged, {
+        "_v": F.try_variant_get("_all", "$[0]", "variant"),
+        "_whole": (F.try_variant_get("_all", "$[1]", "string") == _END)
+        & F.try_variant_get("_all", "$[2]", "variant").isNull()})
     v = F.col("_v")
     staged = with_columns_once(staged, {
         "_kind": F.schema_of_variant(v),
@@ -86,9 +90,7 @@ def validate_reviews(df: DataFrame, value: str = "msg_value") -> DataFrame:
         "_rev": F.try_variant_get(v, "$.review", "string")})
     kind = F.col("_kind")
     is_obj = kind.startswith("OBJECT")
-    is_arr = kind.startswith("ARRAY")
-    well_formed = F.coalesce(v.isNotNull() & (~is_obj | raw.rlike(_WHOLE_OBJECT))
-                             & (~is_arr | raw.rlike(_WHOLE_ARRAY)), F.lit(False))
+    well_formed = F.coalesce(F.col("_whole"), F.lit(False))
     strings = F.coalesce((F.col("_gid_kind") == "STRING") & (F.col("_rev_kind") == "STRING"), F.lit(False))
     status = (F.when(~well_formed, "bad_json")
               .when(~is_obj, "not_object")
@@ -102,7 +104,7 @@ def validate_reviews(df: DataFrame, value: str = "msg_value") -> DataFrame:
     return (staged.withColumn("game_id", F.when(ok, F.col("_gid").try_cast("int")))
             .withColumn("review", F.when(ok, F.col("_rev")))
             .withColumn("raw_review", F.when(F.col("is_message"), F.col("_rev")))
-            .drop("_v", "_kind", "_gid_kind", "_rev_kind", "_gid", "_rev"))
+            .drop("_all", "_whole", "_v", "_kind", "_gid_kind", "_rev_kind", "_gid", "_rev"))
 
 
 def accepted_reviews(df: DataFrame) -> DataFrame:

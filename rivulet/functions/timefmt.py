@@ -30,10 +30,12 @@ def utc_date(ts) -> Column:
 
 
 def utc_date_of_millis(ms) -> Column:
-    """The UTC calendar date of epoch milliseconds."""
+    """The UTC calendar date of epoch milliseconds, or null if a date can't hold it."""
     ms = col(ms)
-    day_ms = F.lit(86_400_000)
-    return F.date_from_unix_date(((ms - F.pmod(ms, day_ms)) / 86_400_000).try_cast("int"))
+    day_ms = F.lit(86_400_000).cast("long")
+    # The remainder has the sign of ms; taking it off first keeps the division exact.
+    days = ((ms - ms % day_ms) / day_ms).cast("long") - F.when(ms % day_ms < 0, 1).otherwise(0)
+    return F.date_from_unix_date(days.try_cast("int"))
 
 
 def month_text(day) -> Column:
@@ -50,7 +52,8 @@ def utc_text(ts) -> Column:
     """'yyyy-MM-dd HH:mm:ss' of a timestamp in UTC."""
     m = F.unix_micros(col(ts))
     sec_of_day = (F.pmod(m, F.lit(MICROS_PER_DAY)) / MICROS_PER_SECOND).cast("long")
-    return F.format_string("%s %02d:%02d:%02d", F.date_format(utc_date(ts), "yyyy-MM-dd"),
+    text = F.format_string("%s %02d:%02d:%02d", F.date_format(utc_date(ts), "yyyy-MM-dd"),
                            (sec_of_day / 3600).cast("int"),
                            F.pmod((sec_of_day / 60).cast("long"), F.lit(60)).cast("int"),
                            F.pmod(sec_of_day, F.lit(60)).cast("int"))
+    return F.when(m.isNotNull(), text)

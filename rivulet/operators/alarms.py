@@ -273,125 +273,6 @@ def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame, chunk_seconds:
     return folded.unionByName(chunked)
 
 
-TRANSFER_SCHEMA = "rule_id int, chunk timestamp, s_out array<bigint>"
-CHUNK_SCHEMA = ("rule_id int, chunk timestamp, kind string, batch_start timestamp, total bigint, "
-                "counts array<bigint>, fired boolean")
-
-
-def _transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one (rule, chunk): the state at the chunk's end for every possible state at its start."""
-    import numpy as np
-
-    t_eff = int(pdf["t_eff"].iloc[0])
-    state = np.arange(t_eff, dtype=np.int64)
-    for step in pdf.sort_values("batch_start")["d"].to_numpy(dtype=np.int64):
-        state += step
-        state[state >= t_eff] = 0
-    return pd.DataFrame({"rule_id": [pdf["rule_id"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
-                         "s_out": [state.tolist()]})
-
-
-def _chain_states(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one rule: the state at the start of each chunk, chaining chunk transfers in order."""
-    pdf = pdf.sort_values("chunk")
-    s, starts = 0, []
-    for out in pdf["s_out"]:
-        starts.append(s)
-        s = int(out[s])
-    return pd.DataFrame({"rule_id": pdf["rule_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(), "s_in": starts})
-
-
-def _run_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one (rule, chunk) from its known start state: alarms with local counts, and the tail.
-
-    Local counts of the chunk's first alarm still lack what was carried in from earlier chunks.
-    The tail is the per-keyword sum after the chunk's last alarm (the whole chunk if none).
-    """
-    import numpy as np
-
-    keywords = list(pdf["keywords"].iloc[0])
-    column = {k: i for i, k in enumerate(keywords)}
-    t_eff, s_in = int(pdf["t_eff"].iloc[0]), int(pdf["s_in"].iloc[0])
-    rule_id, chunk = pdf["rule_id"].iloc[0], pdf["chunk"].iloc[0]
-    pdf = pdf[pdf["keyword"].isin(column)]
-    batches = np.sort(pdf["batch_start"].unique())
-    hits = np.zeros((len(batches), len(keywords)), dtype=np.int64)
-    np.add.at(hits, (np.searchsorted(batches, pdf["batch_start"].to_numpy()), pdf["keyword"].map(column).to_numpy()),
-              pdf["hits"].to_numpy(dtype=np.int64))
-    rows, total, since = [], s_in, np.zeros(len(keywords), dtype=np.int64)
-    fired = False
-    for i in range(len(batches)):
-        since += hits[i]
-        total += int(hits[i].sum())
-        if total >= t_eff:
-            rows.append((rule_id, chunk, "fire", batches[i], total, since.tolist(), not fired))
-            fired, total = True, 0
-            since = np.zeros(len(keywords), dtype=np.int64)
-    rows.append((rule_id, chunk, "tail", None, total, since.tolist(), fired))
-    return pd.DataFrame(rows, columns=["rule_id", "chunk", "kind", "batch_start", "total", "counts", "fired"])
-
-
-def _chain_carry(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one rule: per-keyword counts carried into each chunk from the last alarm before it."""
-    import numpy as np
-
-    pdf = pdf.sort_values("chunk")
-    carry, out = None, []
-    for chunk, counts, fired in zip(pdf["chunk"], pdf["counts"], pdf["fired"]):
-        tail = np.asarray(counts, dtype=np.int64)
-        if carry is None:
-            carry = np.zeros_like(tail)
-        out.append((pdf["rule_id"].iloc[0], chunk, carry.tolist()))
-        carry = tail if fired else carry + tail
-    return pd.DataFrame(out, columns=["rule_id", "chunk", "carry"])
-
-
-MAX_RULE_ROWS = 200_000
-
-
-def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame, chunk_seconds: int = 86_400,
-                     max_rule_rows: int = MAX_RULE_ROWS) -> DataFrame:
-    """Alarm rows from per-batch keyword hits (batch_start, rule_id, keyword, hits).
-
-    Counts carry across batches; after each batch a rule whose score reaches its threshold fires
-    and all its counts reset (overshoot is dropped). Hits are first summed per (rule, batch,
-    keyword). A rule with at most ``max_rule_rows`` such rows is folded in one group; a hotter
-    rule is folded by time chunk (``chunked_threshold_alarms``), so no task holds more than one
-    chunk of it. Both paths give the same rows.
-    """
-    pre = (batch_hits.join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
-           .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
-    saved_pre = saved(pre)
-    if saved_pre is None:
-        return threshold_alarms_per_rule(pre, keywords)
-    sizes = saved_pre.groupBy("rule_id").agg(F.count("*").alias("_rows"))
-    large = sizes.filter(F.col("_rows") > max_rule_rows).select("rule_id")
-    if large.limit(1).count() == 0:
-        return threshold_alarms_per_rule(saved_pre, keywords)
-    small = sizes.filter(F.col("_rows") <= max_rule_rows).select("rule_id")
-    folded = threshold_alarms_per_rule(saved_pre.join(small, "rule_id", "left_semi"), keywords)
-    chunked = chunked_threshold_alarms(saved_pre.join(large, "rule_id", "left_semi"), keywords, chunk_seconds)
-    return folded.unionByName(chunked)
-
-
-def _saved(df: DataFrame) -> DataFrame | None:
-    """``df`` checkpointed into the session's shared checkpoint folder, or None if none is set.
-
-    Saving the pre-aggregated hits once lets the size check and both fold paths read them
-    without recomputing the review pipeline, and cuts the lineage a lost executor would replay.
-    """
-    from rivulet.session import checkpoint_root
-
-    spark = df.sparkSession
-    try:
-        folder = checkpoint_root(spark)
-    except RuntimeError:
-        return None
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
 def chunked_threshold_alarms(batch_hits: DataFrame, keywords: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
     """The alarm fold split by time chunk.
 

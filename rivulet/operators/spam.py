@@ -3,7 +3,7 @@
 Rules come from a pattern table with per-list macros (``<name>`` -> regex). A rule's macros are
 pasted in verbatim, in one pass and without parentheses, exactly as the rule lists are written.
 Rules naming an unknown macro, or not compiling as Java regular expressions, are skipped and
-reported. The rule list is a small, fixed lookup: it is collected once (with a size check) and
+reported. The rule list is a small, fixed lookup: it is collected once and
 compiled into literal ``rlike`` tests in rule order, so each review is matched inside the JVM.
 """
 
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.columns import with_columns_once
 from rivulet.functions.text import TAG_SPAN, col, has_han, jvm_trim, utf16_length
 
-MACRO_REF = re.compile(r"<[A-Za-z_][A-Za-z0-9_]*>")
-MAX_RULES = 20_000
+MACRO_REF = r"<[^\W\d]\w*>"
 CHAIN = 100   # rules per CASE chain; longer lists are split into several chains
 
 
@@ -31,26 +30,27 @@ class SpamRule:
     topic: str | None
 
 
-def expand_rules(spark: SparkSession, patterns: DataFrame, limit: int = MAX_RULES):
+def expand_rules(spark: SparkSession, patterns: DataFrame):
     """Expand macros in the rule rows; returns (rules in pattern_id order, skipped rows DataFrame)."""
-    rows = patterns.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} spam patterns")
+    rows = patterns.collect()  # a fixed lookup table
     rows.sort(key=lambda r: r.pattern_id)
     macros: dict[tuple[str, str], str] = {}
     for r in rows:
         if r.kind == "macro" and r.name is not None:
             macros[(r.list_name, r.name)] = r.pattern
+    # Names of the table first, whatever characters they hold; then anything that looks like a name.
+    names = sorted({name for _, name in macros}, key=len, reverse=True)
+    reference = re.compile("|".join([*map(re.escape, names), MACRO_REF]))
     candidates, skipped = [], []
     for r in rows:
         if r.kind != "rule":
             continue
-        refs = MACRO_REF.findall(r.pattern)
+        refs = reference.findall(r.pattern)
         unknown = [m for m in refs if (r.list_name, m) not in macros]
         if unknown:
             skipped.append((r.pattern_id, r.list_name, r.pattern, "unknown_macro", ",".join(unknown)))
             continue
-        expanded = MACRO_REF.sub(lambda m: macros[(r.list_name, m.group(0))], r.pattern)
+        expanded = reference.sub(lambda m: macros[(r.list_name, m.group(0))], r.pattern)
         candidates.append((r.pattern_id, r.list_name, expanded, r.topic))
     checked = []
     if candidates:

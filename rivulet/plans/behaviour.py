@@ -28,6 +28,8 @@ RESUME_BEFORE = datetime(2024, 3, 16, tzinfo=timezone.utc)   # records before th
 HISTORY_WINDOW = timedelta(hours=72)
 HISTORY_CAP = 25
 ARRIVAL = ("broker_ts", "partition_id", "offset_id")
+# Two days short of the largest timestamp, in milliseconds, so that day bounds fit as well.
+MAX_EVENT_MS = (2**63 - 1) // 1000 - 2 * 86_400_000
 
 
 def _ms(t: datetime) -> int:
@@ -106,6 +108,8 @@ def history_state_audit(spark: SparkSession, base: str, snapshot: datetime = SNA
 def user_daily_items(spark: SparkSession, base: str) -> DataFrame:
     """Per (user_id, UTC day of the event time), the sorted items of every event that day.
 
+    Events too far off for a date (5.8 million years) share the day null.
+
     Events are first counted per (user, day, item), so a hot user's day is gathered as its
     distinct items with repeat counts rather than one row per event, then expanded in order.
     """
@@ -125,8 +129,12 @@ def top_items_per_user(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 
 def event_time_buckets(spark: SparkSession, base: str) -> DataFrame:
-    """Each event with its UTC time text, day, month and [day_start, day_end) bounds."""
-    ev = events(spark, base).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    """Each event with its UTC time text, day, month and [day_start, day_end) bounds.
+
+    These are null for an event whose time is too far off for a timestamp (292,000 years).
+    """
+    readable = F.when(F.col("ts_ms").between(-MAX_EVENT_MS, MAX_EVENT_MS), F.col("ts_ms"))
+    ev = events(spark, base).withColumn("event_time", F.timestamp_millis(readable))
     ev = ev.withColumn("day", utc_date("event_time"))
     return ev.select("partition_id", "offset_id", "event_time", utc_text("event_time").alias("time_text"),
                      "day", month_text("day").alias("month"), day_start("day").alias("day_start"),
@@ -136,7 +144,9 @@ def event_time_buckets(spark: SparkSession, base: str) -> DataFrame:
 def late_event_report(spark: SparkSession, base: str, late_ms: int = 3_600_000) -> DataFrame:
     """Per arrival day: events, late ones (over ``late_ms``), ones from the future, worst lateness."""
     ev = events(spark, base)
-    lateness = F.unix_millis("broker_ts") - F.col("ts_ms")
+    # A difference beyond 64 bits counts as the largest one.
+    most = F.when(F.col("ts_ms") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63 - 1)))
+    lateness = F.coalesce(F.try_subtract(F.unix_millis("broker_ts"), F.col("ts_ms")), most)
     ev = ev.withColumn("day", utc_date("broker_ts")).withColumn("_late", lateness)
     return ev.groupBy("day").agg(
         F.count("*").alias("events"),
@@ -192,14 +202,14 @@ def approx_item_daily_users(spark: SparkSession, base: str, lg_entries: int = 14
     """Approximate distinct users per (item, day) with a theta sketch (exact below 2^lg entries)."""
     ev = events(spark, base, dedupe=False).withColumn("day", utc_date("broker_ts"))
     return ev.groupBy("item", "day").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries)).cast("double").alias("approx_users"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_entries)).cast("double").alias("approx_users"))
 
 
 def approx_daily_active_users(spark: SparkSession, base: str, lg_entries: int = 16) -> DataFrame:
     """Approximate distinct active users per UTC day of arrival."""
     ev = events(spark, base, dedupe=False).withColumn("day", utc_date("broker_ts"))
     return ev.groupBy("day").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_entries)).cast("double").alias("approx_users"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_entries)).cast("double").alias("approx_users"))
 
 
 def behaviour_history_update(spark: SparkSession, base: str, now: datetime = HISTORY_NOW,

@@ -47,14 +47,6 @@ def cell_rows_wide(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cell_scan(spark: SparkSession, base: str) -> DataFrame:
-    """The store flattened to one row per non-null cell, from its wide form, with each cell's version.
-
-    Rows are pivoted to one wide row per row key and flattened back; the round trip keeps exactly
-    the newest non-null value of every known column.
-    """
-    c = cells(spark, base)
-    wide = ops.rows_wide(c, WIDE_COLUMNS)
-    flat = ops.cells_from_wide(wide, WIDE_COLUMNS, F.lit(0)).drop("version")
-    newest = ops.newest_cells(c).select("row_key", "family", "qualifier", "version")
-    return flat.join(newest, ["row_key", "family", "qualifier"]).select(
+    """The store flattened to one row per cell, of any column, whose newest value isn't null."""
+    return ops.newest_cells(cells(spark, base)).filter(F.col("cell_value").isNotNull()).select(
         "row_key", "family", "qualifier", "version", "cell_value")

@@ -147,7 +147,7 @@ def quarantine_by_topic_day(spark: SparkSession, base: str) -> DataFrame:
 
     Reasons are the validation status ('invalid:<status>'), the script and length gate
     ('gate:no_han', 'gate:too_long') and each spam topic ('spam:<topic>'). The game is the parsed
-    gameId, else the message key when it is a game id. ``reviews`` counts all of that game's
+    gameId, else the message key when it is a game id, else null. ``reviews`` counts all of that game's
     distinct records that day.
     """
     rules, _ = expand_rules(spark, read_table(spark, base, "spam_patterns"))
@@ -159,11 +159,9 @@ def quarantine_by_topic_day(spark: SparkSession, base: str) -> DataFrame:
               .when(F.col("verdict").isin("no_han", "too_long"), F.concat(F.lit("gate:"), F.col("verdict")))
               .when(F.col("verdict") == "spam", F.concat(F.lit("spam:"), F.coalesce("topic", F.lit("?")))))
     staged = g.select(utc_date("broker_ts").alias("day"), gid.alias("game_id"), reason.alias("reason"))
-    totals = staged.groupBy("day", "game_id").agg(F.count("*").alias("reviews"))
-    rejected = staged.filter(F.col("reason").isNotNull()).groupBy("day", "game_id", "reason").agg(
-        F.count("*").alias("rejected"))
-    out = rejected.join(totals, ["day", "game_id"], "inner")
-    return out.select("day", "game_id", "reason", "rejected", "reviews",
+    counts = staged.groupBy("day", "game_id", "reason").agg(F.count("*").alias("rejected"))
+    out = counts.withColumn("reviews", F.sum("rejected").over(Window.partitionBy("day", "game_id")))
+    return out.filter(F.col("reason").isNotNull()).select("day", "game_id", "reason", "rejected", "reviews",
                       (F.col("rejected") / F.col("reviews")).alias("share"))
 
 

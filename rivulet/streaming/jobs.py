@@ -23,7 +23,7 @@ from rivulet.operators.words import rank_words, word_counts
 from rivulet.plans.contacts import card
 from rivulet.plans.logs import parse_log_lines
 from rivulet.session import checkpoint_root
-from rivulet.streaming.sinks import (Refreshing, batch_path, latest_per_key, read_batches, write_batch,
+from rivulet.streaming.sinks import (Refreshing, batch_path, latest_per_key, read_batches, read_or_empty, write_batch,
                                      write_text_batch)
 
 
@@ -50,17 +50,18 @@ def _distinct(batch: DataFrame) -> DataFrame:
     return batch.distinct()
 
 
-DEDUPE_WATERMARK = "7 hours"   # above the feeds' largest arrival lateness (six hours)
+def deduped_stream(feed: DataFrame) -> DataFrame:
+    """Drop replayed copies of a record, however late they or the record arrive.
 
-
-def deduped_stream(feed: DataFrame, watermark: str) -> DataFrame:
-    """Drop replayed copies of a record that arrive within ``watermark`` of each other."""
-    return feed.withWatermark("broker_ts", watermark).dropDuplicatesWithinWatermark(["partition_id", "offset_id"])
+    The state keeps the key of every record read, so that no record is ever taken for too late; for
+    long runs, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    return feed.dropDuplicates(["topic", "partition_id", "offset_id"])
 
 
-def _feed(feed: DataFrame, watermark: str | None) -> DataFrame:
-    """The feed with replayed copies dropped across micro-batches (none if ``watermark`` is None)."""
-    return deduped_stream(feed, watermark) if watermark else feed
+def _feed(feed: DataFrame, drop_copies: bool) -> DataFrame:
+    """The feed, with copies dropped across micro-batches if ``drop_copies``."""
+    return deduped_stream(feed) if drop_copies else feed
 
 
 # --- log triage -----------------------------------------------------------------------------
@@ -156,7 +157,7 @@ def snapshot_histories(spark: SparkSession, folder: str, upto: int) -> None:
 def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, initial: DataFrame | None = None,
                           now: datetime | None = None, window: timedelta = timedelta(hours=72), cap: int = 25,
                           snapshot_every: int = 50, trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Merge each batch of behaviour records into the stored histories of the users it touches.
 
     ``initial`` (user_id, history, expires_at) seeds the state as batch -1. Each batch writes new
@@ -182,7 +183,7 @@ def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, ini
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             snapshot_histories(spark, folder, batch_id)
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 # --- comment dictionary counts -------------------------------------------------------------
@@ -199,7 +200,7 @@ def dictionary_segmenter(dict_df_loader) -> Refreshing:
 
 def daily_word_frequency_stream(spark: SparkSession, feed: DataFrame, dict_loader, folder: str,
                                 refresh_seconds: float = 300, trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Per batch, comments containing each dictionary word per UTC day, kept as additive deltas.
 
     The dictionary is re-read once it is ``refresh_seconds`` old. ``daily_word_frequency_table``
@@ -214,7 +215,7 @@ def daily_word_frequency_stream(spark: SparkSession, feed: DataFrame, dict_loade
         deltas = words.groupBy("word", "day").agg(F.count("*").alias("doc_count"))
         write_batch(deltas.withColumn("month", month_text("day")), f"{folder}/deltas", batch_id)
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 def daily_word_frequency_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +246,7 @@ COUNTER_SCHEMA = "game_id int, rule_id int, keyword string, count bigint"
 def threshold_alarm_stream(spark: SparkSession, reviews_feed: DataFrame, folder: str, rules_loader, games_loader,
                            dict_loader, rule_refresh_seconds: float = 1800, game_refresh_seconds: float = 3600,
                            trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Carry rule keyword counts across micro-batches and append an alarm row when a rule fires.
 
     Counters are small (one row per active rule keyword), so each batch writes the whole counter
@@ -262,10 +263,7 @@ def threshold_alarm_stream(spark: SparkSession, reviews_feed: DataFrame, folder:
         reviews = reviews.join(games.get(), "game_id", "left_semi")
         reviews = reviews.withColumn("tokens", seg.get().tokens(F.regexp_replace("review", "\t", " ")))
         hits = alarms.keyword_hits(reviews, kw).groupBy("rule_id", "keyword").agg(F.count("*").alias("hits"))
-        try:
-            prev = spark.read.parquet(batch_path(f"{folder}/state", batch_id - 1))
-        except Exception:
-            prev = spark.createDataFrame([], COUNTER_SCHEMA)
+        prev = read_or_empty(spark, batch_path(f"{folder}/state", batch_id - 1), COUNTER_SCHEMA)
         counters = (kw.select("game_id", "rule_id", "keyword", "rule_type", "threshold")
                     .join(prev.select("game_id", "rule_id", "keyword", "count"), ["game_id", "rule_id", "keyword"], "left")
                     .join(hits, ["rule_id", "keyword"], "left")
@@ -284,7 +282,7 @@ def threshold_alarm_stream(spark: SparkSession, reviews_feed: DataFrame, folder:
         write_batch(reset.select("game_id", "rule_id", "keyword", "count"), f"{folder}/state", batch_id)
         counters.unpersist()
 
-    return start(_feed(reviews_feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(reviews_feed, drop_copies), process, folder, trigger)
 
 
 # --- contacts, word counts, cells -----------------------------------------------------------
@@ -296,7 +294,7 @@ PROFILE_SCHEMA = ("name string, address string, address_at struct<broker_ts:time
 
 def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, snapshot_every: int = 50,
                            trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Upsert one profile per person per batch: the latest address and phone replace older ones.
 
     Each side keeps the arrival position (broker_ts, partition_id, offset_id) of its value, so a
@@ -330,7 +328,7 @@ def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, sn
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             snapshot_state(spark, folder, PROFILE_SCHEMA, ["name"], batch_id)
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +337,7 @@ def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Join addresses and phones arriving in the same micro-batch; write the batch's cards as text."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -352,11 +350,11 @@ def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigg
                          f"{folder}/cards", batch_id, "card")
         c.unpersist()
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Per micro-batch: ranked word counts as a text directory, then the batch's offset ledger.
 
     The ledger (topic, partition_id, from_offset, until_offset) is written after the counts, so a
@@ -377,7 +375,7 @@ def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger
         write_batch(ledger, f"{folder}/ledger", batch_id)
         recs.unpersist()
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 def socket_word_count_stream(spark: SparkSession, host: str, port: int, folder: str,
@@ -409,7 +407,7 @@ def saved_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, batch_seconds: int = 2,
                            trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Write each batch's word counts as new cell versions (version = batch end in epoch ms).
 
     Empty batches write nothing; a replayed batch rewrites the same versions.
@@ -425,18 +423,18 @@ def cell_word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, ba
         write_batch(cell_ops.as_cells(counts, "word", "cf", "count", F.lit(version), F.col("cnt")),
                     f"{folder}/cells", batch_id)
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 # --- reviews --------------------------------------------------------------------------------
 
 def review_intake_stream(spark: SparkSession, feed: DataFrame, folder: str, spam_rules, trigger: dict | None = None,
-        dedupe_watermark: str | None = None) -> StreamingQuery:
+        drop_copies: bool = False) -> StreamingQuery:
     """Validate and gate each batch of raw reviews, quarantining rejects by UTC day.
 
     Intake totals are gathered with ``observe`` during the same pass that writes accepted reviews
     and stored per batch under ``metrics``. ``records`` counts every row read, copies included, so
-    copies are removed only within a batch unless ``dedupe_watermark`` is given.
+    copies are removed only within a batch unless ``drop_copies`` is given.
     """
     from pyspark.sql import Observation
 
@@ -460,13 +458,13 @@ def review_intake_stream(spark: SparkSession, feed: DataFrame, folder: str, spam
             .write.mode("overwrite").parquet(batch_path(f"{folder}/metrics", batch_id))
         observed.unpersist()
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, games_loader, dict_loader,
                             kafka_servers: str | None = None, topic: str = "tokenised_reviews",
                             game_refresh_seconds: float = 3600, trigger: dict | None = None,
-        dedupe_watermark: str | None = DEDUPE_WATERMARK) -> StreamingQuery:
+        drop_copies: bool = True) -> StreamingQuery:
     """Publish one keyed JSON message per accepted review of a monitored game.
 
     The monitored-game lookup is re-read hourly. Messages go to Kafka when ``kafka_servers`` is
@@ -495,7 +493,7 @@ def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, g
             write_batch(out, f"{folder}/messages", batch_id)
         j.unpersist()
 
-    return start(_feed(feed, dedupe_watermark), process, folder, trigger)
+    return start(_feed(feed, drop_copies), process, folder, trigger)
 
 
 # --- running counts and windows -------------------------------------------------------------
@@ -517,7 +515,7 @@ def _count_in_arrival_order(key, batches, state):
                         "item": pdf["item"], "running": running})
 
 
-def running_count_stream(spark: SparkSession, feed: DataFrame, folder: str, watermark: str = "7 hours",
+def running_count_stream(spark: SparkSession, feed: DataFrame, folder: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """One output row per behaviour event with the running event count of its item so far.
 
@@ -526,16 +524,16 @@ def running_count_stream(spark: SparkSession, feed: DataFrame, folder: str, wate
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    events = behaviour_events(deduped_stream(feed, watermark)).select("partition_id", "offset_id", "broker_ts", "item")
+    events = behaviour_events(deduped_stream(feed)).select("partition_id", "offset_id", "broker_ts", "item")
     counted = events.groupBy("item").applyInPandasWithState(
         _count_in_arrival_order, RUNNING_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
     return start(counted, lambda df, batch_id: write_batch(df, f"{folder}/running", batch_id), folder, trigger)
 
 
-def item_total_stream(spark: SparkSession, feed: DataFrame, folder: str, watermark: str = "7 hours",
+def item_total_stream(spark: SparkSession, feed: DataFrame, folder: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """After each micro-batch, the running event total of every item seen so far (complete mode)."""
-    events = behaviour_events(deduped_stream(feed, watermark))
+    events = behaviour_events(deduped_stream(feed))
     totals = events.groupBy("item").agg(F.count("*").alias("total"))
     writer = (totals.writeStream.outputMode("complete")
               .foreachBatch(lambda df, batch_id: write_batch(df, f"{folder}/totals", batch_id))
@@ -544,14 +542,14 @@ def item_total_stream(spark: SparkSession, feed: DataFrame, folder: str, waterma
     return writer.start()
 
 
-def sliding_line_count_stream(spark: SparkSession, feed: DataFrame, folder: str, watermark: str = "7 hours",
+def sliding_line_count_stream(spark: SparkSession, feed: DataFrame, folder: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Identical comment lines per 20-second window sliding every 10 seconds, by arrival time.
 
     Runs in update mode: each batch writes the windows it changed, and ``sliding_line_counts``
     reads the newest count of every (window, line).
     """
-    recs = deduped_stream(feed, watermark).filter(F.col("msg_value").isNotNull())
+    recs = deduped_stream(feed).filter(F.col("msg_value").isNotNull())
     counted = recs.groupBy(F.window("broker_ts", "20 seconds", "10 seconds").alias("w"),
                            F.col("msg_value").alias("line")).agg(F.count("*").alias("cnt"))
     out = counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "line", "cnt")

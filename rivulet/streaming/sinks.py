@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +42,8 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, fmt:
     """
     try:
         df = spark.read.format(fmt).option("basePath", root).load(root)
-    except Exception:
-        if schema is None:
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
     if before is not None:
@@ -50,6 +51,16 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None, fmt:
     return df
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if the path doesn't exist. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its newest batch (a partial top-1 per key before the shuffle)."""
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
