@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_table
+from rivulet.llm.tables import beside_others, read_table
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)>?", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -166,12 +166,7 @@ def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*batch.schema.names[:-2], "text"])
 
 
-def extract_articles(pages: DataFrame) -> DataFrame:
-    """``pages`` (with ``url`` and ``html``) with ``text``, the page's main text, in place of ``html``.
-
-    Blocks follow page order, one a line. A page without any, or with a null ``html``, gets an
-    empty text. Pages with a null or odd ``url`` count as one host.
-    """
+def _extracted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     page = F.coalesce("html", F.lit(""))
     articles = article_paths(pages.select(host.alias("_host"), F.xxhash64("url", page).alias("_page"), page.alias("_html")))
@@ -182,6 +177,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         _articles, f"{fields}, text string")
 
 
+def extract_articles(pages: DataFrame) -> DataFrame:
+    """``pages`` (with ``url`` and ``html``) with ``text``, the page's main text, in place of ``html``.
+
+    Blocks follow page order, one a line. A page without any, or with a null ``html``, gets an
+    empty text. Pages with a null or odd ``url`` count as one host.
+    """
+    return beside_others(pages, ["url", "html"], ["text"], _extracted)
+
+
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every row of ``pages`` and its length in code points."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_table
+from rivulet.llm.tables import beside_others, read_table
 
 FRAME = 1000
 BLOCK_DOCS = 8
@@ -89,14 +89,7 @@ def numbered(df: DataFrame, keys: list[str], order: list[Column], name: str) ->
         "_hash", "_bucket", "_nth", "_before", *[f"_at_{k}" for k in place])
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.5,
-          block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``source``) plus ``mix_block``, ``mix_slot`` and ``mix_place``.
-
-    Reading in order of ``mix_slot`` and ``mix_place`` gives the mixture. Every row has its place,
-    repeated rows too. When a source ends, its later slots stay empty and the others go on in
-    proportion. Documents of a source come in hashed order; a null source is a source of its own.
-    """
+def _mixed(docs: DataFrame, weights: dict[str, float] | None, exponent: float, block_docs: int) -> DataFrame:
     schedule = frame_schedule(target_shares(docs, weights, exponent)).select(
         F.col("source").alias("_source"), F.col("nth").alias("_nth_block"), "slot", "slots", "frame")
     slots = schedule.select(F.col("_source").alias("_of"), F.col("slots").alias("_slots")).distinct()
@@ -110,9 +103,21 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, exponent: fl
                      (F.col("_number") % block_docs).cast("int").alias("mix_place"))
 
 
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.5,
+          block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """``docs`` (with ``doc_id`` and ``source``) plus ``mix_block``, ``mix_slot`` and ``mix_place``.
+
+    Reading in order of ``mix_slot`` and ``mix_place`` gives the mixture. Every row has its place,
+    repeated rows too. When a source ends, its later slots stay empty and the others go on in
+    proportion. Documents of a source come in hashed order; a null source is a source of its own.
+    """
+    return beside_others(docs, ["doc_id", "source"], ["mix_block", "mix_slot", "mix_place"],
+                         lambda d: _mixed(d, weights, exponent, block_docs))
+
+
 def in_mixture_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All rows of ``docs``, unchanged, sorted by their place in the mixture."""
-    return mixed(docs, weights).orderBy("mix_slot", "mix_place").select(*docs.columns)
+    return beside_others(docs, ["doc_id", "source"], [], lambda d: _mixed(d, weights, 0.5, BLOCK_DOCS).orderBy("mix_slot", "mix_place"))
 
 
 def mixture_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_table, stored
+from rivulet.llm.tables import beside_others, read_table, stored
 
 SHARDS = 8
 ROUNDS = 4
@@ -59,13 +59,7 @@ def _propagated(cells: DataFrame, singles: dict[int, int], total: int, shards: i
     return cells
 
 
-def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``text``) plus ``shard`` and ``slot``.
-
-    Shards hold equally many rows, give or take one; slots count from 0 in each without gaps.
-    Copies of a text share a shard unless they are more than half a shard or the cut between two
-    shards falls on them. Null counts as an empty text. Repeated rows are rows of their own.
-    """
+def _balanced(docs: DataFrame, shards: int, rounds: int) -> DataFrame:
     keyed = _keys(docs, shards)
     narrow = stored(keyed.groupBy("_group", "_from").agg(F.count("*").alias("n")), "shard-groups")
     size = F.sum("n").over(Window.partitionBy("_group"))
@@ -96,6 +90,16 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     return df.select(*docs.columns, "shard", (place - F.ceil(F.col("shard") * F.lit(total) / shards)).cast("long").alias("slot"))
 
 
+def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+    """``docs`` (with ``doc_id`` and ``text``) plus ``shard`` and ``slot``.
+
+    Shards hold equally many rows, give or take one; slots count from 0 in each without gaps.
+    Copies of a text share a shard unless they are more than half a shard or the cut between two
+    shards falls on them. Null counts as an empty text. Repeated rows are rows of their own.
+    """
+    return beside_others(docs, ["doc_id", "text"], ["shard", "slot"], lambda d: _balanced(d, shards, rounds))
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every row of ``documents``, with its size in bytes and checksum."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_table, shared_folder
+from rivulet.llm.tables import beside_others, read_table, shared_folder
 
 LIMIT = 2048
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
@@ -61,16 +61,7 @@ def _cached(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], CACHE_SCHEMA)
 
 
-def token_counts(docs: DataFrame, tokenizer: str, cache: str | None = None) -> DataFrame:
-    """``docs`` without ``text``, with ``n_bytes`` and ``n_tokens`` of the whole text.
-
-    ``tokenizer`` is the path of a definition for the ``tokenizers`` library that drops white
-    space, so that the words of a text can be encoded one by one. No begin, end or padding tokens
-    are added and nothing is truncated. Texts that differ only in how much white space lies
-    between words share a cache entry. ``cache`` is the folder of the table, which grows by the
-    texts that it lacks; without it the call keeps a cache of its own in the shared folder. A null
-    text counts as empty.
-    """
+def _counted(docs: DataFrame, tokenizer: str, cache: str | None) -> DataFrame:
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
@@ -94,6 +85,19 @@ def token_counts(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
             .join(known, "content").select(*kept, "n_bytes", "n_tokens"))
 
 
+def token_counts(docs: DataFrame, tokenizer: str, cache: str | None = None) -> DataFrame:
+    """``docs`` without ``text``, with ``n_bytes`` and ``n_tokens`` of the whole text.
+
+    ``tokenizer`` is the path of a definition for the ``tokenizers`` library that drops white
+    space, so that the words of a text can be encoded one by one. No begin, end or padding tokens
+    are added and nothing is truncated. Texts that differ only in how much white space lies
+    between words share a cache entry. ``cache`` is the folder of the table, which grows by the
+    texts that it lacks; without it the call keeps a cache of its own in the shared folder. A null
+    text counts as empty.
+    """
+    return beside_others(docs, ["text"], ["n_bytes", "n_tokens"], lambda d: _counted(d, tokenizer, cache))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every row of ``documents``, and whether it exceeds 2048 tokens.
 
