@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import beside_others, read_table
+from rivulet.llm.tables import beside_others, read_table, stored
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)>?", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -169,7 +169,9 @@ def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extracted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     page = F.coalesce("html", F.lit(""))
-    articles = article_paths(pages.select(host.alias("_host"), F.xxhash64("url", page).alias("_page"), page.alias("_html")))
+    # Stored, so that Spark knows its size and sends it to the pages, not the pages to it, while it is small.
+    articles = stored(article_paths(pages.select(
+        host.alias("_host"), F.xxhash64("url", page).alias("_page"), page.alias("_html"))), "article-paths")
     kept = [c for c in pages.columns if c not in ("html", "text")]
     joined = pages.withColumn("_host", host).join(articles.withColumnRenamed("host", "_of"), F.col("_host") == F.col("_of"), "left")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(*kept).schema)

@@ -102,8 +102,9 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every row of ``documents``, with its size in bytes and checksum."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    return balanced_shards(docs.select("doc_id", "text")).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    # Size and checksum are taken at the scan, so that no text has to move.
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return balanced_shards(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
