@@ -1,27 +1,21 @@
 """Dictionary segmentation: cut text into the longest dictionary word at each position.
 
 Text is split on runs of characters at or below U+0020; each piece is cut left to right into the
-longest dictionary word starting there, else a single code point. With a dictionary of bounded
-size (checked), the whole rule compiles to one regular expression built from a trie of the words,
-so segmentation runs inside the JVM with no Python and no shuffle. A larger dictionary is matched
-by an equi-join of candidate substrings against the word table instead (``join_segment``).
+longest dictionary word starting there, else a single code point. The whole rule compiles to one regular
+expression built from a trie of the words, so segmentation runs inside the JVM with no Python and
+no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rivulet.functions.columns import with_columns_once
 from rivulet.functions.text import col, jvm_trim
-
-# Above this many distinct words the regex path is not used.
-MAX_PATTERN_WORDS = 50_000
-_LOW = "[\\x00-\\x20]"
+from rivulet.functions.timefmt import floor_to_seconds
 
 
 def dictionary_words(dict_df: DataFrame, word: str = "word") -> DataFrame:
@@ -111,127 +105,39 @@ class Segmenter:
         return F.filter(F.regexp_extract_all(col(text), F.lit(self.pattern), 1), lambda t: t != "")
 
 
-def collect_words(dict_df: DataFrame, limit: int = MAX_PATTERN_WORDS) -> list[str] | None:
-    """The distinct dictionary words if there are at most ``limit`` of them, else None."""
-    rows = dictionary_words(dict_df).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r.word for r in rows]
+def segmenter_for(dict_df: DataFrame) -> Segmenter:
+    """A segmenter over the distinct words of a dictionary table, which is a small lookup."""
+    return Segmenter.from_words([r.word for r in dictionary_words(dict_df).collect()])
 
 
-def segmenter_for(dict_df: DataFrame, limit: int = MAX_PATTERN_WORDS) -> Segmenter | None:
-    """A regex segmenter when the dictionary is within ``limit`` words, else None."""
-    words = collect_words(dict_df, limit)
-    return None if words is None else Segmenter.from_words(words)
+def add_tokens(df: DataFrame, text: str, out: str, dict_df: DataFrame, dictionary_only: bool = False) -> DataFrame:
+    """Add array column ``out`` with the tokens of ``text``, or only those in the dictionary."""
+    seg = segmenter_for(dict_df)
+    return with_columns_once(df, {out: seg.dictionary_tokens(text) if dictionary_only else seg.tokens(text)})
 
 
-def add_tokens(df: DataFrame, text: str, out: str, dict_df: DataFrame, key_cols: list[str],
-               dictionary_only: bool = False, limit: int = MAX_PATTERN_WORDS) -> DataFrame:
-    """Add array column ``out`` with the tokens of ``text``.
+def versioned_tokens(text: str, reload: str, dict_df: DataFrame, reload_seconds: int, span: tuple) -> Column:
+    """Dictionary words in ``text``, using only words that were there at the row's ``reload`` time.
 
-    Uses the regex segmenter when the dictionary is small enough, else ``join_segment``
-    (which needs ``key_cols`` to identify rows).
-    """
-    seg = segmenter_for(dict_df, limit)
-    if seg is not None:
-        expr = seg.dictionary_tokens(text) if dictionary_only else seg.tokens(text)
-        return with_columns_once(df, {out: expr})
-    return join_segment(df, text, out, dictionary_words(dict_df), key_cols, dictionary_only)
-
-
-# ---------------------------------------------------------------------------------------------
-# Join path for dictionaries too large to compile into a pattern.
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _walk_tokens(chars: pd.Series, longest: pd.Series, dict_only: pd.Series) -> pd.Series:
-    """Cut each text given, per code point, the longest dictionary match length starting there."""
-    out = []
-    for cps, lens, only in zip(chars, longest, dict_only):
-        if cps is None:
-            out.append(None)
-            continue
-        lens = list(lens) if lens is not None else [0] * len(cps)
-        toks, i, n = [], 0, len(cps)
-        while i < n:
-            if ord(cps[i][0]) <= 0x20:
-                i += 1
-                continue
-            step = int(lens[i]) if lens[i] else 0
-            if step > 0:
-                toks.append("".join(cps[i:i + step]))
-                i += step
-            else:
-                if not only:
-                    toks.append(cps[i])
-                i += 1
-        out.append(toks)
-    return pd.Series(out)
-
-
-def join_segment(df: DataFrame, text: str, out: str, words: DataFrame, key_cols: list[str],
-                 dictionary_only: bool = False) -> DataFrame:
-    """Longest-match segmentation by joining every candidate substring with the word table.
-
-    Candidates are the substrings of up to the longest word's length starting at each code point;
-    an equi-join on the substring finds the dictionary matches, the longest per position is kept,
-    and a per-row walk cuts the text. Exact for any dictionary size.
-    """
-    max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
-    keyed = with_columns_once(df, {"_cps": F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)})
-    cand = (keyed.select(*key_cols, F.posexplode("_cps").alias("_pos", "_cp"), "_cps")
-            .filter(~F.col("_cp").rlike(_LOW))
-            .select(*key_cols, "_pos", F.explode(F.sequence(F.lit(1), F.least(
-                F.lit(int(max_len)), F.size("_cps") - F.col("_pos")))).alias("_len"), "_cps")
-            .select(*key_cols, "_pos", "_len",
-                    F.array_join(F.slice("_cps", F.col("_pos") + 1, F.col("_len")), "").alias("word")))
-    best = (cand.join(words, "word", "left_semi").groupBy(*key_cols, "_pos")
-            .agg(F.max("_len").alias("_len")))
-    per_row = (best.groupBy(*key_cols)
-               .agg(F.map_from_entries(F.collect_list(F.struct("_pos", "_len"))).alias("_m")))
-    joined = keyed.join(per_row, key_cols, "left")
-    lens = F.transform(F.sequence(F.lit(0), F.size("_cps") - 1),
-                       lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0)))
-    lens = F.when(F.size("_cps") > 0, lens).otherwise(F.array().cast("array<int>"))
-    return (joined.withColumn(out, _walk_tokens(F.col("_cps"), lens, F.lit(dictionary_only)))
-            .drop("_cps", "_m"))
-
-
-def versioned_tokens(text: str, asof: str, dict_df: DataFrame, span: tuple, added_at: str = "added_at",
-                     dictionary_only: bool = True, limit: int = MAX_PATTERN_WORDS,
-                     max_versions: int = 256) -> Column:
-    """Tokens of ``text`` using only the words added at or before the row's ``asof`` time.
-
-    ``span`` is the (earliest, latest) ``asof`` of the rows. The dictionary changes only at
-    ``added_at`` values, so words added before the span form one base version and each later
-    addition inside the span starts a new one; each version gets its own compiled pattern and
-    a CASE on ``asof`` picks it.
+    Reloads happen at multiples of ``reload_seconds``, and ``span`` is the (earliest, latest) one of
+    the rows. Each reload that found new words starts a dictionary version with a pattern of its
+    own, and a CASE on ``reload`` picks the version.
     """
-    rows = (dict_df.select(jvm_trim(F.col("word")).alias("word"), F.col(added_at).alias("added_at"))
-            .filter(F.col("word") != "").groupBy("word").agg(F.min("added_at").alias("added_at"))
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"dictionary exceeds {limit} words; segment per version with join_segment")
-    lo, hi = span
-    if lo is None:
-        lo = hi = max((r.added_at for r in rows), default=None)
-    inside = sorted({r.added_at for r in rows if lo < r.added_at <= hi})
-    if len(inside) + 1 > max_versions:
-        raise ValueError(f"more than {max_versions} dictionary versions inside the span")
-    starts = [None] + inside
-
-    def expr_for(words):
-        seg = Segmenter.from_words(words)
-        return seg.dictionary_tokens(text) if dictionary_only else seg.tokens(text)
-
-    branches = None
-    for i in range(len(starts) - 1, -1, -1):
-        start = starts[i]
-        cut = start if start is not None else lo
-        live = [r.word for r in rows if r.added_at <= cut]
-        e = expr_for(live)
-        if start is None:
-            branches = e if branches is None else branches.otherwise(e)
-        else:
-            cond = F.col(asof) >= F.lit(start)
-            branches = F.when(cond, e) if branches is None else branches.when(cond, e)
-    return branches
+    before = floor_to_seconds("added_at", reload_seconds)
+    first = F.when(before == F.col("added_at"), before).otherwise(before + F.make_dt_interval(secs=F.lit(reload_seconds)))
+    rows = (dict_df.select(jvm_trim(F.col("word")).alias("word"), first.alias("first")).filter(F.col("word") != "")
+            .groupBy("word").agg(F.min("first").alias("first")).collect())  # the dictionary is a small lookup
+    low, high = span
+    if low is None:
+        low = high = max((r["first"] for r in rows), default=None)
+
+    def found(at):
+        return Segmenter.from_words([r.word for r in rows if r["first"] <= at]).dictionary_tokens(text)
+
+    later = sorted({r["first"] for r in rows if low < r["first"] <= high}, reverse=True)
+    if not later:
+        return found(low)
+    picked = F.when(F.col(reload) >= F.lit(later[0]), found(later[0]))
+    for at in later[1:]:
+        picked = picked.when(F.col(reload) >= F.lit(at), found(at))
+    return picked.otherwise(found(low))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import col, nonempty_split
-from rivulet.operators.relational import saved
 
 RULE_FIELDS = ("rule_name", "game_id", "game_name", "threshold", "words", "rule_type", "state", "updated_at")
 
@@ -62,26 +61,16 @@ def ngrams(tokens, max_n: int = 4) -> Column:
     return F.array_distinct(ngram_list(tokens, max_n))
 
 
-MAX_PREFILTER_KEYWORDS = 100_000
-
-
-def known_keywords(keywords: DataFrame, limit: int = MAX_PREFILTER_KEYWORDS) -> list[str] | None:
-    """The distinct keywords when there are at most ``limit`` (rules are a small lookup), else None."""
-    rows = keywords.select("keyword").distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r.keyword for r in rows]
-
-
 def keyword_hits(reviews: DataFrame, keywords: DataFrame, tokens: str = "tokens", max_n: int = 4,
-                 keep=(), prefilter: bool = True) -> DataFrame:
+                 keep=()) -> DataFrame:
     """One row per (review, rule_id, keyword) hit. ``reviews`` needs game_id and a token array.
 
-    With ``prefilter``, n-grams that equal no keyword at all are dropped before exploding (a
-    hashed IN test), so only candidate hits reach the join, which matches them per game.
+    N-grams that equal no keyword at all are dropped before exploding (a hashed IN test; the rules
+    are a small lookup), so only candidate hits reach the join, which matches them per game.
     """
     grams = ngram_list(tokens, max_n)
-    listed = known_keywords(keywords) if prefilter else None
-    if listed is not None:
-        grams = F.filter(grams, lambda g: g.isin(listed)) if listed else F.array().cast("array<string>")
+    listed = [r.keyword for r in keywords.select("keyword").distinct().collect()]
+    grams = F.filter(grams, lambda g: g.isin(listed)) if listed else F.array().cast("array<string>")
     exploded = reviews.select(*keep, "game_id", F.explode(F.array_distinct(grams)).alias("keyword"))
     return exploded.join(keywords.select("game_id", "rule_id", "keyword"), ["game_id", "keyword"])
 
@@ -108,196 +97,51 @@ def rule_scores(counts: DataFrame, keywords: DataFrame) -> DataFrame:
                       (F.col("score") >= F.col("threshold")).alias("fires"))
 
 
-ALARM_SCHEMA = ("batch_start timestamp, game_id int, rule_id int, score double, words_freq string, "
-                "has_sent int, is_problem int")
-
-
-def _fold_rule(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Carry one rule's keyword counts across its batches; fire and reset at the threshold.
+def _alarm_spans(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one rule: which alarm each batch's hits count towards, and the total that raised it.
 
-    Hits become a dense (batch x keyword) matrix; a scalar pass over batch totals finds the
-    firing batches (an alarm drops overshoot, so this part is inherently sequential), and the
-    counts shown at each alarm are differences of cumulative sums between consecutive alarms.
+    An alarm drops what exceeds the threshold, so batches have to be added up in order. Batches
+    after the last alarm are left out.
     """
-    import numpy as np
-
-    keywords = sorted(pdf["keywords"].iloc[0])
-    column = {k: i for i, k in enumerate(keywords)}
-    rule_type = int(pdf["rule_type"].iloc[0])
-    threshold = float(pdf["threshold"].iloc[0])
-    n_kw = len(keywords)
-    game_id, rule_id = int(pdf["game_id"].iloc[0]), int(pdf["rule_id"].iloc[0])
-    pdf = pdf[pdf["keyword"].isin(column)]
-    batches = np.sort(pdf["batch_start"].unique())
-    rows = np.searchsorted(batches, pdf["batch_start"].to_numpy())
-    cols = pdf["keyword"].map(column).to_numpy()
-    hits = np.zeros((len(batches), n_kw), dtype=np.int64)
-    np.add.at(hits, (rows, cols), pdf["hits"].to_numpy(dtype=np.int64))
-    fired, total = [], 0
-    for i, step in enumerate(hits.sum(axis=1).tolist()):
-        total += step
-        score = total / n_kw if rule_type == 0 else float(total)
-        if score >= threshold:
-            fired.append((i, score))
-            total = 0
-    cumulative = np.cumsum(hits, axis=0)
-    out, before = [], np.zeros(n_kw, dtype=np.int64)
-    for i, score in fired:
-        counts = cumulative[i] - before
-        before = cumulative[i]
-        freq = "".join(f"{k}:{int(c)} " for k, c in zip(keywords, counts))
-        out.append((batches[i], game_id, rule_id, score, freq, 0, -1))
-    return pd.DataFrame(out, columns=["batch_start", "game_id", "rule_id", "score", "words_freq",
-                                      "has_sent", "is_problem"])
-
-
-def threshold_alarms_per_rule(batch_hits: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Alarm rows with the whole fold of each rule in one ``applyInPandas`` group.
-
-    Simple and exact; a rule's group holds one row per (batch, keyword) with hits, so a hot rule
-    over a long span makes a large group. ``threshold_alarms`` splits the fold by time chunk.
-    """
-    pre = batch_hits.groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits"))
-    joined = pre.join(_rule_meta(keywords), "rule_id")
-    return joined.groupBy("rule_id").applyInPandas(_fold_rule, ALARM_SCHEMA)
-
-
-def _rule_meta(keywords: DataFrame) -> DataFrame:
-    meta = keywords.groupBy("rule_id").agg(
-        F.first("game_id").alias("game_id"), F.first("rule_type").alias("rule_type"),
-        F.first("threshold").alias("threshold"), F.array_sort(F.collect_set("keyword")).alias("keywords"))
-    # Integer form of "score >= threshold": a mean over k keywords reaches it when the total
-    # reaches threshold * k.
-    t_eff = F.when(F.col("rule_type") == 0, F.col("threshold") * F.size("keywords")).otherwise(F.col("threshold"))
-    return meta.withColumn("t_eff", t_eff.cast("long"))
-
-
-TRANSFER_SCHEMA = "rule_id int, chunk timestamp, s_out array<bigint>"
-CHUNK_SCHEMA = ("rule_id int, chunk timestamp, kind string, batch_start timestamp, total bigint, "
-                "counts array<bigint>, fired boolean")
-
-
-def _transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one (rule, chunk): the state at the chunk's end for every possible state at its start."""
-    import numpy as np
-
-    t_eff = int(pdf["t_eff"].iloc[0])
-    state = np.arange(t_eff, dtype=np.int64)
-    for step in pdf.sort_values("batch_start")["d"].to_numpy(dtype=np.int64):
-        state += step
-        state[state >= t_eff] = 0
-    return pd.DataFrame({"rule_id": [pdf["rule_id"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
-                         "s_out": [state.tolist()]})
-
-
-def _chain_states(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one rule: the state at the start of each chunk, chaining chunk transfers in order."""
-    pdf = pdf.sort_values("chunk")
-    s, starts = 0, []
-    for out in pdf["s_out"]:
-        starts.append(s)
-        s = int(out[s])
-    return pd.DataFrame({"rule_id": pdf["rule_id"].to_numpy(), "chunk": pdf["chunk"].to_numpy(), "s_in": starts})
-
-
-def _run_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one (rule, chunk) from its known start state: alarms with local counts, and the tail.
-
-    Local counts of the chunk's first alarm still lack what was carried in from earlier chunks.
-    The tail is the per-keyword sum after the chunk's last alarm (the whole chunk if none).
-    """
-    import numpy as np
-
-    keywords = list(pdf["keywords"].iloc[0])
-    column = {k: i for i, k in enumerate(keywords)}
-    t_eff, s_in = int(pdf["t_eff"].iloc[0]), int(pdf["s_in"].iloc[0])
-    rule_id, chunk = pdf["rule_id"].iloc[0], pdf["chunk"].iloc[0]
-    pdf = pdf[pdf["keyword"].isin(column)]
-    batches = np.sort(pdf["batch_start"].unique())
-    hits = np.zeros((len(batches), len(keywords)), dtype=np.int64)
-    np.add.at(hits, (np.searchsorted(batches, pdf["batch_start"].to_numpy()), pdf["keyword"].map(column).to_numpy()),
-              pdf["hits"].to_numpy(dtype=np.int64))
-    rows, total, since = [], s_in, np.zeros(len(keywords), dtype=np.int64)
-    fired = False
-    for i in range(len(batches)):
-        since += hits[i]
-        total += int(hits[i].sum())
-        if total >= t_eff:
-            rows.append((rule_id, chunk, "fire", batches[i], total, since.tolist(), not fired))
-            fired, total = True, 0
-            since = np.zeros(len(keywords), dtype=np.int64)
-    rows.append((rule_id, chunk, "tail", None, total, since.tolist(), fired))
-    return pd.DataFrame(rows, columns=["rule_id", "chunk", "kind", "batch_start", "total", "counts", "fired"])
-
-
-def _chain_carry(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one rule: per-keyword counts carried into each chunk from the last alarm before it."""
-    import numpy as np
-
-    pdf = pdf.sort_values("chunk")
-    carry, out = None, []
-    for chunk, counts, fired in zip(pdf["chunk"], pdf["counts"], pdf["fired"]):
-        tail = np.asarray(counts, dtype=np.int64)
-        if carry is None:
-            carry = np.zeros_like(tail)
-        out.append((pdf["rule_id"].iloc[0], chunk, carry.tolist()))
-        carry = tail if fired else carry + tail
-    return pd.DataFrame(out, columns=["rule_id", "chunk", "carry"])
-
-
-MAX_RULE_ROWS = 200_000
-
-
-def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame, chunk_seconds: int = 86_400,
-                     max_rule_rows: int = MAX_RULE_ROWS) -> DataFrame:
+    pdf = pdf.sort_values("batch_start")
+    limit, total, first = int(pdf["limit"].iloc[0]), 0, 0
+    batches, spans = pdf["batch_start"].to_numpy(), []
+    for i, hits in enumerate(pdf["hits"].tolist()):
+        total += hits
+        if total >= limit:
+            spans.append((first, i + 1, total))
+            total, first = 0, i + 1
+    lengths = [end - start for start, end, _ in spans]
+    return pd.DataFrame({
+        "rule_id": pdf["rule_id"].iloc[0], "batch_start": batches[:first],
+        "alarm_at": batches[[end - 1 for _, end, _ in spans]].repeat(lengths) if spans else batches[:0],
+        "total": [t for (_, _, t), n in zip(spans, lengths) for _ in range(n)]})
+
+
+def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame) -> DataFrame:
     """Alarm rows from per-batch keyword hits (batch_start, rule_id, keyword, hits).
 
     Counts carry across batches; after each batch a rule whose score reaches its threshold fires
-    and all its counts reset (overshoot is dropped). Hits are first summed per (rule, batch,
-    keyword). A rule with at most ``max_rule_rows`` such rows is folded in one group; a hotter
-    rule is folded by time chunk (``chunked_threshold_alarms``), so no task holds more than one
-    chunk of it. Both paths give the same rows.
+    and all its counts reset (overshoot is dropped). Only one total per rule and batch is folded in
+    order; the counts of single keywords are then summed between alarms by ordinary aggregation.
     """
-    pre = (batch_hits.join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
-           .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
-    saved_pre = saved(pre)
-    if saved_pre is None:
-        return threshold_alarms_per_rule(pre, keywords)
-    sizes = saved_pre.groupBy("rule_id").agg(F.count("*").alias("_rows"))
-    large = sizes.filter(F.col("_rows") > max_rule_rows).select("rule_id")
-    if large.limit(1).count() == 0:
-        return threshold_alarms_per_rule(saved_pre, keywords)
-    small = sizes.filter(F.col("_rows") <= max_rule_rows).select("rule_id")
-    folded = threshold_alarms_per_rule(saved_pre.join(small, "rule_id", "left_semi"), keywords)
-    chunked = chunked_threshold_alarms(saved_pre.join(large, "rule_id", "left_semi"), keywords, chunk_seconds)
-    return folded.unionByName(chunked)
-
-
-def chunked_threshold_alarms(batch_hits: DataFrame, keywords: DataFrame, chunk_seconds: int = 86_400) -> DataFrame:
-    """The alarm fold split by time chunk.
-
-    Per-(rule, chunk) transfer functions over the reset state are computed in parallel and
-    chained per rule (one row per chunk); each chunk is then re-run from its known start state,
-    and the counts carried into each chunk's first alarm are chained the same way.
-    """
-    from rivulet.functions.timefmt import floor_to_seconds
-
-    meta = _rule_meta(keywords)
-    pre = (batch_hits.join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
-           .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits"))
-           .withColumn("chunk", floor_to_seconds("batch_start", chunk_seconds)))
-    steps = (pre.groupBy("rule_id", "chunk", "batch_start").agg(F.sum("hits").alias("d"))
-             .join(meta.select("rule_id", "t_eff"), "rule_id"))
-    transfers = steps.groupBy("rule_id", "chunk").applyInPandas(_transfer, TRANSFER_SCHEMA)
-    starts = transfers.groupBy("rule_id").applyInPandas(_chain_states, "rule_id int, chunk timestamp, s_in bigint")
-    runs = (pre.join(starts, ["rule_id", "chunk"]).join(meta.select("rule_id", "keywords", "t_eff"), "rule_id")
-            .groupBy("rule_id", "chunk").applyInPandas(_run_chunk, CHUNK_SCHEMA))
-    tails = runs.filter(F.col("kind") == "tail").select("rule_id", "chunk", "counts", "fired")
-    carries = tails.groupBy("rule_id").applyInPandas(_chain_carry, "rule_id int, chunk timestamp, carry array<bigint>")
-    fires = runs.filter(F.col("kind") == "fire").join(carries, ["rule_id", "chunk"])
-    counts = F.when(F.col("fired"), F.zip_with("counts", "carry", lambda a, b: a + b)).otherwise(F.col("counts"))
-    fires = fires.withColumn("counts", counts).join(meta, "rule_id")
+    rules = keywords.groupBy("rule_id").agg(
+        F.first("game_id").alias("game_id"), F.first("rule_type").alias("rule_type"),
+        F.first("threshold").cast("long").alias("limit"), F.array_sort(F.collect_set("keyword")).alias("keywords"))
+    # A mean over k keywords reaches the threshold when the sum reaches k times as much.
+    rules = rules.withColumn("limit", F.when(F.col("rule_type") == 0, F.col("limit") * F.size("keywords")).otherwise(F.col("limit")))
+    # Both uses below read the same rows, so that Spark computes the hits once.
+    hits = (batch_hits.where("rule_id is not null and batch_start is not null")
+            .join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
+            .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
+    totals = hits.groupBy("rule_id", "batch_start").agg(F.sum("hits").alias("hits"))
+    spans = totals.join(rules.select("rule_id", "limit"), "rule_id").groupBy("rule_id").applyInPandas(
+        _alarm_spans, "rule_id int, batch_start timestamp, alarm_at timestamp, total bigint")
+    counted = hits.join(spans, ["rule_id", "batch_start"]).groupBy("rule_id", "alarm_at", "total", "keyword").agg(F.sum("hits").alias("hits"))
+    fired = counted.groupBy("rule_id", "alarm_at", "total").agg(
+        F.map_from_entries(F.collect_list(F.struct("keyword", "hits"))).alias("counts")).join(rules, "rule_id")
     score = F.when(F.col("rule_type") == 0, F.col("total") / F.size("keywords")).otherwise(F.col("total").cast("double"))
-    freq = F.array_join(F.zip_with("keywords", "counts", lambda k, c: F.concat(k, F.lit(":"), c.cast("string"), F.lit(" "))), "")
-    return fires.select("batch_start", "game_id", "rule_id", score.alias("score"), freq.alias("words_freq"),
-                        F.lit(0).alias("has_sent"), F.lit(-1).alias("is_problem"))
+    freq = F.array_join(F.transform("keywords", lambda k: F.concat(
+        k, F.lit(":"), F.coalesce(F.try_element_at("counts", k), F.lit(0)).cast("string"), F.lit(" "))), "")
+    return fired.select(F.col("alarm_at").alias("batch_start"), "game_id", "rule_id", score.alias("score"),
+                        freq.alias("words_freq"), F.lit(0).alias("has_sent"), F.lit(-1).alias("is_problem"))

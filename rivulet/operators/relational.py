@@ -5,23 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LITERAL_VALUES = 100_000
+def all_values(df: DataFrame, column: str) -> Column:
+    """The distinct values of ``column`` as one array, computed by a subquery of the plan that uses it.
 
-
-def bounded_values(df: DataFrame, column: str, limit: int = MAX_LITERAL_VALUES) -> list:
-    """Sorted distinct values of a column known to be small (calendar days, daily file names).
-
-    Raises when there are more than ``limit``: such a column is not a small dimension.
+    For columns with few values, such as calendar days and daily file names.
     """
-    rows = df.select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return sorted(r[0] for r in rows if r[0] is not None)
-
-
-def literal_array(values, cast: str | None = None) -> Column:
-    arr = F.array(*[F.lit(v) for v in values]) if values else F.array()
-    return arr.cast(cast) if cast else arr
+    return df.agg(F.collect_set(column)).scalar()
 
 
 def hash_sample(df: DataFrame, key_cols, fraction: float, seed: int) -> DataFrame:
@@ -61,22 +50,3 @@ def global_positions(df: DataFrame, order_col: str, out: str = "position", parti
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_before"))
-
-
-def saved(df: DataFrame) -> DataFrame | None:
-    """``df`` checkpointed into the session's shared checkpoint folder, or None if none is set.
-
-    Used where a job must look at a small result (a size check, a list of days) before building
-    the rest of its plan: saving it once avoids recomputing its inputs and cuts the lineage a
-    lost executor would replay.
-    """
-    from rivulet.session import checkpoint_root
-
-    spark = df.sparkSession
-    try:
-        folder = checkpoint_root(spark)
-    except RuntimeError:
-        return None
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from rivulet.functions.timefmt import (day_start, floor_to_seconds, month_text,
                                        utc_text)
 from rivulet.operators import history as hist
 from rivulet.operators import offsets as offs
-from rivulet.operators.relational import bounded_values, hash_sample, literal_array, saved
+from rivulet.operators.relational import all_values, hash_sample
 from rivulet.sources.feeds import distinct_records
 from rivulet.sources.tables import read_feed, read_table
 
@@ -158,18 +158,12 @@ def late_event_report(spark: SparkSession, base: str, late_ms: int = 3_600_000)
 def running_total_all(spark: SparkSession, base: str) -> DataFrame:
     """After each daily batch, the running event total of every item seen so far.
 
-    Event days are bounded by the calendar, so their list is collected (with a bound) and each
-    item is expanded over the days from its first one; per-(item, day) counts are checkpointed
-    first when a checkpoint folder is set, so collecting the days does not recompute them.
+    Each item is expanded over the days with events, from its first one.
     """
     ev = events(spark, base).withColumn("day", utc_date("broker_ts"))
     counts = ev.groupBy("item", "day").agg(F.count("*").alias("cnt"))
-    checkpointed = saved(counts)
-    counts = counts if checkpointed is None else checkpointed
-    days = bounded_values(counts, "day")
-    first = counts.groupBy("item").agg(F.min("day").alias("first_day"))
-    grid = first.select("item", F.explode(F.filter(literal_array(days, "array<date>"),
-                                                   lambda d: d >= F.col("first_day"))).alias("day"))
+    first = counts.groupBy("item").agg(F.min("day").alias("first_day")).withColumn("days", all_values(ev, "day"))
+    grid = first.select("item", F.explode(F.filter("days", lambda d: d >= F.col("first_day"))).alias("day"))
     filled = grid.join(counts, ["item", "day"], "left").fillna(0, ["cnt"])
     w = Window.partitionBy("item").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select("day", "item", F.sum("cnt").over(w).cast("bigint").alias("total"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.columns import with_columns_once
 from rivulet.functions.text import jvm_split
-from rivulet.operators.relational import bounded_values, literal_array
+from rivulet.operators.relational import all_values
 from rivulet.operators.words import word_counts
 from rivulet.sources.tables import read_table
 
@@ -38,12 +38,12 @@ def log_level_counts(spark: SparkSession, base: str) -> DataFrame:
 def log_file_gaps(spark: SparkSession, base: str) -> DataFrame:
     """(host, file) pairs, over all known hosts and known daily files, with no line.
 
-    Daily file names are bounded by the calendar, so their list is collected (with a bound)
-    and each host is expanded against it; an anti-join removes the pairs that exist.
+    Each host is expanded against the names of all daily files; an anti-join removes the pairs that
+    exist.
     """
     lines = log_lines(spark, base).select("host", "file_name")
-    files = bounded_values(lines, "file_name")
-    grid = lines.select("host").distinct().select("host", F.explode(literal_array(files, "array<string>")).alias("file_name"))
+    hosts = lines.select("host").distinct().withColumn("files", all_values(lines, "file_name"))
+    grid = hosts.select("host", F.explode("files").alias("file_name"))
     return grid.join(lines.distinct(), ["host", "file_name"], "left_anti")
 
 

@@ -55,7 +55,7 @@ def tokenised(reviews: DataFrame, spark: SparkSession, base: str, text: str = "r
     """Add the dictionary tokens of ``text`` (tabs count as spaces)."""
     dict_df = read_table(spark, base, "dict_words")
     staged = reviews.withColumn("_seg_text", F.regexp_replace(F.col(text), "\t", " "))
-    return add_tokens(staged, "_seg_text", out, dict_df, KEY).drop("_seg_text")
+    return add_tokens(staged, "_seg_text", out, dict_df).drop("_seg_text")
 
 
 def keywords(spark: SparkSession, base: str) -> DataFrame:

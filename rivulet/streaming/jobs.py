@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.records import behaviour_events, parse_behaviour, parse_contact, validate_reviews
-from rivulet.functions.segment import Segmenter, collect_words
+from rivulet.functions.segment import segmenter_for
 from rivulet.functions.timefmt import month_text, utc_date
 from rivulet.operators import alarms, cells as cell_ops, history as hist
 from rivulet.operators.spam import spam_verdict
@@ -190,12 +190,7 @@ def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, ini
 
 def dictionary_segmenter(dict_df_loader) -> Refreshing:
     """A dictionary segmenter rebuilt from the dictionary table when reloaded."""
-    def load():
-        words = collect_words(dict_df_loader())
-        if words is None:
-            raise ValueError("dictionary too large for a compiled segmenter")
-        return Segmenter.from_words(words)
-    return load
+    return lambda: segmenter_for(dict_df_loader())
 
 
 def daily_word_frequency_stream(spark: SparkSession, feed: DataFrame, dict_loader, folder: str,

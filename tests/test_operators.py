@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rivulet.functions.records import parse_behaviour, parse_contact, validate_reviews
-from rivulet.functions.segment import Segmenter, join_segment
+from rivulet.functions.segment import Segmenter
 from rivulet.functions.text import jvm_trim, strip_blocks_and_tags, utf16_length
 from rivulet.operators import alarms, cells, history
 from rivulet.operators.spam import SpamRule, spam_verdict
@@ -48,16 +48,13 @@ def test_contact_parse_tags(spark):
     assert got == [("ok", "address"), ("ok", "phone"), ("ok", None), ("too_few_fields", None)]
 
 
-def test_segmenter_longest_match_and_join_path(spark):
+def test_segmenter_takes_the_longest_match(spark):
     words = ["ab", "abc", "c", "d😀", "x y"]
     seg = Segmenter.from_words(words)
     df = spark.createDataFrame([(1, "abcd ab\tcab d😀e"), (2, ""), (3, "x y")], "id int, t string")
     got = {r.id: r.tok for r in df.select("id", seg.tokens("t").alias("tok")).collect()}
     expected = {i: M.segment(t, {w for w in words if " " not in w}) for i, t in [(1, "abcd ab\tcab d😀e"), (2, ""), (3, "x y")]}
     assert got == expected
-    wdf = spark.createDataFrame([(w,) for w in words if " " not in w], "word string")
-    joined = {r.id: r.tok for r in join_segment(df, "t", "tok", wdf, ["id"]).collect()}
-    assert joined == expected
 
 
 def test_ngram_hits_are_adjacent_concatenations(spark):
@@ -145,8 +142,8 @@ def _alarm_rows(df):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 40), st.sampled_from(["a", "b", "c"]), st.integers(1, 4)), min_size=1, max_size=60),
-       st.integers(1, 6), st.sampled_from([0, 1]), st.sampled_from([3, 6, 30, 3600]))
-def test_chunked_alarm_fold_matches_sequential(spark, hits, threshold, rule_type, chunk):
+       st.sampled_from([1, 2, 3, 4, 5, 6, 10_000_000]), st.sampled_from([0, 1]))
+def test_alarm_fold_matches_sequential(spark, hits, threshold, rule_type):
     # batch numbers, keywords and hit counts are generated; keyword "c" belongs to no rule
     t0 = dt.datetime(2024, 3, 1, tzinfo=UTC)
     rows = [(7, t0 + dt.timedelta(seconds=3 * b), k, n) for b, k, n in hits]
@@ -160,6 +157,4 @@ def test_chunked_alarm_fold_matches_sequential(spark, hits, threshold, rule_type
             batches[t0 + dt.timedelta(seconds=3 * b)][k] += n
     expected = sorted((b.replace(tzinfo=None), 7, round(s, 9), f)
                       for b, s, f in M.threshold_fold(sorted(batches.items()), ["a", "b"], rule_type, threshold))
-    assert _alarm_rows(alarms.chunked_threshold_alarms(bh, kw, chunk_seconds=chunk)) == expected
-    assert _alarm_rows(alarms.threshold_alarms(bh, kw, chunk_seconds=chunk, max_rule_rows=len(hits) // 2)) == expected
-    assert _alarm_rows(alarms.threshold_alarms_per_rule(bh, kw)) == expected
+    assert _alarm_rows(alarms.threshold_alarms(bh, kw)) == expected
