@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import col, nonempty_split
+from rivulet.operators.relational import saved
 
 RULE_FIELDS = ("rule_name", "game_id", "game_name", "threshold", "words", "rule_type", "state", "updated_at")
 
@@ -130,10 +131,9 @@ def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame) -> DataFrame:
         F.first("threshold").cast("long").alias("limit"), F.array_sort(F.collect_set("keyword")).alias("keywords"))
     # A mean over k keywords reaches the threshold when the sum reaches k times as much.
     rules = rules.withColumn("limit", F.when(F.col("rule_type") == 0, F.col("limit") * F.size("keywords")).otherwise(F.col("limit")))
-    # Both uses below read the same rows, so that Spark computes the hits once.
-    hits = (batch_hits.where("rule_id is not null and batch_start is not null")
-            .join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
-            .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
+    # Saved, as both uses below would otherwise read and tokenise all reviews again.
+    hits = saved(batch_hits.join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
+                 .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
     totals = hits.groupBy("rule_id", "batch_start").agg(F.sum("hits").alias("hits"))
     spans = totals.join(rules.select("rule_id", "limit"), "rule_id").groupBy("rule_id").applyInPandas(
         _alarm_spans, "rule_id int, batch_start timestamp, alarm_at timestamp, total bigint")

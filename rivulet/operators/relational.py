@@ -50,3 +50,20 @@ def global_positions(df: DataFrame, order_col: str, out: str = "position", parti
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_before"))
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in the session's shared folder, for rows that a plan uses more than once.
+
+    A session without such a folder computes them again for each use, with the same result.
+    """
+    from rivulet.session import checkpoint_root
+
+    context = df.sparkSession.sparkContext
+    try:
+        folder = checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
