@@ -9,6 +9,10 @@ for candidates that can still reach the overlap they need (DivideSkip).
 A group of thousands of near copies isn't compared pair by pair. In each inverted list the class
 that meets most others is the query for the rest, then a few others are, and links join classes into
 components; what is left are pairs in different components, and those are compared in full.
+
+This is done twice. First on short parity bitmaps, whose distance never exceeds that of the sets they
+stand for: that tells apart nearly all classes that merely share a phrase. Only the shingle sets of
+classes that are still together are then gathered and searched.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.tables import read_table, stored
@@ -25,7 +29,7 @@ from rivulet.llm.word_hashes import mix, shingle_hashes, word_hashes
 
 # Similarity 0.8 as a fraction, so that all limits are exact.
 PART, WHOLE = 4, 5
-PIVOT_ROUNDS = 4
+PIVOT_ROUNDS = 2
 CANDIDATES_PER_TASK = 500
 # Shingle frequencies are estimated by this many counters (4 MB at each executor).
 _COUNTER_BITS = 22
@@ -77,13 +81,24 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(0x5555)).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of ``shingles`` falls to each bit, in 64-bit words.
+
+    There are at least twice as many bits as shingles, a power of two. Each shingle that only one of
+    two sets has changes one bit, so bitmaps differ in at most as many bits as the sets in shingles.
+    """
+    size = max(512, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _sketches(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """Per document: number of shingles, class id, and the rarest shingles, by which it is indexed."""
+    """Per document: number of shingles, class id, the rarest shingles, by which it is indexed, and its bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, keys = [], [], []
+            sizes, classes, keys, bits = [], [], [], []
             for s in _text_shingles(batch):
                 n = len(s)
                 sizes.append(n)
@@ -92,10 +107,12 @@ def _sketches(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
                 order = (rare << np.uint64(56)) | (s >> np.uint64(8))
                 prefix = n - (PART * n + WHOLE - 1) // WHOLE + 1 if n else 0
                 keys.append(s[np.argsort(order)[:prefix]].view(np.int64))
+                bits.append(parity_bits(s))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "class", "keys"])
-    return docs.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, class long, keys array<long>")
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_shingles", "class", "keys", "bits"])
+    return docs.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, class long, keys array<long>, bits array<long>")
 
 
 def _shingle_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -138,6 +155,20 @@ def t_occurrence(query: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     return np.isin(np.arange(len(sets)), alive) & (counts >= needed)
 
 
+def _possible(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The ``pairs`` (``query``, ``class``) whose bitmaps allow a similarity of at least 0.8."""
+    a, b = (bitmaps.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in ("query", "class"))
+    words = F.least(F.size("bits_query"), F.size("bits_class"))
+
+    def folded(bits: str) -> Column:
+        """``bits`` in as many words as the shorter bitmap; sizes in question differ by a factor of two at most."""
+        return F.when(F.size(bits) > words, F.zip_with(F.slice(bits, 1, words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+
+    apart = F.aggregate(F.zip_with(folded("bits_query"), folded("bits_class"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    return pairs.join(a, "query").join(b, "class").where(
+        (PART + WHOLE) * apart <= (WHOLE - PART) * (F.col("n_query") + F.col("n_class"))).select("query", "class")
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``query``, ``class``) whose shingle sets are similar enough."""
     load = pairs.groupBy("query").agg(F.ceil(F.count("*") / CANDIDATES_PER_TASK).alias("tasks"))
@@ -179,19 +210,11 @@ def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
         "class", F.coalesce("root", "component").alias("component")), "components")
 
 
-def _components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """(``class``, ``component``) of every class that shares an index key with another."""
-    classes = sketches.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-    postings = classes.select(F.explode("keys").alias("key"), "class", "n")
-    # Lists with the same members are one block.
-    of_list = Window.partitionBy("key")
-    listed = postings.select("class", "n", F.count("*").over(of_list).alias("c"),
-                             F.sum(F.shiftright(F.xxhash64("class"), 20)).over(of_list).alias("block")).where("c > 1")
-    members = stored(listed.groupBy("block", "c", "class").agg(F.first("n").alias("n"), F.count("*").alias("keys")), "list-members")
-    met = members.groupBy("class").agg(F.sum(F.col("keys") * (F.col("c") - 1)).alias("met"))
-    members = members.join(met, "class").select(F.struct("block", "c").alias("block"), "class", "n", "met")
-    sets = stored(_shingle_sets(docs, members.select("class").distinct()), "shingle-sets")
+def _joined(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(``class``, ``component``) after joining all ``members`` of a block that ``linked`` finds similar.
 
+    ``linked`` takes pairs (``query``, ``class``) and returns those that link, as (``a``, ``b``).
+    """
     labels = stored(members.select("class", F.col("class").alias("component")).distinct(), "components")
     tested = None
     for number in range(PIVOT_ROUNDS + 1):
@@ -217,12 +240,34 @@ def _components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidate-pairs")
         if pairs.isEmpty():
             continue
-        labels = connected(labels, _links(pairs, sets))
+        labels = connected(labels, linked(pairs))
         both = pairs.unionByName(pairs.select(F.col("class").alias("query"), F.col("query").alias("class")))
         tested = both if tested is None else tested.unionByName(both)
     return labels
 
 
+def _components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(``class``, ``component``) of every class that may have a near duplicate."""
+    classes = sketches.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
+    postings = classes.select(F.explode("keys").alias("key"), "class", "n")
+    # Lists with the same members are one block.
+    of_list = Window.partitionBy("key")
+    listed = postings.select("class", "n", F.count("*").over(of_list).alias("c"),
+                             F.sum(F.shiftright(F.xxhash64("class"), 20)).over(of_list).alias("block")).where("c > 1")
+    members = stored(listed.groupBy("block", "c", "class").agg(F.first("n").alias("n"), F.count("*").alias("keys")), "list-members")
+    met = members.groupBy("class").agg(F.sum(F.col("keys") * (F.col("c") - 1)).alias("met"))
+    members = members.join(met, "class").select(F.struct("block", "c").alias("block"), "class", "n", "met")
+
+    bitmaps = stored(sketches.select("class", F.col("n_shingles").alias("n"), "bits").join(
+        members.select("class"), "class", "left_semi").dropDuplicates(["class"]), "bitmaps")
+    rough = _joined(members, lambda pairs: _possible(pairs, bitmaps).toDF("a", "b"))
+    together = rough.groupBy("component").agg(F.count("*").alias("classes")).where("classes > 1")
+    members = stored(members.join(rough.join(together, "component"), "class").select(
+        F.struct("block", "component").alias("block"), "class", "n", "met"), "list-members")
+    sets = stored(_shingle_sets(docs, members.select("class").distinct()), "shingle-sets")
+    return _joined(members, lambda pairs: _links(_possible(pairs, bitmaps), sets))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(``doc_id``, ``text_key``, ``n_shingles``, ``component_id``) for every row of ``docs``.
 
@@ -234,7 +279,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     frequency = _counters(docs.select("text"), _text_shingles)
     sketches = stored(_sketches(docs, frequency), "shingle-sketches")
     labels = _components(docs, sketches)
-    rows = sketches.drop("keys").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    rows = sketches.drop("keys", "bits").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
     first = rows.groupBy("component").agg(F.min("doc_id").alias("first"))
     return rows.join(first, "component").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from rivulet.llm.decontamination import benchmark_overlaps, without_benchmark
 from rivulet.llm.html_extraction import extract_articles
 from rivulet.llm.language_model import katz_scores
 from rivulet.llm.mixing import frame_schedule, mixed, target_shares
-from rivulet.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from rivulet.llm.near_duplicates import near_duplicate_groups, parity_bits, without_near_duplicates
 from rivulet.llm.personal_data import personal_data_report
 from rivulet.llm.quality import quality_filter
 from rivulet.llm.sharding import balanced_shards
@@ -67,6 +68,34 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_bitmaps_are_never_further_apart_than_their_sets():
+    r = np.random.default_rng(5)
+    for n in (1, 5, 255, 256, 257, 3000):
+        a = r.integers(0, 1 << 63, n, dtype=np.uint64)
+        for changed in (0, n // 10, n):
+            b = np.concatenate([a[changed:], r.integers(0, 1 << 63, changed + n // 9, dtype=np.uint64)])
+            x, y = sorted((parity_bits(a), parity_bits(b)), key=len)
+            while len(y) > len(x):
+                y = y[:len(y) // 2] ^ y[len(y) // 2:]
+            assert np.bitwise_count((x ^ y).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
+
+
+def test_near_copies_in_chains_and_crowds(spark):
+    """Bitmaps of both sizes meet here: 255 to 262 shingles need 512 or 1024 bits."""
+    base = prose(31, 262).split()
+    texts = [" ".join([*base[:i], f"new{i}", *base[i + 1:262 - i % 5]]) for i in range(0, 250, 5)]
+    texts += [" ".join([*base[:130], *prose(32 + i, 130).split()]) for i in range(5)]
+    rows = [(i, t, "en", "s", 1) for i, t in enumerate(texts)]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    group = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == dict(enumerate(group)) and len(set(group)) == 6
+
+
 def test_quality_measures(docs, empty):
     for r in quality_filter(docs).collect():
         if r.doc_id == 8:
