@@ -32,13 +32,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in the order that mixes their sources at the target weights."""
+    """All documents with ``mix_position``, the order that mixes their sources at the target weights."""
     return in_mixture_order(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their shard and their slot in it."""
-    return balanced_shards(docs)
+    """All documents with their shard and their slot in it; slots keep the order of the mixture."""
+    return balanced_shards(docs, order="mix_position").drop("mix_position")
 
 
 STAGES = [

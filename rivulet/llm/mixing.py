@@ -116,8 +116,13 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, exponent: fl
 
 
 def in_mixture_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """All rows of ``docs``, unchanged, sorted by their place in the mixture."""
-    return beside_others(docs, ["doc_id", "source"], [], lambda d: _mixed(d, weights, 0.5, BLOCK_DOCS).orderBy("mix_slot", "mix_place"))
+    """All rows of ``docs``, sorted by their place in the mixture, which ``mix_position`` holds.
+
+    Positions grow along the mixture and differ for all rows; they have gaps where sources have ended.
+    """
+    position = F.col("mix_slot") * BLOCK_DOCS + F.col("mix_place")
+    return beside_others(docs, ["doc_id", "source"], ["mix_position"], lambda d: _mixed(d, weights, 0.5, BLOCK_DOCS).withColumn(
+        "mix_position", position).orderBy("mix_position"))
 
 
 def mixture_order(spark: SparkSession, folder: str) -> DataFrame:

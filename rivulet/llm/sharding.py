@@ -17,6 +17,7 @@ SHARDS = 8
 ROUNDS = 4
 _RANGES = 256
 _SALTS = 64
+_STRETCHES = 1024
 
 
 def _keys(docs: DataFrame, shards: int) -> DataFrame:
@@ -59,7 +60,22 @@ def _propagated(cells: DataFrame, singles: dict[int, int], total: int, shards: i
     return cells
 
 
-def _balanced(docs: DataFrame, shards: int, rounds: int) -> DataFrame:
+def _slots_by(df: DataFrame, order: str, last: int) -> DataFrame:
+    """Add ``slot``, which numbers the rows of each ``shard`` by the column ``order`` (at most ``last``).
+
+    Rows are numbered inside ranges of ``order``, which are then laid end to end, so that a shard
+    is spread over many tasks.
+    """
+    df = df.withColumn("_stretch", F.floor(F.coalesce(order, F.lit(0)) / F.lit(last + 1) * _STRETCHES))
+    sizes = df.groupBy("shard", "_stretch").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("shard").orderBy("_stretch")) - F.col("_n")
+    starts = sizes.select(F.col("shard").alias("_in"), F.col("_stretch").alias("_of"), before.alias("_ahead"))
+    nth = F.row_number().over(Window.partitionBy("shard", "_stretch").orderBy(order, "_group", "_hash")) - 1
+    return df.withColumn("_turn", nth).join(starts, (F.col("shard") == F.col("_in")) & (F.col("_stretch") == F.col("_of"))).withColumn(
+        "slot", (F.col("_ahead") + F.col("_turn")).cast("long"))
+
+
+def _balanced(docs: DataFrame, shards: int, rounds: int, order: str | None) -> DataFrame:
     keyed = _keys(docs, shards)
     narrow = stored(keyed.groupBy("_group", "_from").agg(F.count("*").alias("n")), "shard-groups")
     size = F.sum("n").over(Window.partitionBy("_group"))
@@ -83,21 +99,26 @@ def _balanced(docs: DataFrame, shards: int, rounds: int) -> DataFrame:
         F.when(large, F.pmod(F.shiftright("_hash", 8), F.lit(_SALTS))).otherwise(0).alias("salt")))
     counts = df.groupBy("_range").agg(F.count("*").alias("_n"))
     starts = counts.select(F.col("_range").alias("_at"), (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
-    nth = F.row_number().over(Window.partitionBy("_range").orderBy("_group", "_hash")) - 1
+    nth = F.row_number().over(Window.partitionBy("_range").orderBy("_group", "_hash", *([order] if order else []))) - 1
     place = F.col("_before") + F.col("_nth")
     df = df.withColumn("_nth", nth).join(starts, F.col("_range") == F.col("_at"))
     df = df.withColumn("shard", F.floor(place * shards / F.lit(max(total, 1))).cast("int"))
+    if order:
+        last = docs.agg(F.coalesce(F.max(order), F.lit(0)).alias("last")).first()["last"]
+        return _slots_by(df, order, last).select(*docs.columns, "shard", "slot")
     return df.select(*docs.columns, "shard", (place - F.ceil(F.col("shard") * F.lit(total) / shards)).cast("long").alias("slot"))
 
 
-def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, order: str | None = None) -> DataFrame:
     """``docs`` (with ``doc_id`` and ``text``) plus ``shard`` and ``slot``.
 
     Shards hold equally many rows, give or take one; slots count from 0 in each without gaps.
     Copies of a text share a shard unless they are more than half a shard or the cut between two
     shards falls on them. Null counts as an empty text. Repeated rows are rows of their own.
+    Slots follow the column ``order``, whole numbers from 0, if it is given.
     """
-    return beside_others(docs, ["doc_id", "text"], ["shard", "slot"], lambda d: _balanced(d, shards, rounds))
+    used = ["doc_id", "text", *([order] if order else [])]
+    return beside_others(docs, used, ["shard", "slot"], lambda d: _balanced(d, shards, rounds, order))
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:

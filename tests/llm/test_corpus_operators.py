@@ -15,7 +15,7 @@ import corpus_pipeline
 from rivulet.llm.decontamination import benchmark_overlaps, without_benchmark
 from rivulet.llm.html_extraction import extract_articles
 from rivulet.llm.language_model import katz_scores
-from rivulet.llm.mixing import frame_schedule, mixed, target_shares
+from rivulet.llm.mixing import frame_schedule, in_mixture_order, mixed, target_shares
 from rivulet.llm.near_duplicates import near_duplicate_groups, parity_bits, without_near_duplicates
 from rivulet.llm.personal_data import personal_data_report
 from rivulet.llm.quality import quality_filter
@@ -147,6 +147,21 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert balanced_shards(empty).count() == 0
 
 
+def test_shard_prefixes_keep_the_weights(spark, empty):
+    """Source a has nine tenths of the documents, but half the weight: b lasts for a fifth of each shard."""
+    rows = [(i, prose(i, 8), "en", "b" if i % 10 == 0 else "a", 1) for i in range(8000)]
+    ordered = in_mixture_order(spark.createDataFrame(rows, SCHEMA), {"a": 1, "b": 1})
+    shards = collections.defaultdict(dict)
+    for r in balanced_shards(ordered, 4, order="mix_position").collect():
+        shards[r.shard][r.slot] = (r.mix_position, r.source)
+    assert [sorted(s) for _, s in sorted(shards.items())] == [list(range(2000))] * 4
+    for s in shards.values():
+        placed = [s[i] for i in range(2000)]
+        assert placed == sorted(placed)
+        assert all(abs(sum(source == "b" for _, source in placed[:n]) / n - 0.5) < 0.15 for n in (150, 200, 250, 300))
+    assert balanced_shards(in_mixture_order(empty), order="mix_position").count() == 0
+
+
 def test_token_counts_equal_the_library(docs, scratch_dir):
     from tokenizers import Tokenizer
 
