@@ -268,6 +268,18 @@ def _components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     return _joined(members, lambda pairs: _links(_possible(pairs, bitmaps), sets))
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """(``doc_id``, ``text_key``, ``n_shingles``, ``component``) for every row; ``component`` is a class number.
+
+    Texts without words share a class, though they form no group.
+    """
+    docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+    frequency = _counters(docs.select("text"), _text_shingles)
+    sketches = stored(_sketches(docs, frequency), "shingle-sketches")
+    labels = _components(docs, sketches)
+    return sketches.drop("keys", "bits").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(``doc_id``, ``text_key``, ``n_shingles``, ``component_id``) for every row of ``docs``.
 
@@ -275,11 +287,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     A text with fewer than five words is one shingle; null texts and texts without words have none
     and link with nothing. Repeated rows are copies of each other. ``text_key`` is a hash of the text.
     """
-    docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
-    frequency = _counters(docs.select("text"), _text_shingles)
-    sketches = stored(_sketches(docs, frequency), "shingle-sketches")
-    labels = _components(docs, sketches)
-    rows = sketches.drop("keys", "bits").join(labels, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    rows = _grouped(docs)
     first = rows.groupBy("component").agg(F.min("doc_id").alias("first"))
     return rows.join(first, "component").select(
         "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -288,11 +296,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest ``doc_id``; other rows are unchanged.
 
-    A repeated row stays once. Documents without words are in no group and stay.
+    A repeated row stays once. Documents without words are in no group and stay. Ids may be null or
+    belong to several texts: groups are told apart by their texts, and null comes after all ids.
     """
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min_by("text_key", F.struct(F.col("n_shingles") == 0, "text_key")).alias("_kept_key")).withColumnRenamed("component_id", "_kept_id")
+    rows = _grouped(docs)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
+    kept = rows.where("n_shingles > 0").groupBy("component").agg(F.min(row).alias("row")).select("row._kept_id", "row._kept_key").unionByName(
+        rows.where("n_shingles = 0").select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")))
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     keyed = docs.withColumn("_key", key)
     stay = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_key") == F.col("_kept_key")), "left_semi")

@@ -68,6 +68,14 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    texts = [prose(60 + i, 40) for i in range(4)]
+    ids = [None, None, 7, 7, None, 9, 7, 7]
+    rows = [(i, t, "en", "s", 1) for i, t in zip(ids, [*texts, texts[0], texts[2], "", " "], strict=True)]
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(kept, key=str) == sorted([*zip(ids, texts, strict=False), (7, ""), (7, " ")], key=str)
+
+
 def test_bitmaps_are_never_further_apart_than_their_sets():
     r = np.random.default_rng(5)
     for n in (1, 5, 255, 256, 257, 3000):
