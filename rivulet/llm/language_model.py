@@ -152,18 +152,18 @@ class _Chunk:
         self.counts = np.concatenate(counts) if counts else np.zeros(len(self.vocabulary), np.int64)
         self.bits = bits
 
-    def pairs(self) -> None:
+    def pairs(self, frequent: int) -> None:
         """Distinct pairs, in order of the part that owns them."""
         end = np.searchsorted(self.vocabulary, END)
         before = np.append(end, self.codes[:-1])  # each document ends in END, so each begins behind one
         pair, self.pair_of = np.unique(before * len(self.vocabulary) + self.codes, return_inverse=True)
         self.first, self.second = np.divmod(pair, len(self.vocabulary))
         context, word = self.vocabulary[self.first], mix(self.vocabulary[self.second])
-        deals = (1 + self.counts[self.first] // FREQUENT).astype(np.uint64)
+        deals = (1 + self.counts[self.first] // frequent).astype(np.uint64)
         owner = mix(context + (word >> np.uint64(32)) % deals) >> np.uint64(64 - self.bits)
         self.order = np.argsort(owner.astype(np.uint16), kind="stable")
         self.bounds = np.append(np.searchsorted(owner[self.order], np.arange(1 << self.bits, dtype=np.uint64)), len(owner))
-        self.context, self.word = context, word
+        self.context, self.word, self.dealt = context, word, deals > 1
 
 
 def _exchange_words(bits: int):
@@ -185,14 +185,15 @@ def _exchange_words(bits: int):
     return send, add
 
 
-def _exchange_pairs(bits: int, words: _Words):
+def _exchange_pairs(bits: int, words: _Words, frequent: int):
     def send(rows: pa.Table) -> pa.Table:
         chunk = _Chunk(rows, bits)
-        chunk.pairs()
+        chunk.pairs(frequent)
         counts = np.bincount(chunk.pair_of[chunk.training], minlength=len(chunk.first))
         o = chunk.order
-        # 40 bits tell the words behind one first word apart.
-        return _table(_slices(bits, chunk.bounds, chunk.number, chunk.context[o], chunk.word[o] >> np.uint64(24) << np.uint64(24),
+        # 40 bits tell the words behind one first word apart; the last bit says that other parts have some of them.
+        word = chunk.word >> np.uint64(24) << np.uint64(24) | chunk.dealt.astype(np.uint64)
+        return _table(_slices(bits, chunk.bounds, chunk.number, chunk.context[o], word[o],
                               counts[o], chunk.counts[chunk.second[o]]))
 
     def add(part: pa.Table) -> pa.Table:
@@ -214,18 +215,19 @@ def _exchange_pairs(bits: int, words: _Words):
             unseen = np.unique(context[a:b][found == 0])
             rows.append((c.as_py(), (1 << 20) + number, _pack(found), _pack(unseen),
                          _pack(tally[np.searchsorted(known, unseen)].T.ravel().view(np.int64))))
-        frequent = tally[:, :DISCOUNTED] @ np.arange(1, DISCOUNTED + 1) + tally[:, DISCOUNTED] >= FREQUENT / 64
-        return _table([*rows, (None, number, _pack(_counts_of_counts(totals)), _pack(known[frequent]),
-                               _pack(tally[frequent].T.ravel().view(np.int64)))])
+        # However few pairs of a dealt first word are here, its whole tally needs them.
+        dealt = np.bincount(group, word[at] & np.uint64(1), len(known)) > 0
+        return _table([*rows, (None, number, _pack(_counts_of_counts(totals)), _pack(known[dealt]),
+                               _pack(tally[dealt].T.ravel().view(np.int64)))])
     return send, add
 
 
-def _scorer(bits: int, words: _Words, factors: np.ndarray, frequent: dict[int, np.ndarray]):
+def _scorer(bits: int, words: _Words, factors: np.ndarray, frequent: int, dealt: dict[int, np.ndarray]):
     columns = DISCOUNTED + 2
 
     def score(rows: pa.Table) -> pa.Table:
         chunk = _Chunk(rows, bits)
-        chunk.pairs()
+        chunk.pairs(frequent)
         totals = np.empty(len(chunk.first), np.int64)
         totals[chunk.order] = np.concatenate([_unpack(r["a"]) for r in chunk.replies])
         around = chunk.counts[chunk.first]
@@ -235,8 +237,8 @@ def _scorer(bits: int, words: _Words, factors: np.ndarray, frequent: dict[int, n
         tally = np.concatenate([_unpack(r["c"]).view(np.float64).reshape(columns, -1).T for r in chunk.replies])
         context, at = np.unique(context, return_index=True)
         tally = tally[at]
-        for i in np.flatnonzero(np.isin(context, np.fromiter(frequent, np.uint64, len(frequent)))):
-            tally[i] = frequent[int(context[i])]
+        for i in np.flatnonzero(np.isin(context, np.fromiter(dealt, np.uint64, len(dealt)))):
+            tally[i] = dealt[int(context[i])]
         missing = np.flatnonzero(totals == 0)
         t = tally[np.searchsorted(context, chunk.context[missing])]
         used = t[:, :DISCOUNTED] @ (np.arange(1, DISCOUNTED + 1) * factors[1:]) + t[:, DISCOUNTED]
@@ -259,7 +261,7 @@ def _stats(table: DataFrame) -> list:
     return table.where("chunk is null").select("a", "b", "c").collect()
 
 
-def katz_scores(docs: DataFrame) -> DataFrame:
+def katz_scores(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Score every text of ``docs`` (``row``, ``held_out``, ``text``) by a model of the others.
 
     ``row`` is a number below 2^62 for each row; rows with ``held_out`` are scored but not learned
@@ -267,6 +269,7 @@ def katz_scores(docs: DataFrame) -> DataFrame:
     empty: an end token alone. Returns ``row``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by add-one single words) and ``score``
     (log10 probability by this model). All words never seen in training count as one.
+    The pairs of first words seen ``frequent`` times or more are dealt over several tasks; scores don't depend on it.
     """
     chunks = stored(docs.select("row", "held_out", "text").mapInArrow(_chunks, _ROWS), "lm-chunks")
     bits = min(12, max(4, math.ceil(math.log2(chunks.count() + 1))))
@@ -275,16 +278,16 @@ def katz_scores(docs: DataFrame) -> DataFrame:
     words = _Words.of(sum((_unpack(r["a"]) for r in _stats(singles)), np.zeros(DISCOUNTED + 3, np.int64)))
 
     known = chunks.unionByName(singles.where("chunk is not null"))
-    send, add = _exchange_pairs(bits, words)
+    send, add = _exchange_pairs(bits, words, frequent)
     pairs = stored(known.groupBy("chunk").applyInArrow(send, _ROWS).groupBy("part").applyInArrow(add, _ROWS), "lm-pairs")
-    seen, frequent = np.zeros(DISCOUNTED + 3, np.int64), {}
-    for r in _stats(pairs):  # words with at least FREQUENT / 64 occurrences in a part
+    seen, dealt = np.zeros(DISCOUNTED + 3, np.int64), {}
+    for r in _stats(pairs):  # the tallies of dealt first words, at most two for every ``frequent`` words of the corpus
         seen += _unpack(r["a"])
         tally = _unpack(r["c"]).view(np.float64).reshape(DISCOUNTED + 2, -1).T
         for context, t in zip(_unpack(r["b"], np.uint64).tolist(), tally, strict=True):
-            frequent[context] = frequent.get(context, 0) + t
+            dealt[context] = dealt.get(context, 0) + t
     scores = known.unionByName(pairs.where("chunk is not null")).groupBy("chunk").applyInArrow(
-        _scorer(bits, words, good_turing(seen[2:].tolist()), frequent),
+        _scorer(bits, words, good_turing(seen[2:].tolist()), frequent, dealt),
         "_row long, n_tokens long, n_known long, base_score double, score double")
     return scores.select(F.col("_row").alias("row"), "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
 

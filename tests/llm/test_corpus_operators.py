@@ -206,6 +206,27 @@ def test_word_model_adds_up(spark, docs):
     assert scores[1000 + len(words)].n_known == 2
 
 
+def test_word_model_adds_up_behind_a_very_frequent_word(spark):
+    """"the" is nearly always followed by "same"; its few other pairs lie in other parts.
+
+    Every word begins and ends more than five texts, so those probabilities are plain shares, and the
+    score of a text of two words gives the probability of its second behind its first.
+    """
+    rare, never = [f"rare{i}" for i in range(8)], [f"never{i}" for i in range(4)]
+    texts = ["the same " * 700, *[f"the {w}" for w in rare], *[w for w in ["same", *rare, *never] for _ in range(10)]]
+    words = collections.Counter(w for t in texts for w in t.split())
+    last = collections.Counter(t.split()[-1] for t in texts)
+    asked = ["the", *[f"the {w}" for w in ["the", "same", *rare, *never, "unknown"]]]
+    rows = [(i, i >= len(texts), t) for i, t in enumerate([*texts, *asked])]
+    scores = {r.row - len(texts): 10 ** r.score for r in katz_scores(
+        spark.createDataFrame(rows, "row long, held_out boolean, text string"), frequent=640).collect()}
+    begin = 9 / (len(texts) + 1)
+    end = {w: last[w] / (words[w] + 1) for w in words} | {"unknown": len(texts) / (sum(words.values()) + len(texts) + 1)}
+    end["the"] = scores[0] / begin
+    behind = [end["the"], *[scores[i] / begin / end[t.split()[1]] for i, t in enumerate(asked) if " " in t]]
+    assert sum(behind) == pytest.approx(1)
+
+
 def test_toxic_texts_are_told_apart(spark, empty):
     rows = [(i, prose(i, 40) + (" grumwort zankling" if i % 4 == 0 else ""), "en", "s", 1) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)] + [(None, 1), (3, None)], "doc_id long, toxic int")
