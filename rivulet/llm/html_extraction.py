@@ -2,7 +2,7 @@
 
 Tags that occur equally often on every page of a host form an equivalence class: they come from
 the host's template, not from one page's content. The classes nest by the places of their tags,
-and the deepest template tag that still encloses nearly all running text bounds the article. Its
+and the deepest template tag that still encloses all running text bounds the article. Its
 text is taken from each page, without the menus, notices, forms and the like inside it.
 """
 
@@ -33,8 +33,6 @@ BESIDE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner bre
     navbar navigation newsletter notice notices pager pagination popup promo promotion recommended related reply search
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 _WHOLE = frozenset("html body main article".split())
-# The article's tag has to enclose this share of a host's running text.
-TEXT_SHARE = 0.9
 
 
 def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], str | None]]:
@@ -149,7 +147,7 @@ def article_paths(pages: DataFrame) -> DataFrame:
         "*", F.max("pages").over(host).alias("all_pages"), F.max("words").over(host).alias("all_words"))
     template = classes.where((F.col("opened") == F.col("pages")) & (
         (F.col("members") > 1) | (2 * F.col("pages") >= F.col("all_pages"))))
-    around = template.where(F.col("words") >= TEXT_SHARE * F.col("all_words"))
+    around = template.where(F.col("words") == F.col("all_words"))
     return around.groupBy("host").agg(F.max_by("path", F.struct("depth", "path")).alias("article"))
 
 

@@ -193,6 +193,12 @@ def test_articles_without_their_surroundings(spark):
     assert texts == {**{i: f"Head & tail\nFirst bold line\nSecond <{i}" for i in range(3)}, 7: "", 8: "plain < text"}
 
 
+def test_articles_keep_a_short_heading(spark):
+    rows = [(i, "http://h.example.org/", f"<body><article><h1>Title {i}</h1><div><p>{prose(i, 200)}</p></div></article>") for i in range(4)]
+    texts = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Title {i}\n{prose(i, 200)}" for i in range(4)}
+
+
 def test_word_model_adds_up(spark, docs):
     """Behind a known word, the probabilities of all words and of an unknown one sum to one."""
     training = docs.where("doc_id in (4, 5, 6, 12)").select(F.col("doc_id").alias("row"), F.lit(False).alias("held_out"), F.lower("text").alias("text"))
