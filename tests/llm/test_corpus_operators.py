@@ -199,6 +199,15 @@ def test_articles_keep_a_short_heading(spark):
     assert texts == {i: f"Title {i}\n{prose(i, 200)}" for i in range(4)}
 
 
+def test_template_text_goes_and_named_articles_stay(spark):
+    """The notice has no name, but is on every page; the article's element and a heading have names of surroundings."""
+    page = ("<body><div class='content with-sidebar'><h1>Title {0}</h1><div><p>Follow us for more</p></div><p>{1}</p>"
+            "<h2 id='related-work'>Related work {0}</h2><p>{2}</p><div class='ad'>Buy {0}</div></div>")
+    rows = [(i, "http://h.example.org/", page.format(i, prose(i, 50), prose(100 + i, 50))) for i in range(4)]
+    texts = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Title {i}\n{prose(i, 50)}\nRelated work {i}\n{prose(100 + i, 50)}" for i in range(4)}
+
+
 def test_word_model_adds_up(spark, docs):
     """Behind a known word, the probabilities of all words and of an unknown one sum to one."""
     training = docs.where("doc_id in (4, 5, 6, 12)").select(F.col("doc_id").alias("row"), F.lit(False).alias("held_out"), F.lower("text").alias("text"))
