@@ -8,10 +8,16 @@ rules x keywords x n-grams.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.arrow_rows import in_batches, rows_of
 from rivulet.functions.text import col, nonempty_split
 from rivulet.operators.relational import saved
 
@@ -98,50 +104,141 @@ def rule_scores(counts: DataFrame, keywords: DataFrame) -> DataFrame:
                       (F.col("score") >= F.col("threshold")).alias("fires"))
 
 
-def _alarm_spans(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one rule: which alarm each batch's hits count towards, and the total that raised it.
+def rule_limits(keywords: DataFrame) -> DataFrame:
+    """Per rule: game_id, rule_type, threshold, its sorted keywords and ``limit``, the sum of hits at which it fires."""
+    rules = keywords.groupBy("rule_id").agg(
+        F.first("game_id").alias("game_id"), F.first("rule_type").alias("rule_type"), F.first("threshold").alias("threshold"),
+        F.array_sort(F.collect_set("keyword")).alias("keywords"))
+    return rules.withColumn("limit", F.col("threshold").cast("long") * hits_per_point())
+
+
+def hits_per_point() -> Column:
+    """How many hits raise the score of a rule (``rule_type``, ``keywords``) by one: a mean over k keywords needs k."""
+    return F.when(F.col("rule_type") == 0, F.size("keywords")).otherwise(1)
+
+
+def _in_order(totals: DataFrame, columns: list[str]) -> DataFrame:
+    """``totals`` with each rule's batches together and in order."""
+    return totals.repartition("rule_id").sortWithinPartitions("rule_id", "batch_start").select("rule_id", "batch_start", "hits", *columns)
 
-    An alarm drops what exceeds the threshold, so batches have to be added up in order. Batches
-    after the last alarm are left out.
+
+def alarm_spans(totals: DataFrame) -> DataFrame:
+    """Which span between two alarms each batch belongs to.
+
+    ``totals`` has one row per rule and batch with hits: ``rule_id, batch_start, hits, limit``. The result has
+    ``rule_id, batch_start, span, total``. Spans are numbered from 0, and ``total`` is set for the batch that
+    ends one with an alarm. An alarm drops what exceeds the limit, so batches are added up in order; they
+    stream through a task that remembers one sum.
     """
-    pdf = pdf.sort_values("batch_start")
-    limit, total, first = int(pdf["limit"].iloc[0]), 0, 0
-    batches, spans = pdf["batch_start"].to_numpy(), []
-    for i, hits in enumerate(pdf["hits"].tolist()):
-        total += hits
-        if total >= limit:
-            spans.append((first, i + 1, total))
-            total, first = 0, i + 1
-    lengths = [end - start for start, end, _ in spans]
-    return pd.DataFrame({
-        "rule_id": pdf["rule_id"].iloc[0], "batch_start": batches[:first],
-        "alarm_at": batches[[end - 1 for _, end, _ in spans]].repeat(lengths) if spans else batches[:0],
-        "total": [t for (_, _, t), n in zip(spans, lengths) for _ in range(n)]})
+    layout = "rule_id int, batch_start timestamp, span bigint, total bigint"
+    schema = pa.schema([("rule_id", pa.int32()), ("batch_start", pa.timestamp("us", "UTC")), ("span", pa.int64()), ("total", pa.int64())])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def spans() -> Iterator[tuple]:
+            for rule_id, rows in groupby(rows_of(batches), itemgetter(0)):
+                total = span = 0
+                for _, start, hits, limit in rows:
+                    total += hits
+                    fires = total >= limit
+                    yield rule_id, start, span, total if fires else None
+                    if fires:
+                        total, span = 0, span + 1
+        return in_batches(spans(), schema)
+
+    return _in_order(totals, ["limit"]).mapInArrow(add_up, layout)
+
+
+def alarm_counts(totals: DataFrame) -> DataFrame:
+    """How often each rule would fire at each of its ``limits`` (an array): ``rule_id, alarms``, an array alike.
+
+    ``totals`` has one row per rule and batch: ``rule_id, batch_start, hits, limits``.
+    """
+    schema = pa.schema([("rule_id", pa.int32()), ("alarms", pa.list_(pa.int64()))])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counts() -> Iterator[tuple]:
+            for rule_id, rows in groupby(rows_of(batches), itemgetter(0)):
+                alarms = None
+                for _, _, hits, limits in rows:
+                    if alarms is None:
+                        limits_of_rule = np.array(limits)
+                        totals_of_rule, alarms = np.zeros((2, len(limits)), np.int64)
+                    totals_of_rule += hits
+                    fires = totals_of_rule >= limits_of_rule
+                    alarms += fires
+                    totals_of_rule[fires] = 0
+                yield rule_id, alarms.tolist()
+        return in_batches(counts(), schema)
+
+    return _in_order(totals, ["limits"]).mapInArrow(add_up, "rule_id int, alarms array<bigint>")
 
 
 def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame) -> DataFrame:
     """Alarm rows from per-batch keyword hits (batch_start, rule_id, keyword, hits).
 
     Counts carry across batches; after each batch a rule whose score reaches its threshold fires
-    and all its counts reset (overshoot is dropped). Only one total per rule and batch is folded in
+    and all its counts reset (overshoot is dropped). Only one total per rule and batch is added up in
     order; the counts of single keywords are then summed between alarms by ordinary aggregation.
     """
-    rules = keywords.groupBy("rule_id").agg(
-        F.first("game_id").alias("game_id"), F.first("rule_type").alias("rule_type"),
-        F.first("threshold").cast("long").alias("limit"), F.array_sort(F.collect_set("keyword")).alias("keywords"))
-    # A mean over k keywords reaches the threshold when the sum reaches k times as much.
-    rules = rules.withColumn("limit", F.when(F.col("rule_type") == 0, F.col("limit") * F.size("keywords")).otherwise(F.col("limit")))
+    rules = rule_limits(keywords)
     # Saved, as both uses below would otherwise read and tokenise all reviews again.
     hits = saved(batch_hits.join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
                  .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
     totals = hits.groupBy("rule_id", "batch_start").agg(F.sum("hits").alias("hits"))
-    spans = totals.join(rules.select("rule_id", "limit"), "rule_id").groupBy("rule_id").applyInPandas(
-        _alarm_spans, "rule_id int, batch_start timestamp, alarm_at timestamp, total bigint")
-    counted = hits.join(spans, ["rule_id", "batch_start"]).groupBy("rule_id", "alarm_at", "total", "keyword").agg(F.sum("hits").alias("hits"))
-    fired = counted.groupBy("rule_id", "alarm_at", "total").agg(
-        F.map_from_entries(F.collect_list(F.struct("keyword", "hits"))).alias("counts")).join(rules, "rule_id")
+    spans = alarm_spans(totals.join(rules.select("rule_id", "limit"), "rule_id"))
+    # The batch that ends a span has its alarm; the hits after the last alarm belong to none.
+    counted = hits.join(spans, ["rule_id", "batch_start"]).groupBy("rule_id", "span", "keyword").agg(
+        F.sum("hits").alias("hits"), F.max(F.when(F.col("total").isNotNull(), F.struct("batch_start", "total"))).alias("alarm"))
+    fired = counted.groupBy("rule_id", "span").agg(
+        F.max("alarm").alias("alarm"), F.map_from_entries(F.collect_list(F.struct("keyword", "hits"))).alias("counts"))
+    fired = fired.where("alarm IS NOT NULL").select("rule_id", "alarm.*", "counts").join(rules, "rule_id")
     score = F.when(F.col("rule_type") == 0, F.col("total") / F.size("keywords")).otherwise(F.col("total").cast("double"))
     freq = F.array_join(F.transform("keywords", lambda k: F.concat(
         k, F.lit(":"), F.coalesce(F.try_element_at("counts", k), F.lit(0)).cast("string"), F.lit(" "))), "")
-    return fired.select(F.col("alarm_at").alias("batch_start"), "game_id", "rule_id", score.alias("score"),
+    return fired.select("batch_start", "game_id", "rule_id", score.alias("score"),
                         freq.alias("words_freq"), F.lit(0).alias("has_sent"), F.lit(-1).alias("is_problem"))
+
+
+def alarm_evidence(hits: DataFrame, keywords: DataFrame) -> DataFrame:
+    """The records behind each alarm: ``rule_id, batch_start`` of the alarm, the record's key and its keywords.
+
+    ``hits`` has one row per record, rule and keyword: ``partition_id, offset_id, batch_start, rule_id, keyword``.
+    """
+    hits = saved(hits.select("partition_id", "offset_id", "batch_start", "rule_id", "keyword"))
+    totals = hits.groupBy("rule_id", "batch_start").agg(F.count("*").alias("hits"))
+    spans = saved(alarm_spans(totals.join(rule_limits(keywords).select("rule_id", "limit"), "rule_id")))
+    fired = spans.where("total IS NOT NULL").select("rule_id", "span", F.col("batch_start").alias("alarm_at"))
+    counted = spans.join(fired, ["rule_id", "span"]).select("rule_id", "batch_start", "alarm_at")
+    return hits.join(counted, ["rule_id", "batch_start"]).groupBy("rule_id", "alarm_at", "partition_id", "offset_id").agg(
+        F.array_sort(F.collect_set("keyword")).alias("keywords")).withColumnRenamed("alarm_at", "batch_start")
+
+
+def lowest_thresholds(batch_hits: DataFrame, keywords: DataFrame, most_alarms: int, tries: int = 64) -> DataFrame:
+    """Per rule, how often it fires, and the lowest whole threshold at which it fires at most ``most_alarms`` times.
+
+    ``batch_hits`` has ``batch_start, rule_id, hits``. The result has ``rule_id, game_id, threshold, alarms, advised,
+    advised_alarms``. A higher threshold never gives more alarms, so each pass over the hits tries ``tries``
+    thresholds per rule, and the next one looks between the last two that differ.
+    """
+    rules = rule_limits(keywords).withColumn("_point", hits_per_point())
+    totals = saved(batch_hits.groupBy("rule_id", "batch_start").agg(F.sum("hits").alias("hits")))
+    # Above all hits together, no rule fires.
+    known = rules.join(totals.groupBy("rule_id").agg(F.sum("hits").alias("_all")), "rule_id", "left").select(
+        *rules.columns, F.lit(0).cast("long").alias("_low"), (F.coalesce("_all", F.lit(0)) + 1).alias("advised"),
+        F.lit(0).cast("long").alias("advised_alarms"), F.lit(0).cast("long").alias("alarms"))
+    while True:
+        width = F.col("advised") - F.col("_low")
+        tried = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(tries)), lambda i: F.col("_low") + F.ceil(width * i / tries)))
+        asked = known.withColumn("_tried", tried)
+        limits = F.transform(F.concat(F.array(F.col("threshold").cast("long")), "_tried"), lambda t: t * F.col("_point"))
+        found = alarm_counts(totals.join(asked.select("rule_id", limits.alias("limits")), "rule_id"))
+        answers = asked.join(found.withColumnRenamed("alarms", "_found"), "rule_id", "left").withColumn("_tries", F.zip_with(
+            "_tried", F.slice(F.coalesce("_found", F.array_repeat(F.lit(0).cast("long"), F.size("_tried") + 1)), F.lit(2), F.size("_tried")),
+            lambda t, n: F.struct(t.alias("at"), n.alias("alarms"))))
+        good = F.array_min(F.filter("_tries", lambda t: t["alarms"] <= most_alarms))
+        too_low = F.array_max(F.filter("_tries", lambda t: t["alarms"] > most_alarms))
+        known = saved(answers.select(
+            *rules.columns, F.coalesce(too_low["at"], F.col("_low")).alias("_low"), good["at"].alias("advised"),
+            good["alarms"].alias("advised_alarms"), F.coalesce(F.get("_found", F.lit(0)), F.lit(0)).alias("alarms")))
+        if known.where("advised - _low > 1").isEmpty():
+            return known.select("rule_id", "game_id", "threshold", "alarms", "advised", "advised_alarms")

@@ -7,9 +7,18 @@ window, which Spark turns into a partial per-partition top-k before the shuffle
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.arrow_rows import in_batches, rows_of
+
 ENTRY = "struct<item:bigint,ts:bigint>"
 
 
@@ -73,3 +82,54 @@ def frequency_buffers(events: DataFrame, window_ms: int, cap: int,
     folded = F.aggregate("_ev", F.array().cast("array<bigint>"),
                          lambda acc, e: _trim_and_append(acc, e["ts"], e["cutoff"], cap))
     return grouped.select("user_id", "item", folded.alias("buffer"))
+
+
+FEATURES = ("partition_id int, offset_id bigint, user_id string, item bigint, ts bigint, item_events int, "
+            "user_events bigint, user_items bigint, last_ts bigint")
+
+
+def _features(rows: Iterator[tuple], window_ms: int, cap: int) -> Iterator[tuple]:
+    """The features of one user's events, given in order of arrival.
+
+    Cutoffs never decrease, so an event time that has expired once can be forgotten.
+    """
+    live: list[tuple[int, int]] = []
+    per_item: Counter[int] = Counter()
+    capped, latest = 0, None
+    for partition, offset, user, item, ts, arrival in rows:
+        cutoff = arrival - window_ms
+        while live and live[0][0] < cutoff:
+            gone = heapq.heappop(live)[1]
+            capped -= per_item[gone] <= cap
+            per_item[gone] -= 1
+            if not per_item[gone]:
+                del per_item[gone]
+        yield (partition, offset, user, item, ts, min(per_item.get(item, 0), cap), capped, len(per_item),
+               latest if live else None)
+        if ts > 0:
+            heapq.heappush(live, (ts, item))
+            per_item[item] += 1
+            capped += per_item[item] <= cap
+            latest = ts if latest is None else max(latest, ts)
+
+
+def features_on_arrival(events: DataFrame, window_ms: int, cap: int) -> DataFrame:
+    """For every event, features of the events of its user that had arrived before it.
+
+    Only those with a positive time no older than ``window_ms`` before the arrival count.
+    ``item_events`` is their number for the event's item, at most ``cap``; ``user_events`` the sum of these
+    numbers over all items; ``user_items`` the number of items; ``last_ts`` the latest time, null if there is
+    none. Events stream through a task in order of user and arrival; memory holds one user's live ones.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    schema = to_arrow_schema(StructType.fromDDL(FEATURES))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        users = groupby(rows_of(batches), itemgetter(2))
+        return in_batches((row for _, rows in users for row in _features(rows, window_ms, cap)), schema)
+
+    ordered = events.repartition("user_id").sortWithinPartitions("user_id", "broker_ts", "partition_id", "offset_id")
+    return ordered.select("partition_id", "offset_id", "user_id", "item", F.col("ts_ms").alias("ts"),
+                          F.unix_millis("broker_ts")).mapInArrow(features, FEATURES)

@@ -8,8 +8,9 @@ irrelevant, in which case the dedupe shuffle is skipped.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import behaviour_events, parse_behaviour
@@ -17,7 +18,9 @@ from rivulet.functions.timefmt import (day_start, floor_to_seconds, month_text,
                                        utc_text)
 from rivulet.operators import history as hist
 from rivulet.operators import offsets as offs
+from rivulet.operators.keyed_state import Strategy, count_and_latest, next_states, recent_times
 from rivulet.operators.relational import all_values, hash_sample
+from rivulet.operators.sequences import with_largest_so_far, with_previous
 from rivulet.sources.feeds import distinct_records
 from rivulet.sources.tables import read_feed, read_table
 
@@ -74,6 +77,24 @@ def frequency_buffer(spark: SparkSession, base: str, window: timedelta = HISTORY
     return hist.frequency_buffers(ev, int(window.total_seconds() * 1000), cap, ARRIVAL)
 
 
+STRATEGIES = (
+    Strategy("frequency", ("user_id", "item"), ("ts_ms",), recent_times(int(HISTORY_WINDOW.total_seconds() * 1000), HISTORY_CAP)),
+    Strategy("activity", ("user_id",), ("ts_ms",), count_and_latest))
+
+
+def keyed_state_strategy(spark: SparkSession, base: str, strategies: tuple[Strategy, ...] = STRATEGIES) -> DataFrame:
+    """The final state of every key under each strategy, over 3-second arrival batches of events.
+
+    ``frequency`` keeps the latest event times per user and item, ``activity`` the number of events and
+    the latest time per user.
+    """
+    ev = events(spark, base)
+    results = [next_states(ev, s).select(
+        F.lit(s.name).alias("strategy"), *[F.col(c) if c in s.keys else F.lit(None).cast(ev.schema[c].dataType).alias(c)
+                                           for c in ("user_id", "item")], "state") for s in strategies]
+    return reduce(DataFrame.unionByName, results)
+
+
 def history_lookup(spark: SparkSession, base: str, snapshot: datetime = SNAPSHOT) -> DataFrame:
     """For every user with events, their stored history if still live at ``snapshot``, else null."""
     users = events(spark, base, dedupe=False).select("user_id").distinct()
@@ -128,6 +149,47 @@ def top_items_per_user(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     return ranked.select("user_id", "rnk", "item", "events")
 
 
+def _by_day(ts: str = "ts_ms") -> Column:
+    """The day of an event time as a number, which cuts a busy user's events into pieces."""
+    return F.floor(F.col(ts) / F.lit(86_400_000))
+
+
+def next_item_candidates(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Per item, the ``k`` items that users most often turn to next, with their share of all transitions.
+
+    A transition is an event directly followed, in time, by an event of the same user with another item.
+    """
+    ev = events(spark, base).select("user_id", "item", "ts_ms", "partition_id", "offset_id")
+    followed = with_previous(ev, "user_id", ["ts_ms", "partition_id", "offset_id"], ["item"], _by_day())
+    moves = followed.select(F.col("previous.item").alias("item"), F.col("item").alias("next_item")).where("item != next_item")
+    pairs = moves.groupBy("item", "next_item").agg(F.count("*").alias("transitions"))
+    w = Window.partitionBy("item").orderBy(F.desc("transitions"), "next_item")
+    ranked = pairs.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= k)
+    totals = moves.groupBy("item").agg(F.count("*").alias("_all"))
+    return ranked.join(totals, "item").select("item", "rnk", "next_item", "transitions",
+                                              (F.col("transitions") / F.col("_all")).alias("share"))
+
+
+def user_sessions(spark: SparkSession, base: str, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each user's visits: runs of events with no more than ``silence`` between them, by event time.
+
+    Events without a positive time are left out.
+    """
+    ev = events(spark, base).select("user_id", "item", "ts_ms", "partition_id", "offset_id").where("ts_ms > 0")
+    order = ["ts_ms", "partition_id", "offset_id"]
+    ev = with_previous(ev, "user_id", order, ["ts_ms"], _by_day())
+    quiet = F.col("ts_ms") - F.col("previous.ts_ms") > int(silence.total_seconds() * 1000)
+    ev = ev.withColumn("_opens", F.when(F.col("previous").isNull() | quiet, F.col("ts_ms")))
+    ev = with_largest_so_far(ev, "user_id", order, "_opens", "start_ts", _by_day())
+    return ev.groupBy("user_id", "start_ts").agg(
+        F.max("ts_ms").alias("end_ts"), F.count("*").alias("events"), F.count_distinct("item").alias("items"))
+
+
+def features_at_event(spark: SparkSession, base: str, window: timedelta = HISTORY_WINDOW, cap: int = HISTORY_CAP) -> DataFrame:
+    """For every event, what the user's history held when it arrived: counts by item and in all, and the latest time."""
+    return hist.features_on_arrival(events(spark, base), int(window.total_seconds() * 1000), cap)
+
+
 def event_time_buckets(spark: SparkSession, base: str) -> DataFrame:
     """Each event with its UTC time text, day, month and [day_start, day_end) bounds.
 

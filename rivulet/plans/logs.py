@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import with_columns_once
-from rivulet.functions.text import jvm_split
+from rivulet.functions.text import jvm_split, jvm_trim
 from rivulet.operators.relational import all_values
 from rivulet.operators.words import word_counts
 from rivulet.sources.tables import read_table
@@ -73,6 +73,20 @@ def important_lines(parsed: DataFrame) -> DataFrame:
     return p.select("host", "file_name", "line_no", "log_level", "method", "content")
 
 
+def log_problem_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Recurring problems: warning and error lines that differ only in their numbers, with when and where they occur.
+
+    Lines of files not named ``yyyyMMdd.log`` count, but have no day.
+    """
+    name = F.regexp_extract("file_name", "\\A([0-9]{8})\\.log\\z", 1)
+    day = F.try_to_date(name, "yyyyMMdd")
+    problem = jvm_trim(F.regexp_replace("content", "[0-9]+", "#"))
+    lines = important_lines(parsed_logs(spark, base)).select("log_level", "method", problem.alias("problem"), "host", day.alias("day"))
+    return lines.groupBy("log_level", "method", "problem").agg(
+        F.count("*").alias("lines"), F.count_distinct("host").alias("hosts"), F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"))
+
+
 def log_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Lines with fewer than three fields; they go to a reject output and do not stop the job."""
     return parsed_logs(spark, base).filter(F.col("status") != "ok").select("host", "file_name", "line_no", "line")

@@ -239,6 +239,40 @@ def threshold_alarms(spark: SparkSession, base: str, batch_seconds: int = ALARM_
     return alarms.threshold_alarms(_batch_hits(_hit_reviews(spark, base), kw, batch_seconds), kw)
 
 
+def alarm_evidence(spark: SparkSession, base: str, batch_seconds: int = ALARM_BATCH_SECONDS) -> DataFrame:
+    """For every alarm, the reviews whose hits raised it, with the keywords they hit."""
+    kw = keywords(spark, base)
+    reviews = _hit_reviews(spark, base).withColumn("batch_start", floor_to_seconds("broker_ts", batch_seconds))
+    found = alarms.alarm_evidence(alarms.keyword_hits(reviews, kw, keep=(*KEY, "batch_start")), kw)
+    texts = monitored_reviews(spark, base).select(*KEY, "game_id", "review")
+    return found.join(texts, KEY).select("rule_id", "batch_start", *KEY, "game_id", "review", "keywords")
+
+
+def alarm_threshold_advice(spark: SparkSession, base: str, most_alarms: int = 4,
+                           batch_seconds: int = ALARM_BATCH_SECONDS) -> DataFrame:
+    """Per rule: how often it fires, and the lowest threshold at which it would fire at most ``most_alarms`` times."""
+    kw = keywords(spark, base)
+    return alarms.lowest_thresholds(_batch_hits(_hit_reviews(spark, base), kw, batch_seconds), kw, most_alarms)
+
+
+def game_distinctive_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """Per monitored game, the ``k`` dictionary words that its reviews contain more often than all reviews do.
+
+    The score weighs how many reviews contain a word with the log of how much more common it is here.
+    """
+    reviews = add_tokens(monitored_reviews(spark, base), "review", "_words", read_table(spark, base, "dict_words"), dictionary_only=True)
+    words = reviews.select("game_id", F.explode(F.array_distinct("_words")).alias("word"))
+    counts = words.groupBy("game_id", "word").agg(F.count("*").alias("reviews"))
+    sizes = monitored_reviews(spark, base).groupBy("game_id").agg(F.count("*").alias("_game"))
+    shares = counts.groupBy("word").agg(F.sum("reviews").alias("_word"))
+    here = F.col("reviews") / F.col("_game")
+    anywhere = F.col("_word") / sizes.agg(F.sum("_game")).scalar()
+    scored = counts.join(sizes, "game_id").join(shares, "word").where(here > anywhere).withColumn(
+        "score", F.round(F.col("reviews") * F.log(here / anywhere), 6))
+    w = Window.partitionBy("game_id").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= k).select("game_id", "rnk", "word", "reviews", "score")
+
+
 def review_monitor(spark: SparkSession, base: str, batch_seconds: int = ALARM_BATCH_SECONDS) -> DataFrame:
     """The whole monitor: validate, keep monitored games, drop gated and spam reviews, tokenise,
     count rule keywords per batch and emit alarm-table rows."""
