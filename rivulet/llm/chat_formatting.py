@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.arrow_rows import in_batches, rows_of
 from rivulet.llm.chat_templates import Escaping, Piece, compiled
 
 # "<|" opens all control strings of this template; the others belong to other common chat formats.
@@ -61,26 +62,6 @@ def _template(source: str, controls: tuple[str, ...]) -> Callable[[Iterator[dict
     return compiled(source, Escaping(controls))
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of record batches, one by one."""
-    for batch in batches:
-        yield from zip(*[column.to_pylist() for column in batch.columns])
-
-
-def in_batches(rows: Iterator[tuple], schema: pa.Schema, size: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
-    """Rows as record batches of at most 5,000 rows and about four megabytes."""
-    held: list[tuple] = []
-    total = 0
-    for row in rows:
-        held.append(row)
-        total += size(row)
-        if len(held) == 5_000 or total > 4 << 20:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
-            held, total = [], 0
-    if held:
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
-
-
 def format_conversations(conversations: DataFrame, template: str = TEMPLATE,
                          controls: tuple[str, ...] = CONTROLS) -> DataFrame:
     """The formatted text of every conversation, with the spans that a model has to learn.
@@ -144,6 +125,6 @@ def formatted_digests(formatted: DataFrame, controls: tuple[str, ...] = CONTROLS
                         learned.update(said.encode())
                         loss_chars += len(said)
                 yield conv_id, n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), chars
-        return in_batches(digests(), schema, lambda row: 0)
+        return in_batches(digests(), schema)
 
     return formatted.select("conv_id", "formatted", "learned").mapInArrow(digest, _DIGESTS)

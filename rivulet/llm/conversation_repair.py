@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.chat_formatting import in_batches, rows_of
+from rivulet.functions.arrow_rows import in_batches, rows_of
 from rivulet.llm.tables import stored
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -218,7 +218,7 @@ def turns_digests(turns: DataFrame) -> DataFrame:
                 for _, nth, role, text in rows:
                     found.update(f"{chr(10) if nth else ''}{role}:{text}".encode())
                 yield conv_id, found.hexdigest()
-        return in_batches(digests(), schema, lambda row: 0)
+        return in_batches(digests(), schema)
 
     return turns.mapInArrow(digest, "conv_id long, repaired_sha256 string")
 
