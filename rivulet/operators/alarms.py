@@ -173,25 +173,22 @@ def alarm_counts(totals: DataFrame) -> DataFrame:
     return _in_order(totals, ["limits"]).mapInArrow(add_up, "rule_id int, alarms array<bigint>")
 
 
-def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Alarm rows from per-batch keyword hits (batch_start, rule_id, keyword, hits).
+def _span_counts(hits: DataFrame, rules: DataFrame) -> DataFrame:
+    """Hits per rule and span: ``rule_id, span, alarm`` (null if the span is still open) and ``counts`` by keyword.
 
-    Counts carry across batches; after each batch a rule whose score reaches its threshold fires
-    and all its counts reset (overshoot is dropped). Only one total per rule and batch is added up in
-    order; the counts of single keywords are then summed between alarms by ordinary aggregation.
+    ``hits`` has ``rule_id, batch_start, keyword, hits`` and is used twice.
     """
-    rules = rule_limits(keywords)
-    # Saved, as both uses below would otherwise read and tokenise all reviews again.
-    hits = saved(batch_hits.join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
-                 .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
     totals = hits.groupBy("rule_id", "batch_start").agg(F.sum("hits").alias("hits"))
     spans = alarm_spans(totals.join(rules.select("rule_id", "limit"), "rule_id"))
-    # The batch that ends a span has its alarm; the hits after the last alarm belong to none.
+    # The batch that ends a span has its alarm; the hits after the last alarm belong to none yet.
     counted = hits.join(spans, ["rule_id", "batch_start"]).groupBy("rule_id", "span", "keyword").agg(
         F.sum("hits").alias("hits"), F.max(F.when(F.col("total").isNotNull(), F.struct("batch_start", "total"))).alias("alarm"))
-    fired = counted.groupBy("rule_id", "span").agg(
+    return counted.groupBy("rule_id", "span").agg(
         F.max("alarm").alias("alarm"), F.map_from_entries(F.collect_list(F.struct("keyword", "hits"))).alias("counts"))
-    fired = fired.where("alarm IS NOT NULL").select("rule_id", "alarm.*", "counts").join(rules, "rule_id")
+
+
+def _alarm_rows(span_counts: DataFrame, rules: DataFrame) -> DataFrame:
+    fired = span_counts.where("alarm IS NOT NULL").select("rule_id", "alarm.*", "counts").join(rules, "rule_id")
     score = F.when(F.col("rule_type") == 0, F.col("total") / F.size("keywords")).otherwise(F.col("total").cast("double"))
     freq = F.array_join(F.transform("keywords", lambda k: F.concat(
         k, F.lit(":"), F.coalesce(F.try_element_at("counts", k), F.lit(0)).cast("string"), F.lit(" "))), "")
@@ -199,6 +196,40 @@ def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame) -> DataFrame:
                         freq.alias("words_freq"), F.lit(0).alias("has_sent"), F.lit(-1).alias("is_problem"))
 
 
+def threshold_alarms(batch_hits: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Alarm rows from per-batch keyword hits (batch_start, rule_id, keyword, hits).
+
+    Counts carry across batches; after each batch a rule whose score reaches its threshold fires
+    and all its counts reset (overshoot is dropped). Only one total per rule and batch is added up in
+    order; the counts of single keywords are then summed between alarms by ordinary aggregation.
+    """
+    rules = rule_limits(keywords)
+    # Saved, as the reviews would otherwise be read and tokenised for each use.
+    hits = saved(batch_hits.join(keywords.select("rule_id", "keyword").distinct(), ["rule_id", "keyword"], "left_semi")
+                 .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
+    return _alarm_rows(_span_counts(hits, rules), rules)
+
+
+def carried_alarms(batch_hits: DataFrame, keywords: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alarm rows of new hits on top of the counts ``carried`` from before, and the counts to carry on.
+
+    Counts have ``game_id, rule_id, keyword, count``. One of a keyword that its rule has no longer, or for another
+    game, is dropped. Carried counts go with the first new hits of their rule.
+    """
+    rules = rule_limits(keywords)
+    live = keywords.select("game_id", "rule_id", "keyword").distinct()
+    new = saved(batch_hits.join(live, ["rule_id", "keyword"], "left_semi")
+                .groupBy("rule_id", "batch_start", "keyword").agg(F.sum("hits").alias("hits")))
+    first = new.groupBy("rule_id").agg(F.min("batch_start").alias("batch_start"))
+    old = saved(carried.join(live, ["game_id", "rule_id", "keyword"], "left_semi").join(first, "rule_id", "left"))
+    joined = old.where("batch_start IS NOT NULL").select("rule_id", "batch_start", "keyword", F.col("count").alias("hits"))
+    spans = saved(_span_counts(new.unionByName(joined), rules))
+    still = spans.where("alarm IS NULL").select("rule_id", F.explode("counts").alias("keyword", "count")).join(live, ["rule_id", "keyword"])
+    idle = old.where("batch_start IS NULL")
+    columns = ["game_id", "rule_id", "keyword", "count"]
+    return _alarm_rows(spans, rules), still.select(*columns).unionByName(idle.select(*columns))
+
+
 def alarm_evidence(hits: DataFrame, keywords: DataFrame) -> DataFrame:
     """The records behind each alarm: ``rule_id, batch_start`` of the alarm, the record's key and its keywords.
 

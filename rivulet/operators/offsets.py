@@ -30,8 +30,11 @@ def saved_offsets(feed: DataFrame, before) -> DataFrame:
 
 
 def records_to_read(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset; partitions without one start at 0."""
-    joined = records.join(starts.select("partition_id", "start_offset"), "partition_id", "left")
+    """Records at or after their partition's start offset; partitions without one start at 0.
+
+    There is one start per partition, so they are broadcast and records stay where they are.
+    """
+    joined = records.join(F.broadcast(starts.select("partition_id", "start_offset")), "partition_id", "left")
     return joined.filter(F.col("offset_id") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
 
 

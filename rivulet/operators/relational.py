@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import checkpoint_root
+
+
 def all_values(df: DataFrame, column: str) -> Column:
     """The distinct values of ``column`` as one array, computed by a subquery of the plan that uses it.
 
@@ -34,36 +37,21 @@ def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_
         F.sort_array(F.collect_list(F.when(F.col("_side") == 1, F.col("_v")))).alias(right_name))
 
 
-def global_positions(df: DataFrame, order_col: str, out: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add the 1-based rank of each row in ascending ``order_col`` order (values distinct).
+def in_order(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` with ``name``: the 1-based position of each row when all are sorted by ``order``.
 
-    Rows are range-partitioned and sorted, numbered within their partition, and shifted by the
-    number of rows in earlier partitions, taken from a per-partition count table whose size is
-    the number of partitions, not the number of rows; no task sees more than its own range.
+    Rows are dealt into ranges of the order, one per task, and numbered within their range. The ranges
+    are saved first, so that the sizes of earlier ranges and the numbers belong to the same ranges.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1))).alias("_before"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_before"))
+    ranges = saved(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_n"))  # one row per task
+    starts = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_start"))
+    nth = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.withColumn("_nth", nth).join(F.broadcast(starts), "_range").select(
+        *df.columns, (F.col("_start") + F.col("_nth")).alias(name))
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed in the session's shared folder, for rows that a plan uses more than once.
-
-    A session without such a folder computes them again for each use, with the same result.
-    """
-    from rivulet.session import checkpoint_root
-
-    context = df.sparkSession.sparkContext
-    try:
-        folder = checkpoint_root(df.sparkSession)
-    except RuntimeError:
-        return df
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    """``df`` checkpointed in the session's shared folder, for rows that a plan uses more than once."""
+    checkpoint_root(df.sparkSession)  # sets the folder if need be
     return df.checkpoint()

@@ -280,9 +280,13 @@ def review_monitor(spark: SparkSession, base: str, batch_seconds: int = ALARM_BA
     reviews = spam_verdict(monitored_reviews(spark, base), "review", rules).filter(F.col("verdict") == "clean")
     kw = keywords(spark, base)
     fired = alarms.threshold_alarms(_batch_hits(tokenised(reviews, spark, base), kw, batch_seconds), kw)
-    rule_meta = alarms.active_rules(read_table(spark, base, "alarm_rules")).select("rule_id", "rule_name", "words")
-    games = read_table(spark, base, "games").select("game_id", "game_name")
-    return (fired.join(rule_meta, "rule_id").join(games, "game_id", "left")
+    return alarm_table_rows(fired, alarms.active_rules(read_table(spark, base, "alarm_rules")), read_table(spark, base, "games"))
+
+
+def alarm_table_rows(fired: DataFrame, rules: DataFrame, games: DataFrame) -> DataFrame:
+    """Alarms with the names of their rule and game, in the layout of the alarm table."""
+    return (fired.join(rules.select("rule_id", "rule_name", "words"), "rule_id")
+            .join(games.select("game_id", "game_name"), "game_id", "left")
             .select("batch_start", "game_id", "game_name", "words", "words_freq", "rule_id", "rule_name",
                     "score", "has_sent", "is_problem"))
 

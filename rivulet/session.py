@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -32,12 +34,16 @@ def build_session(master: str = "local[*]", app: str = "rivulet", shuffle_partit
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs never
-    fall back to a machine-local folder: a missing setting is an error.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A session that runs on
+    this machine alone gets a temporary folder if there is none. On a cluster that would not be shared,
+    so a missing setting is an error there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="rivulet-shared-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")

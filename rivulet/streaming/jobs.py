@@ -10,18 +10,22 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.records import behaviour_events, parse_behaviour, parse_contact, validate_reviews
 from rivulet.functions.segment import segmenter_for
-from rivulet.functions.timefmt import month_text, utc_date
+from rivulet.functions.timefmt import floor_to_seconds, month_text, utc_date
 from rivulet.operators import alarms, cells as cell_ops, history as hist
-from rivulet.operators.spam import spam_verdict
-from rivulet.operators.words import rank_words, word_counts
+from rivulet.operators.keyed_state import Strategy, next_states
+from rivulet.operators.offset_ranges import SEEN, with_records, with_seen
+from rivulet.operators.relational import in_order
+from rivulet.operators.spam import expand_rules, spam_verdict
+from rivulet.operators.words import word_counts
 from rivulet.plans.contacts import card
 from rivulet.plans.logs import parse_log_lines
+from rivulet.plans.reviews import alarm_table_rows
 from rivulet.session import checkpoint_root
 from rivulet.streaming.sinks import (Refreshing, batch_path, latest_per_key, read_batches, read_or_empty, write_batch,
                                      write_text_batch)
@@ -46,42 +50,54 @@ def start(stream: DataFrame, process, folder: str, trigger: dict | None = None,
     return writer.start()
 
 
-def _distinct(batch: DataFrame) -> DataFrame:
-    return batch.distinct()
+def start_on_new(feed: DataFrame, process, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """``start`` for topic feeds: ``process`` gets each record once, however late it or a copy arrives.
 
-
-def deduped_stream(feed: DataFrame) -> DataFrame:
-    """Drop replayed copies of a record, however late they or the record arrive.
-
-    The state keeps the key of every record read, so that no record is ever taken for too late; for
-    long runs, keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    The offsets processed so far are kept as ranges per partition under ``offsets``, written after the
+    batch's output. A batch that is replayed after a failure starts from the same ranges.
     """
-    return feed.dropDuplicates(["topic", "partition_id", "offset_id"])
+    def once(batch: DataFrame, batch_id: int) -> None:
+        seen = offsets_before(batch.sparkSession, folder, batch_id)
+        new = with_seen(batch.distinct(), seen).where("NOT seen").drop("seen").persist()
+        process(new, batch_id)
+        write_batch(with_records(seen, new), f"{folder}/offsets", batch_id)
+        new.unpersist()
+
+    return start(feed, once, folder, trigger)
 
 
-def _feed(feed: DataFrame, drop_copies: bool) -> DataFrame:
-    """The feed, with copies dropped across micro-batches if ``drop_copies``."""
-    return deduped_stream(feed) if drop_copies else feed
+def offsets_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The ranges of offsets processed before a batch."""
+    return read_or_empty(spark, batch_path(f"{folder}/offsets", batch_id - 1), SEEN)
 
 
 # --- log triage -----------------------------------------------------------------------------
 
 def log_file_lines(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of log lines from files ``<log_dir>/<host>/<yyyyMMdd>.log``; each file is read once.
+    """Stream of lines of files ``<log_dir>/<host>/<yyyyMMdd>.log``, to be numbered by ``with_line_numbers``.
 
-    Files are read whole so every line keeps its 1-based number; a final newline ends the last
-    line rather than starting an empty one, and carriage returns stay in the line.
+    Each file is read once, in pieces if it is large. Carriage returns stay in the line.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{log_dir.rstrip('/')}/*/*.log").select(F.col("value"), F.col("_metadata.file_path").alias("path"))
-    parts = F.split(F.col("path"), "/")
-    body = F.regexp_replace("value", "\\n\\z", "")
-    return files.select(
-        F.element_at(parts, -2).alias("host"), F.element_at(parts, -1).alias("file_name"),
-        F.posexplode(F.split(body, "\\n", -1)).alias("pos", "line")
-    ).select("host", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return reader.load(f"{log_dir.rstrip('/')}/*/*.log").select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("piece"))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """``host, file_name, line_no, line`` of file lines as they were read, numbered from 1 in each file.
+
+    ``lines`` has ``line, path`` and ``piece``, the place in the file at which its piece starts. Lines of a piece are
+    read in order, so the lines of earlier pieces are all that is missing to their numbers.
+    """
+    read = lines.withColumn("_id", F.monotonically_increasing_id())
+    pieces = read.groupBy("path", "piece").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("path").orderBy("piece")) - F.col("_n")
+    numbered = read.join(F.broadcast(pieces.withColumn("_earlier", earlier)), ["path", "piece"])  # one row per piece
+    parts = F.split("path", "/")
+    return numbered.select(F.element_at(parts, -2).alias("host"), F.element_at(parts, -1).alias("file_name"),
+                           (F.col("_earlier") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
 
 
 # SQL run on each parsed micro-batch of log lines (registered as the view ``log_batch``).
@@ -99,12 +115,14 @@ def log_triage_stream(spark: SparkSession, log_dir: str, folder: str, trigger: d
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_log_lines(batch).persist()
+        lines = batch.persist()  # both uses need the same pieces
+        parsed = parse_log_lines(with_line_numbers(lines)).persist()
         write_batch(parsed.filter(F.col("status") != "ok").select("host", "file_name", "line_no", "line"),
                     f"{folder}/rejects", batch_id)
         parsed.createOrReplaceTempView("log_batch")
         write_batch(batch.sparkSession.sql(IMPORTANT_LINES_SQL), f"{folder}/important", batch_id)
         parsed.unpersist()
+        lines.unpersist()
 
     return start(log_file_lines(spark, log_dir), process, folder, trigger)
 
@@ -156,8 +174,7 @@ def snapshot_histories(spark: SparkSession, folder: str, upto: int) -> None:
 
 def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, initial: DataFrame | None = None,
                           now: datetime | None = None, window: timedelta = timedelta(hours=72), cap: int = 25,
-                          snapshot_every: int = 50, trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
+                          snapshot_every: int = 50, trigger: dict | None = None) -> StreamingQuery:
     """Merge each batch of behaviour records into the stored histories of the users it touches.
 
     ``initial`` (user_id, history, expires_at) seeds the state as batch -1. Each batch writes new
@@ -169,7 +186,7 @@ def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, ini
         write_batch(initial.select("user_id", "history", "expires_at"), f"{folder}/state", -1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_behaviour(_distinct(batch)).persist()
+        parsed = parse_behaviour(batch).persist()
         write_batch(parsed.filter(F.col("status") != "ok").drop("ts_ms", "user_id", "item"),
                     f"{folder}/rejects", batch_id)
         events = parsed.filter(F.col("status") == "ok").select("user_id", "item", F.col("ts_ms").alias("ts"))
@@ -183,7 +200,37 @@ def history_update_stream(spark: SparkSession, feed: DataFrame, folder: str, ini
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             snapshot_histories(spark, folder, batch_id)
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+    return start_on_new(feed, process, folder, trigger)
+
+
+# --- keyed state with strategies of the user ---------------------------------------------------
+
+def _state_schema(events: DataFrame, strategy: Strategy) -> str:
+    return ", ".join([*(f"`{k}` {events.schema[k].dataType.simpleString()}" for k in strategy.keys), "state array<bigint>"])
+
+
+def keyed_state_stream(spark: SparkSession, feed: DataFrame, folder: str, strategy: Strategy, parse=behaviour_events,
+                       batch_seconds: int = 3, snapshot_every: int = 50, trigger: dict | None = None) -> StreamingQuery:
+    """Run a strategy over a feed; ``parse`` turns records into rows with the strategy's columns.
+
+    Each micro-batch is cut into arrival batches of ``batch_seconds``, as in the job over a table, and writes the new
+    states of the keys it touched. ``keyed_states`` reads the current ones, also after a restart.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        events = parse(batch)
+        schema, keys = _state_schema(events, strategy), list(strategy.keys)
+        before = current_state(spark, folder, schema, keys, before=batch_id)
+        write_batch(next_states(events, strategy, before, batch_seconds), f"{folder}/state", batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            snapshot_state(spark, folder, schema, keys, batch_id)
+
+    return start_on_new(feed, process, folder, trigger)
+
+
+def keyed_states(spark: SparkSession, folder: str, strategy: Strategy) -> DataFrame:
+    """The current state of every key: the key columns and ``state``."""
+    schema = read_batches(spark, f"{folder}/state").drop("batch_id").schema
+    return current_state(spark, folder, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), list(strategy.keys))
 
 
 # --- comment dictionary counts -------------------------------------------------------------
@@ -194,8 +241,7 @@ def dictionary_segmenter(dict_df_loader) -> Refreshing:
 
 
 def daily_word_frequency_stream(spark: SparkSession, feed: DataFrame, dict_loader, folder: str,
-                                refresh_seconds: float = 300, trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
+                                refresh_seconds: float = 300, trigger: dict | None = None) -> StreamingQuery:
     """Per batch, comments containing each dictionary word per UTC day, kept as additive deltas.
 
     The dictionary is re-read once it is ``refresh_seconds`` old. ``daily_word_frequency_table``
@@ -204,13 +250,13 @@ def daily_word_frequency_stream(spark: SparkSession, feed: DataFrame, dict_loade
     seg = Refreshing(dictionary_segmenter(dict_loader), refresh_seconds)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        recs = _distinct(batch).filter(F.col("msg_value") != "")
+        recs = batch.filter(F.col("msg_value") != "")
         words = recs.select(utc_date("broker_ts").alias("day"),
                             F.explode(F.array_distinct(seg.get().dictionary_tokens("msg_value"))).alias("word"))
         deltas = words.groupBy("word", "day").agg(F.count("*").alias("doc_count"))
         write_batch(deltas.withColumn("month", month_text("day")), f"{folder}/deltas", batch_id)
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+    return start_on_new(feed, process, folder, trigger)
 
 
 def daily_word_frequency_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,18 +265,41 @@ def daily_word_frequency_table(spark: SparkSession, folder: str) -> DataFrame:
         "word", "day", "doc_count", "month")
 
 
-DAILY_SCHEMA = "word string, day date, doc_count bigint, month string"
+MONTH_SCHEMA = "word string, day date, doc_count bigint, month string, upto int"
+
+
+def _newest_months(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of each month; ``upto`` is the last batch in it."""
+    table = read_or_empty(spark, table_path, MONTH_SCHEMA).select(
+        "word", "day", "doc_count", F.col("month").cast("string").alias("month"), "upto")
+    newest = table.groupBy("month").agg(F.max("upto").alias("upto"))
+    return table.join(F.broadcast(newest), ["month", "upto"])  # one row per month
 
 
 def compact_daily_word_frequency(spark: SparkSession, folder: str, table_path: str) -> None:
-    """Write the summed counts as a table partitioned by month, unique on (word, day)."""
-    (daily_word_frequency_table(spark, folder).repartition("month").write.mode("overwrite")
-     .partitionBy("month").parquet(table_path))
+    """Add the counts of new batches to a table partitioned by month, unique on (word, day).
+
+    Only months with new counts are written, as a new version beside the old one. Without new batches
+    nothing changes, so the job can be repeated at any time.
+    """
+    old = _newest_months(spark, table_path)
+    done = old.select("month", "upto").distinct()
+    new = read_batches(spark, f"{folder}/deltas", "word string, day date, doc_count bigint, month string").withColumn(
+        "month", F.col("month").cast("string"))
+    new = new.join(F.broadcast(done), "month", "left").where(F.col("batch_id") > F.coalesce("upto", F.lit(-1))).drop("upto").persist()
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        kept = old.join(new.select("month").distinct(), "month", "left_semi")
+        columns = ["word", "day", "doc_count", "month"]
+        months = kept.select(*columns).unionByName(new.select(*columns)).groupBy("word", "day", "month").agg(
+            F.sum("doc_count").alias("doc_count"))
+        months.withColumn("upto", F.lit(last)).write.mode("append").partitionBy("month", "upto").parquet(table_path)
+    new.unpersist()
 
 
 def read_daily_word_frequency(spark: SparkSession, table_path: str) -> DataFrame:
-    """The compacted table, with ``month`` kept as 'yyyyMM' text."""
-    return spark.read.schema(DAILY_SCHEMA).parquet(table_path).select("word", "day", "doc_count", "month")
+    """The compacted table: word, day, doc_count and the month as 'yyyyMM' text."""
+    return _newest_months(spark, table_path).select("word", "day", "doc_count", "month")
 
 
 # --- threshold alarms -----------------------------------------------------------------------
@@ -239,45 +308,38 @@ COUNTER_SCHEMA = "game_id int, rule_id int, keyword string, count bigint"
 
 
 def threshold_alarm_stream(spark: SparkSession, reviews_feed: DataFrame, folder: str, rules_loader, games_loader,
-                           dict_loader, rule_refresh_seconds: float = 1800, game_refresh_seconds: float = 3600,
-                           trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
-    """Carry rule keyword counts across micro-batches and append an alarm row when a rule fires.
+                           dict_loader, spam_loader=None, batch_seconds: int = 3, rule_refresh_seconds: float = 1800,
+                           game_refresh_seconds: float = 3600, trigger: dict | None = None) -> StreamingQuery:
+    """The review monitor as one stream: raw review messages in, rows of the alarm table out.
+
+    Reviews are validated, kept for monitored games, screened by the spam gate if ``spam_loader`` gives its
+    patterns, and cut into tokens. Keyword counts carry across micro-batches, each of which is cut into arrival
+    batches of ``batch_seconds``; a rule that reaches its threshold after one of them gives an alarm row.
 
     Counters are small (one row per active rule keyword), so each batch writes the whole counter
     table as its state. Rules are re-read every ``rule_refresh_seconds``: surviving
     (game, rule, keyword) counters keep their counts, new ones start at 0, removed ones go.
     """
-    rules = Refreshing(lambda: alarms.rule_keywords(rules_loader()), rule_refresh_seconds)
-    games = Refreshing(lambda: games_loader().filter(F.col("monitored")).select("game_id"), game_refresh_seconds)
+    rules = Refreshing(lambda: alarms.active_rules(rules_loader()), rule_refresh_seconds)
+    games = Refreshing(lambda: games_loader().filter(F.col("monitored")).select("game_id", "game_name"), game_refresh_seconds)
     seg = Refreshing(dictionary_segmenter(dict_loader), rule_refresh_seconds)
+    spam = Refreshing(lambda: expand_rules(spark, spam_loader())[0], rule_refresh_seconds) if spam_loader else None
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        kw = rules.get()
-        reviews = validate_reviews(_distinct(batch)).filter(F.col("status") == "ok")
-        reviews = reviews.join(games.get(), "game_id", "left_semi")
+        kw = alarms.rule_keywords(rules.get())
+        reviews = validate_reviews(batch).filter(F.col("status") == "ok").join(games.get().select("game_id"), "game_id", "left_semi")
+        if spam:
+            reviews = spam_verdict(reviews, "review", spam.get()).filter(F.col("verdict") == "clean")
         reviews = reviews.withColumn("tokens", seg.get().tokens(F.regexp_replace("review", "\t", " ")))
-        hits = alarms.keyword_hits(reviews, kw).groupBy("rule_id", "keyword").agg(F.count("*").alias("hits"))
-        prev = read_or_empty(spark, batch_path(f"{folder}/state", batch_id - 1), COUNTER_SCHEMA)
-        counters = (kw.select("game_id", "rule_id", "keyword", "rule_type", "threshold")
-                    .join(prev.select("game_id", "rule_id", "keyword", "count"), ["game_id", "rule_id", "keyword"], "left")
-                    .join(hits, ["rule_id", "keyword"], "left")
-                    .withColumn("count", F.coalesce("count", F.lit(0)) + F.coalesce("hits", F.lit(0)))
-                    .drop("hits")).persist()
-        per_rule = counters.groupBy("rule_id", "game_id", "rule_type", "threshold").agg(
-            F.sum("count").alias("_total"), F.count("*").alias("_n"),
-            F.array_sort(F.collect_list(F.struct("keyword", "count"))).alias("_kw"))
-        scored = per_rule.withColumn("score", alarms.score_expr("rule_type", "_total", "_n"))
-        fired = scored.filter(F.col("score") >= F.col("threshold"))
-        freq = F.array_join(F.transform("_kw", lambda e: F.concat(e["keyword"], F.lit(":"), e["count"].cast("string"), F.lit(" "))), "")
-        write_batch(fired.select(F.lit(batch_id).alias("batch"), "game_id", "rule_id", "score", freq.alias("words_freq"),
-                                 F.lit(0).alias("has_sent"), F.lit(-1).alias("is_problem")), f"{folder}/alarms", batch_id)
-        reset = counters.join(fired.select("rule_id"), "rule_id", "left_anti").unionByName(
-            counters.join(fired.select("rule_id"), "rule_id").withColumn("count", F.lit(0).cast("bigint")))
-        write_batch(reset.select("game_id", "rule_id", "keyword", "count"), f"{folder}/state", batch_id)
-        counters.unpersist()
-
-    return start(_feed(reviews_feed, drop_copies), process, folder, trigger)
+        reviews = reviews.withColumn("batch_start", floor_to_seconds("broker_ts", batch_seconds))
+        hits = alarms.keyword_hits(reviews, kw, keep=("batch_start",)).groupBy("rule_id", "batch_start", "keyword").agg(
+            F.count("*").alias("hits"))
+        before = read_or_empty(spark, batch_path(f"{folder}/state", batch_id - 1), COUNTER_SCHEMA)
+        fired, counters = alarms.carried_alarms(hits, kw, before)
+        write_batch(alarm_table_rows(fired, rules.get(), games.get()), f"{folder}/alarms", batch_id)
+        write_batch(counters, f"{folder}/state", batch_id)
+
+    return start_on_new(reviews_feed, process, folder, trigger)
 
 
 # --- contacts, word counts, cells -----------------------------------------------------------
@@ -288,8 +350,7 @@ PROFILE_SCHEMA = ("name string, address string, address_at struct<broker_ts:time
 
 
 def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, snapshot_every: int = 50,
-                           trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Upsert one profile per person per batch: the latest address and phone replace older ones.
 
     Each side keeps the arrival position (broker_ts, partition_id, offset_id) of its value, so a
@@ -297,7 +358,7 @@ def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, sn
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        c = parse_contact(_distinct(batch)).filter(F.col("kind").isNotNull())
+        c = parse_contact(batch).filter(F.col("kind").isNotNull())
         at = F.struct("broker_ts", "partition_id", "offset_id")
         new = c.groupBy("name").agg(
             F.max_by(F.when(F.col("kind") == "address", F.col("payload")), F.when(F.col("kind") == "address", at)).alias("address"),
@@ -323,7 +384,7 @@ def contact_profile_stream(spark: SparkSession, feed: DataFrame, folder: str, sn
         if snapshot_every and (batch_id + 1) % snapshot_every == 0:
             snapshot_state(spark, folder, PROFILE_SCHEMA, ["name"], batch_id)
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+    return start_on_new(feed, process, folder, trigger)
 
 
 def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,12 +392,11 @@ def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return current_state(spark, folder, PROFILE_SCHEMA, ["name"]).select("name", "address", "phone", "updated_at")
 
 
-def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
+def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
     """Join addresses and phones arriving in the same micro-batch; write the batch's cards as text."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        c = parse_contact(_distinct(batch)).persist()
+        c = parse_contact(batch).persist()
         write_batch(c.filter(F.col("status") != "ok").select("partition_id", "offset_id", "msg_value"),
                     f"{folder}/rejects", batch_id)
         addr = c.filter(F.col("kind") == "address").select("name", F.col("payload").alias("address"))
@@ -345,32 +405,40 @@ def contact_card_stream(spark: SparkSession, feed: DataFrame, folder: str, trigg
                          f"{folder}/cards", batch_id, "card")
         c.unpersist()
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+    return start_on_new(feed, process, folder, trigger)
+
+
+LEDGER_SCHEMA = "topic string, partition_id int, from_offset bigint, until_offset bigint"
 
 
-def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
-    """Per micro-batch: ranked word counts as a text directory, then the batch's offset ledger.
+def word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per micro-batch: ranked word counts and the batch's offset ledger, as text lines of one output.
 
-    The ledger (topic, partition_id, from_offset, until_offset) is written after the counts, so a
-    ledger entry means its batch's output is complete; ``saved_offsets`` reads it back for a
-    restart at exactly those positions.
+    Both are written by one job, so neither exists without the other. ``ranked_word_counts`` and
+    ``saved_offsets`` read them back, the latter for a restart at exactly those positions.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        recs = _distinct(batch).persist()
-        if recs.isEmpty():
-            recs.unpersist()
+        if batch.isEmpty():
             return
-        counts = rank_words(word_counts(recs.filter(F.col("msg_value").isNotNull()), "msg_value"))
-        line = F.concat_ws("\t", "word", F.col("cnt").cast("string"), F.col("rnk").cast("string"))
-        write_text_batch(counts.select(line.alias("line")), f"{folder}/counts", batch_id, "line")
-        ledger = recs.groupBy("topic", "partition_id").agg(
+        counts = word_counts(batch.filter(F.col("msg_value").isNotNull()), "msg_value")
+        ranked = in_order(counts, [F.desc("cnt"), F.asc("word")], "rnk")
+        ledger = batch.groupBy("topic", "partition_id").agg(
             F.min("offset_id").alias("from_offset"), (F.max("offset_id") + 1).alias("until_offset"))
-        write_batch(ledger, f"{folder}/ledger", batch_id)
-        recs.unpersist()
+        lines = ranked.select(F.lit("counts").alias("kind"), F.concat_ws("\t", "word", "cnt", "rnk").alias("value")).unionByName(
+            ledger.select(F.lit("ledger").alias("kind"), F.to_json(F.struct("*")).alias("value")))
+        write_batch(lines, f"{folder}/output", batch_id, "text", partition_by=("kind",))
+
+    return start_on_new(feed, process, folder, trigger)
+
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+def ranked_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``batch_id, word, cnt, rnk`` of every micro-batch."""
+    f = F.split(F.col("value"), "\t")
+    lines = read_batches(spark, f"{folder}/output", "value string, kind string", "text").where("kind = 'counts'")
+    # A word may hold tabs itself; the count and the rank are the last two fields.
+    word = F.array_join(F.slice(f, F.lit(1), F.size(f) - 2), "\t")
+    return lines.select("batch_id", word.alias("word"), F.element_at(f, -2).cast("long").alias("cnt"), F.element_at(f, -1).cast("int").alias("rnk"))
 
 
 def socket_word_count_stream(spark: SparkSession, host: str, port: int, folder: str,
@@ -396,20 +464,20 @@ def socket_word_count_stream(spark: SparkSession, host: str, port: int, folder:
 
 def saved_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per (topic, partition_id), the offset to resume from: the largest committed until_offset."""
-    ledger = read_batches(spark, f"{folder}/ledger", "topic string, partition_id int, from_offset bigint, until_offset bigint")
+    lines = read_batches(spark, f"{folder}/output", "value string, kind string", "text").where("kind = 'ledger'")
+    ledger = lines.select(F.inline(F.array(F.from_json("value", LEDGER_SCHEMA))))
     return ledger.groupBy("topic", "partition_id").agg(F.max("until_offset").alias("start_offset"))
 
 
 def cell_word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, batch_seconds: int = 2,
-                           trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Write each batch's word counts as new cell versions (version = batch end in epoch ms).
 
     Empty batches write nothing; a replayed batch rewrites the same versions.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        recs = _distinct(batch).filter(F.col("msg_value").isNotNull())
+        recs = batch.filter(F.col("msg_value").isNotNull())
         if recs.isEmpty():
             return
         counts = word_counts(recs, "msg_value", drop_empty=True)
@@ -418,48 +486,48 @@ def cell_word_count_stream(spark: SparkSession, feed: DataFrame, folder: str, ba
         write_batch(cell_ops.as_cells(counts, "word", "cf", "count", F.lit(version), F.col("cnt")),
                     f"{folder}/cells", batch_id)
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+    return start_on_new(feed, process, folder, trigger)
 
 
 # --- reviews --------------------------------------------------------------------------------
 
-def review_intake_stream(spark: SparkSession, feed: DataFrame, folder: str, spam_rules, trigger: dict | None = None,
-        drop_copies: bool = False) -> StreamingQuery:
+def review_intake_stream(spark: SparkSession, feed: DataFrame, folder: str, spam_rules, trigger: dict | None = None) -> StreamingQuery:
     """Validate and gate each batch of raw reviews, quarantining rejects by UTC day.
 
-    Intake totals are gathered with ``observe`` during the same pass that writes accepted reviews
-    and stored per batch under ``metrics``. ``records`` counts every row read, copies included, so
-    copies are removed only within a batch unless ``drop_copies`` is given.
+    Intake totals are gathered with ``observe`` while the batch is validated, and stored per batch under
+    ``metrics``. ``records`` counts every row read, copies included; everything else counts a record once, also
+    if a copy arrives in a later batch.
     """
     from pyspark.sql import Observation
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        v = validate_reviews(batch.dropDuplicates(["partition_id", "offset_id"]))
+        seen = offsets_before(spark, folder, batch_id)
+        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
         obs = Observation(f"intake_{batch_id}")
-        ok = F.col("status") == "ok"
-        observed = v.observe(obs, F.count(F.lit(1)).alias("distinct_records"),
-                             F.sum(ok.cast("int")).alias("accepted"),
-                             F.sum(F.when(ok, F.length("review"))).alias("accepted_chars")).persist()
-        gated = spam_verdict(observed.filter(F.col("is_message")), "raw_review", spam_rules)
-        day = utc_date("broker_ts")
-        write_batch(observed.filter(~ok).select("partition_id", "offset_id", "msg_value", "broker_ts", "status",
-                                                day.alias("day")), f"{folder}/quarantine", batch_id, partition_by=("day",))
+        new, ok = ~F.col("seen"), F.col("status") == "ok"
+        observed = with_seen(validate_reviews(counted), seen).observe(
+            obs, F.sum("copies").alias("records"), F.count_if(new).alias("distinct_records"), F.count_if(new & ok).alias("accepted"),
+            F.sum(F.when(new & ok, F.length("review"))).alias("accepted_chars")).persist()
+        fresh = observed.where(new)
+        day = utc_date("broker_ts").alias("day")
+        write_batch(fresh.filter(~ok).select("partition_id", "offset_id", "msg_value", "broker_ts", "status", day),
+                    f"{folder}/quarantine", batch_id, partition_by=("day",))
+        gated = spam_verdict(fresh.filter(F.col("is_message")), "raw_review", spam_rules)
         write_batch(gated.filter(F.col("verdict") != "clean").select(
-            "partition_id", "offset_id", "broker_ts", "verdict", "pattern_id", "topic", day.alias("day")),
+            "partition_id", "offset_id", "broker_ts", "verdict", "pattern_id", "topic", day),
             f"{folder}/spam_quarantine", batch_id, partition_by=("day",))
-        m = obs.get
-        spark.createDataFrame([(batch.count(), m["distinct_records"], m["accepted"] or 0, m["accepted_chars"] or 0)],
-                              "records long, distinct_records long, accepted long, accepted_chars long") \
-            .write.mode("overwrite").parquet(batch_path(f"{folder}/metrics", batch_id))
+        totals = {name: obs.get[name] or 0 for name in ("records", "distinct_records", "accepted", "accepted_chars")}
+        write_batch(spark.createDataFrame([tuple(totals.values())], ", ".join(f"{name} long" for name in totals)),
+                    f"{folder}/metrics", batch_id)
+        write_batch(with_records(seen, fresh), f"{folder}/offsets", batch_id)
         observed.unpersist()
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+    return start(feed, process, folder, trigger)
 
 
 def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, games_loader, dict_loader,
                             kafka_servers: str | None = None, topic: str = "tokenised_reviews",
-                            game_refresh_seconds: float = 3600, trigger: dict | None = None,
-        drop_copies: bool = True) -> StreamingQuery:
+                            game_refresh_seconds: float = 3600, trigger: dict | None = None) -> StreamingQuery:
     """Publish one keyed JSON message per accepted review of a monitored game.
 
     The monitored-game lookup is re-read hourly. Messages go to Kafka when ``kafka_servers`` is
@@ -470,7 +538,7 @@ def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, g
     seg = Refreshing(dictionary_segmenter(dict_loader), 300)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        v = validate_reviews(_distinct(batch))
+        v = validate_reviews(batch)
         g = games.get().withColumn("_monitored", F.lit(True))
         j = v.join(g, "game_id", "left").persist()
         reason = F.when(F.col("status") != "ok", F.col("status")).when(F.col("_monitored").isNull(), "unmonitored_game")
@@ -488,73 +556,70 @@ def tokenised_review_stream(spark: SparkSession, feed: DataFrame, folder: str, g
             write_batch(out, f"{folder}/messages", batch_id)
         j.unpersist()
 
-    return start(_feed(feed, drop_copies), process, folder, trigger)
+    return start_on_new(feed, process, folder, trigger)
 
 
 # --- running counts and windows -------------------------------------------------------------
 
-RUNNING_SCHEMA = "partition_id int, offset_id bigint, item bigint, running bigint"
+TOTAL_SCHEMA = "item bigint, total bigint"
 
 
-def _count_in_arrival_order(key, batches, state):
-    """Per item: number each new event after the events seen in earlier micro-batches."""
-    import numpy as np
-    import pandas as pd
-
-    seen = state.get[0] if state.exists else 0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["broker_ts", "partition_id", "offset_id"])
-    running = seen + np.arange(1, len(pdf) + 1, dtype="int64")
-    if len(pdf):
-        state.update((int(running[-1]),))
-    yield pd.DataFrame({"partition_id": pdf["partition_id"].astype("int32"), "offset_id": pdf["offset_id"],
-                        "item": pdf["item"], "running": running})
-
-
-def running_count_stream(spark: SparkSession, feed: DataFrame, folder: str,
+def running_count_stream(spark: SparkSession, feed: DataFrame, folder: str, snapshot_every: int = 50,
                          trigger: dict | None = None) -> StreamingQuery:
     """One output row per behaviour event with the running event count of its item so far.
 
-    Keyed state (one count per item) lives in Spark's state store via
-    ``applyInPandasWithState``; items without new events output nothing.
+    The state is one count per item; items without new events output nothing.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    events = behaviour_events(deduped_stream(feed)).select("partition_id", "offset_id", "broker_ts", "item")
-    counted = events.groupBy("item").applyInPandasWithState(
-        _count_in_arrival_order, RUNNING_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
-    return start(counted, lambda df, batch_id: write_batch(df, f"{folder}/running", batch_id), folder, trigger)
-
-
-def item_total_stream(spark: SparkSession, feed: DataFrame, folder: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """After each micro-batch, the running event total of every item seen so far (complete mode)."""
-    events = behaviour_events(deduped_stream(feed))
-    totals = events.groupBy("item").agg(F.count("*").alias("total"))
-    writer = (totals.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: write_batch(df, f"{folder}/totals", batch_id))
-              .option("checkpointLocation", f"{folder}/_checkpoint")
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        events = behaviour_events(batch).select("partition_id", "offset_id", "broker_ts", "item").persist()
+        before = current_state(spark, folder, TOTAL_SCHEMA, ["item"], before=batch_id).join(
+            events.select("item").distinct(), "item", "left_semi")
+        arrival = Window.partitionBy("item").orderBy("broker_ts", "partition_id", "offset_id")
+        running = events.withColumn("_nth", F.row_number().over(arrival)).join(before, "item", "left").select(
+            "partition_id", "offset_id", "item", (F.coalesce("total", F.lit(0)) + F.col("_nth")).cast("bigint").alias("running"))
+        write_batch(running, f"{folder}/running", batch_id)
+        new = events.groupBy("item").agg(F.count("*").alias("total"))
+        write_batch(_added(before, new, ["item"], "total"), f"{folder}/state", batch_id)
+        events.unpersist()
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            snapshot_state(spark, folder, TOTAL_SCHEMA, ["item"], batch_id)
 
+    return start_on_new(feed, process, folder, trigger)
 
-def sliding_line_count_stream(spark: SparkSession, feed: DataFrame, folder: str,
-                              trigger: dict | None = None) -> StreamingQuery:
+
+def _added(old: DataFrame, new: DataFrame, keys: list[str], column: str) -> DataFrame:
+    return old.select(*keys, column).unionByName(new.select(*keys, column)).groupBy(*keys).agg(F.sum(column).alias(column))
+
+
+def item_total_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """After each micro-batch, the running event total of every item seen so far, changed or not."""
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = read_or_empty(spark, batch_path(f"{folder}/totals", batch_id - 1), TOTAL_SCHEMA)
+        new = behaviour_events(batch).groupBy("item").agg(F.count("*").alias("total"))
+        write_batch(_added(before, new, ["item"], "total"), f"{folder}/totals", batch_id)
+
+    return start_on_new(feed, process, folder, trigger)
+
+
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, line string, cnt bigint"
+
+
+def sliding_line_count_stream(spark: SparkSession, feed: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
     """Identical comment lines per 20-second window sliding every 10 seconds, by arrival time.
 
-    Runs in update mode: each batch writes the windows it changed, and ``sliding_line_counts``
-    reads the newest count of every (window, line).
+    Each batch writes what it adds to its windows, so no window is kept as state, and a line that comes late
+    corrects a window long closed. ``sliding_line_counts`` adds up.
     """
-    recs = deduped_stream(feed).filter(F.col("msg_value").isNotNull())
-    counted = recs.groupBy(F.window("broker_ts", "20 seconds", "10 seconds").alias("w"),
-                           F.col("msg_value").alias("line")).agg(F.count("*").alias("cnt"))
-    out = counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "line", "cnt")
-    writer = (out.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, f"{folder}/windows", batch_id))
-              .option("checkpointLocation", f"{folder}/_checkpoint")
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    def process(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.filter(F.col("msg_value").isNotNull())
+        counted = lines.groupBy(F.window("broker_ts", "20 seconds", "10 seconds").alias("w"), F.col("msg_value").alias("line")).agg(
+            F.count("*").alias("cnt"))
+        write_batch(counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "line", "cnt"),
+                    f"{folder}/windows", batch_id)
+
+    return start_on_new(feed, process, folder, trigger)
 
 
 def sliding_line_counts(spark: SparkSession, folder: str) -> DataFrame:
-    log = read_batches(spark, f"{folder}/windows", "window_start timestamp, window_end timestamp, line string, cnt bigint")
-    return latest_per_key(log, ["window_start", "line"]).drop("batch_id")
+    added = read_batches(spark, f"{folder}/windows", WINDOW_SCHEMA)
+    return added.groupBy("window_start", "window_end", "line").agg(F.sum("cnt").alias("cnt"))

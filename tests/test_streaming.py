@@ -6,12 +6,15 @@ replay them through file streams.
 
 import datetime as dt
 import os
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rivulet.operators import alarms
+from rivulet.operators.offset_ranges import SEEN, with_records, with_seen
+from rivulet.operators.words import word_counts
 from rivulet.plans import behaviour, comments, contacts, logs, reviews
 from rivulet.sources.feeds import feed_file_stream
 from rivulet.sources.tables import read_table
@@ -25,10 +28,18 @@ FOLDER = data_dir("sf0.01")
 UTC = dt.timezone.utc
 
 
-def split_by_week(table: str, out_dir: str) -> list[str]:
-    """Write the table's rows as one parquet file per arrival week, in arrival order."""
+def split_by_week(table: str, out_dir: str, late: bool) -> list[str]:
+    """Write the table's rows as one parquet file per arrival week, in arrival order.
+
+    With ``late``, partition 0 lags by weeks and comes with the last file, which also repeats many earlier records.
+    """
     t = pq.read_table(f"{FOLDER}/{table}.parquet")
     week = [(ts.as_py() - dt.datetime(2024, 3, 1, tzinfo=UTC)).days // 7 for ts in t.column("broker_ts")]
+    if late:
+        last = max(week)
+        again = t.filter(pa.compute.equal(pa.compute.bit_wise_and(t.column("offset_id"), 3), 0))
+        week = [last if p == 0 else w for p, w in zip(t.column("partition_id").to_pylist(), week)] + [last] * len(again)
+        t = pa.concat_tables([t, again])
     t = t.append_column("_week", pa.array(week))
     paths = []
     for w in sorted(set(week)):
@@ -39,10 +50,10 @@ def split_by_week(table: str, out_dir: str) -> list[str]:
     return paths
 
 
-def staged_stream(spark, table, scratch, limit=None):
+def staged_stream(spark, table, scratch, late=False):
     src = os.path.join(scratch, "in")
     os.makedirs(src, exist_ok=True)
-    files = split_by_week(table, src)
+    files = split_by_week(table, src, late)
     schema = read_table(spark, FOLDER, table).schema
     return src, files, schema
 
@@ -52,7 +63,7 @@ def rows(df):
 
 
 def test_history_stream_matches_batch_and_survives_restart(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "behaviour_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "behaviour_feed", scratch_dir, late=True)
     hidden = os.path.join(scratch_dir, "later")
     os.makedirs(hidden)
     for f in files[2:]:
@@ -76,15 +87,27 @@ def test_history_stream_matches_batch_and_survives_restart(spark, scratch_dir):
 
 
 def test_daily_word_frequency_stream_matches_batch(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir, late=True)
     folder = os.path.join(scratch_dir, "job")
     q = jobs.daily_word_frequency_stream(spark, feed_file_stream(spark, src, schema),
                                          lambda: read_table(spark, FOLDER, "dict_words"), folder)
     q.awaitTermination()
     table = os.path.join(scratch_dir, "table")
     jobs.compact_daily_word_frequency(spark, folder, table)
-    got = jobs.read_daily_word_frequency(spark, table)
-    assert rows(got) == rows(comments.daily_word_frequency(spark, FOLDER))
+    expected = rows(comments.daily_word_frequency(spark, FOLDER))
+    assert rows(jobs.read_daily_word_frequency(spark, table)) == expected
+
+    def files():
+        return sorted(os.path.join(d, f) for d, _, names in os.walk(table) for f in names)
+    before = files()
+    jobs.compact_daily_word_frequency(spark, folder, table)
+    assert files() == before, "nothing new, nothing written"
+    # Made up: a batch that adds to April only.
+    april = spark.createDataFrame([("词", dt.date(2024, 4, 2), 5, "202404")], "word string, day date, doc_count long, month string")
+    write_batch(april, f"{folder}/deltas", 99)
+    jobs.compact_daily_word_frequency(spark, folder, table)
+    assert {"month=202404" in f for f in set(files()) - set(before) if "month=" in f} == {True}
+    assert rows(jobs.read_daily_word_frequency(spark, table)) == sorted(expected + rows(april), key=repr)
 
 
 def test_batch_replay_replaces_output(spark, scratch_dir):
@@ -127,28 +150,84 @@ def test_contact_cards_join_within_batch_only(spark, scratch_dir):
     assert rows(got) == rows(expected)
 
 
-def test_threshold_alarm_stream_matches_fold(spark, scratch_dir):
+def test_review_monitor_stream_matches_batch_and_survives_restart(spark, scratch_dir):
     src, files, schema = staged_stream(spark, "review_feed", scratch_dir)
+    hidden = os.path.join(scratch_dir, "later.parquet")
+    os.rename(files[-1], hidden)
     folder = os.path.join(scratch_dir, "job")
-    q = jobs.threshold_alarm_stream(spark, feed_file_stream(spark, src, schema), folder,
-                                    lambda: read_table(spark, FOLDER, "alarm_rules"),
-                                    lambda: read_table(spark, FOLDER, "games"),
-                                    lambda: read_table(spark, FOLDER, "dict_words"))
-    q.awaitTermination()
-    got = read_batches(spark, f"{folder}/alarms").select("batch", "rule_id", "score", "words_freq")
-    kw = reviews.keywords(spark, FOLDER)
-    week = (F.floor((F.unix_seconds("broker_ts") - int(dt.datetime(2024, 3, 1, tzinfo=UTC).timestamp())) / (7 * 86400)))
-    tok = reviews._hit_reviews(spark, FOLDER).withColumn("batch_start", F.timestamp_seconds(week))
-    hits = alarms.keyword_hits(tok, kw, keep=("batch_start",)).groupBy("rule_id", "batch_start", "keyword").agg(
-        F.count("*").alias("hits"))
-    expected = alarms.threshold_alarms(hits, kw).select(
-        F.unix_seconds("batch_start").cast("int").alias("batch"), "rule_id", "score", "words_freq")
-    assert rows(got) == rows(expected)
-    assert got.count() > 0
+
+    def run():
+        jobs.threshold_alarm_stream(spark, feed_file_stream(spark, src, schema), folder,
+                                    *(lambda t=t: read_table(spark, FOLDER, t) for t in ("alarm_rules", "games", "dict_words", "spam_patterns"))
+                                    ).awaitTermination()
+    run()
+    os.rename(hidden, files[-1])
+    run()
+    expected = rows(reviews.review_monitor(spark, FOLDER))
+    assert rows(read_batches(spark, f"{folder}/alarms").drop("batch_id")) == expected and expected
+
+
+def test_counts_carry_on_and_follow_the_rules(spark):
+    """Rule 1 needs 5 hits; keyword 'old' is no longer its own, and rule 2 has no new hits."""
+    kw = spark.createDataFrame([(1, "a", 7, "r", 1, 5), (1, "b", 7, "r", 1, 5), (2, "a", 8, "s", 0, 9)],
+                               "rule_id int, keyword string, game_id int, rule_name string, rule_type int, threshold int")
+    counts = "game_id int, rule_id int, keyword string, count long"
+    carried = spark.createDataFrame([(7, 1, "a", 3), (7, 1, "old", 9), (8, 2, "a", 4)], counts)
+    hits = spark.createDataFrame([(1, dt.datetime(2024, 3, 1, 0, 0, s), "b", n) for s, n in [(0, 1), (3, 2), (6, 1)]],
+                                 "rule_id int, batch_start timestamp, keyword string, hits long")
+    fired, left = alarms.carried_alarms(hits, kw, carried)
+    assert [(r.batch_start.second, r.rule_id, r.score, r.words_freq) for r in fired.collect()] == [(3, 1, 6.0, "a:3 b:3 ")]
+    assert rows(left) == [(7, 1, "b", 1), (8, 2, "a", 4)]
+
+
+def test_keyed_state_stream_matches_batch_and_survives_restart(spark, scratch_dir):
+    src, files, schema = staged_stream(spark, "behaviour_feed", scratch_dir)
+    hidden = os.path.join(scratch_dir, "later.parquet")
+    os.rename(files[-1], hidden)
+    found = []
+    for strategy in behaviour.STRATEGIES:
+        folder = os.path.join(scratch_dir, strategy.name)
+        for file, target in ((None, None), (hidden, files[-1])):
+            if file:
+                os.rename(file, target)
+            jobs.keyed_state_stream(spark, feed_file_stream(spark, src, schema), folder, strategy, snapshot_every=2).awaitTermination()
+        os.rename(files[-1], hidden)
+        states = jobs.keyed_states(spark, folder, strategy)
+        item = F.col("item") if "item" in strategy.keys else F.lit(None)
+        found += rows(states.select(F.lit(strategy.name), "user_id", item, "state"))
+    assert sorted(found, key=repr) == rows(behaviour.keyed_state_strategy(spark, FOLDER))
+
+
+def test_processed_offsets_stay_few_ranges(spark):
+    seen = spark.createDataFrame([], SEEN)
+    layout = "topic string, partition_id int, offset_id long"
+    for batch in ([0, 1, 2, 5, 6], [4, 9, 1, 5], [3, 7, 8, 0]):
+        marked = with_seen(spark.createDataFrame([("t", 1, o) for o in batch] + [("t", 2, 5)], layout), seen)
+        new = marked.where("NOT seen").drop("seen")
+        assert {r.offset_id for r in new.where("partition_id = 1").collect()} == set(batch) - {
+            o for r in seen.where("partition_id = 1").collect() for a, b in zip(r.edges[::2], r.edges[1::2]) for o in range(a, b)}
+        seen = spark.createDataFrame(with_records(seen, new).collect(), SEEN)
+    assert rows(seen) == [("t", 1, (0, 10)), ("t", 2, (5, 6))]
+
+
+def test_large_log_files_keep_their_line_numbers(spark, scratch_dir):
+    """A file read in pieces of a few kilobytes gets the numbers of the whole file."""
+    os.makedirs(f"{scratch_dir}/logs/h1")
+    lines = [f"[warn]\tm\t{i}" + "x" * (i % 50) for i in range(3000)] + ["", "\r", "[error]\tm\tend"]
+    with open(f"{scratch_dir}/logs/h1/20240301.log", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        jobs.log_triage_stream(spark, f"{scratch_dir}/logs", f"{scratch_dir}/job").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = read_batches(spark, f"{scratch_dir}/job/important").orderBy("line_no").collect()
+    assert [(r.line_no, r.content) for r in got] == [(i + 1, line.split("\t")[2]) for i, line in enumerate(lines) if "\t" in line]
 
 
 def test_word_count_stream_ledger(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir, late=True)
     folder = os.path.join(scratch_dir, "job")
     jobs.word_count_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
     saved = {(r.topic, r.partition_id): r.start_offset for r in jobs.saved_offsets(spark, folder).collect()}
@@ -156,8 +235,14 @@ def test_word_count_stream_ledger(spark, scratch_dir):
     expected = {(r.topic, r.partition_id): r.m for r in feed.groupBy("topic", "partition_id").agg(
         (F.max("offset_id") + 1).alias("m")).collect()}
     assert saved == expected
-    lines = spark.read.text(f"{folder}/counts").count()
-    assert lines > 0
+    ranked = jobs.ranked_word_counts(spark, folder)
+    words = comments.comment_records(spark, FOLDER).filter(F.col("msg_value").isNotNull())
+    expected = word_counts(words, "msg_value").select("word", "cnt")
+    assert rows(ranked.groupBy("word").agg(F.sum("cnt").alias("cnt"))) == rows(expected)
+    for _, found in groupby(ranked.orderBy("batch_id", "rnk").collect(), lambda r: r.batch_id):
+        found = list(found)
+        assert [r.rnk for r in found] == list(range(1, len(found) + 1))
+        assert found == sorted(found, key=lambda r: (-r.cnt, r.word.encode()))
 
 
 def test_running_count_stream_matches_batch(spark, scratch_dir):
@@ -169,7 +254,7 @@ def test_running_count_stream_matches_batch(spark, scratch_dir):
 
 
 def test_item_total_stream_final_batch(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "behaviour_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "behaviour_feed", scratch_dir, late=True)
     folder = os.path.join(scratch_dir, "job")
     jobs.item_total_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
     log = read_batches(spark, f"{folder}/totals")
@@ -180,14 +265,14 @@ def test_item_total_stream_final_batch(spark, scratch_dir):
 
 
 def test_sliding_line_count_stream_matches_batch(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir, late=True)
     folder = os.path.join(scratch_dir, "job")
     jobs.sliding_line_count_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
     assert rows(jobs.sliding_line_counts(spark, folder)) == rows(comments.sliding_line_count(spark, FOLDER))
 
 
 def test_contact_profile_stream_matches_batch(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "contact_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "contact_feed", scratch_dir, late=True)
     folder = os.path.join(scratch_dir, "job")
     jobs.contact_profile_stream(spark, feed_file_stream(spark, src, schema), folder, snapshot_every=2).awaitTermination()
     assert rows(jobs.contact_profiles(spark, folder)) == rows(contacts.contact_profile_upsert(spark, FOLDER))
@@ -214,7 +299,7 @@ def test_review_intake_stream_quarantine_and_metrics(spark, scratch_dir):
 
 
 def test_tokenised_review_stream_matches_batch(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "review_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "review_feed", scratch_dir, late=True)
     folder = os.path.join(scratch_dir, "job")
     jobs.tokenised_review_stream(spark, feed_file_stream(spark, src, schema), folder,
                                  lambda: read_table(spark, FOLDER, "games"),
@@ -226,7 +311,7 @@ def test_tokenised_review_stream_matches_batch(spark, scratch_dir):
 
 
 def test_cell_word_count_stream_writes_versions(spark, scratch_dir):
-    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir)
+    src, files, schema = staged_stream(spark, "comment_feed", scratch_dir, late=True)
     folder = os.path.join(scratch_dir, "job")
     jobs.cell_word_count_stream(spark, feed_file_stream(spark, src, schema), folder).awaitTermination()
     puts = read_batches(spark, f"{folder}/cells")
