@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.timefmt import utc_date
+from rivulet.sources.feeds import kafka_messages
 
 
 def write_cards(cards: DataFrame, path: str) -> None:
@@ -29,3 +30,16 @@ def write_quarantine(rejects: DataFrame, path: str, ts: str = "broker_ts") -> No
 def write_important_logs(lines: DataFrame, path: str) -> None:
     """Append ``log_triage`` rows to the important-log table."""
     lines.write.mode("append").parquet(path)
+
+
+def publish_messages(messages: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
+                     key: str = "game_id", value: str = "message") -> None:
+    """Send ``value`` to ``topic``, keyed by ``key``: to Kafka, or appended to a table of messages at ``path``.
+
+    One key's messages stay in one partition of the topic, so a reader gets a game's reviews in order.
+    """
+    out = kafka_messages(messages, topic, key, value)
+    if servers:
+        out.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    else:
+        out.write.mode("append").parquet(path)

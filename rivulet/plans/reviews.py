@@ -335,11 +335,23 @@ def page_text(spark: SparkSession, base: str) -> DataFrame:
     return pages.select("page_id", strip_blocks_and_tags("html").alias("text"))
 
 
-def review_page_reviews(spark: SparkSession, base: str) -> DataFrame:
-    """Review paragraphs of fetched pages as review messages with string gameId and review."""
+def _page_paragraphs(spark: SparkSession, base: str) -> DataFrame:
     pages = (read_table(spark, base, "review_pages")
              .filter((F.col("http_status") == 200) & F.col("html").isNotNull())
              .select("page_id", "game_id", "html"))
-    paras = pages.mapInPandas(page_paragraphs, PARAGRAPH_SCHEMA)
+    return pages.mapInPandas(page_paragraphs, PARAGRAPH_SCHEMA)
+
+
+def review_page_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Review paragraphs of fetched pages as review messages with string gameId and review.
+
+    ``rivulet.plans.outputs.publish_messages`` sends them to the raw review topic, keyed by game.
+    """
     message = F.to_json(F.struct(F.col("game_id").cast("string").alias("gameId"), F.col("review").alias("review")))
+    paras = _page_paragraphs(spark, base).where("position IS NOT NULL")
     return paras.select("page_id", "position", "game_id", "review", message.alias("message"))
+
+
+def unreadable_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Fetched pages whose markup can't be read: page_id and game_id."""
+    return _page_paragraphs(spark, base).where("position IS NULL").select("page_id", "game_id")

@@ -4,10 +4,12 @@ import math
 import re
 import warnings
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.html import paragraphs
 from rivulet.plans import behaviour, reviews
+from rivulet.plans.outputs import publish_messages
 
 from . import models as M
 from .conftest import data_dir
@@ -140,3 +142,28 @@ def test_rule_reload_counts_never_exceed_current_counts(spark):
     current = {(r.rule_id, r.keyword): r.hits for r in reviews.rule_keyword_counts(spark, FOLDER).collect()}
     assert set(reload_rows) == set(current)
     assert all(reload_rows[k] <= current[k] for k in current)
+
+
+@pytest.mark.parametrize("inside, expected", [
+    ("<p/>one<p>two", ["one", "two"]),
+    ("<b><p>one</b> more</p><p>two</p>", ["one more", "two"]),
+    ("<p>one<b>two</p></b><p>three</p>", ["onetwo", "three"]),
+    ("<p>a</p></b></span><p>b</p>", ["a", "b"]),
+    ("<table><tr><td></div><p>x</p></td></tr></table><p>b</p>", ["b"]),
+    ("<p>one<table><tr><td>two</table><p>three", ["one", "three"])])
+def test_tags_close_what_a_browser_closes(inside, expected):
+    """Made-up markup with slashes and misnested tags."""
+    for opened in ('<div class="item-text-body">', '<div class="x item-text-body"/>'):
+        assert paragraphs(f"<body>{opened}{inside}</div><p>outside") == expected
+
+
+def test_page_reviews_become_keyed_messages(spark, scratch_dir):
+    pages = [(1, 7, 200, '<div class="item-text-body"><p> Very &amp; good <p>Bad'), (2, 8, 404, '<div class="item-text-body"><p>x'), (3, 8, 200, None)]
+    spark.createDataFrame(pages, "page_id long, game_id int, http_status int, html string").write.parquet(f"{scratch_dir}/review_pages.parquet")
+    found = reviews.review_page_reviews(spark, scratch_dir)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 7, "Very & good", '{"gameId":"7","review":"Very & good"}'), (1, 2, 7, "Bad", '{"gameId":"7","review":"Bad"}')]
+    publish_messages(found, "game_reviews", path=f"{scratch_dir}/topic")
+    sent = spark.read.parquet(f"{scratch_dir}/topic").collect()
+    assert sorted((r.topic, r.key, r.value) for r in sent) == sorted(("game_reviews", "7", r.message) for r in found.collect())
+    assert reviews.unreadable_pages(spark, scratch_dir).count() == 0
