@@ -2,35 +2,38 @@
 
 Documents with equal shingle sets form a class and are compared once. Two sets with a similarity of
 0.8 or more share one of their rarest fifth of shingles, so only those are indexed, and classes
-that meet in an inverted list are candidates. Candidates are searched by T-occurrence: the query's
-short inverted lists are merged by counting, and its long lists are only probed, by binary search,
-for candidates that can still reach the overlap they need (DivideSkip).
+that meet in an inverted list are candidates.
 
-A group of thousands of near copies isn't compared pair by pair. In each inverted list the class
-that meets most others is the query for the rest, then a few others are, and links join classes into
-components; what is left are pairs in different components, and those are compared in full.
+Candidates are searched twice. First by short parity bitmaps, whose distance never exceeds that of the sets
+they stand for: that tells apart nearly all classes that merely share a phrase. Classes that may still be joined
+by some chain of pairs form a group, and only for those the shingle sets are gathered. Each group is searched by
+T-occurrence: the query's short inverted lists are merged by counting, and its long lists are only
+probed, by binary search, for sets that can still reach the overlap they need (DivideSkip).
 
-This is done twice. First on short parity bitmaps, whose distance never exceeds that of the sets they
-stand for: that tells apart nearly all classes that merely share a phrase. Only the shingle sets of
-classes that are still together are then gathered and searched.
+A search returns no more links than it takes to join the sets. Large groups are cut into pieces, and every two
+pieces are searched in a task of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.arrow_rows import rows_of
 from rivulet.llm.tables import read_table, stored
 from rivulet.llm.word_hashes import mix, shingle_hashes, word_hashes
 
 # Similarity 0.8 as a fraction, so that all limits are exact.
 PART, WHOLE = 4, 5
-PIVOT_ROUNDS = 2
-CANDIDATES_PER_TASK = 500
+# What one side of a search holds at most, about: bitmaps of so many sets, or sets with so many shingles in all.
+SETS_PER_SEARCH = 4_000
+SHINGLES_PER_SEARCH = 2_000_000
 # Shingle frequencies are estimated by this many counters (4 MB at each executor).
 _COUNTER_BITS = 22
 _SLICE_BITS = 16
@@ -89,7 +92,7 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """
     size = max(512, 1 << (2 * len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
 def _sketches(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
@@ -107,12 +110,12 @@ def _sketches(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
                 order = (rare << np.uint64(56)) | (s >> np.uint64(8))
                 prefix = n - (PART * n + WHOLE - 1) // WHOLE + 1 if n else 0
                 keys.append(s[np.argsort(order)[:prefix]].view(np.int64))
-                bits.append(parity_bits(s))
+                bits.append(parity_bits(s).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())],
                 ["doc_id", "text_key", "n_shingles", "class", "keys", "bits"])
-    return docs.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, class long, keys array<long>, bits array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, class long, keys array<long>, bits binary")
 
 
 def _shingle_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -131,141 +134,151 @@ def _shingle_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(sets, "class long, shingles binary").join(classes, "class", "left_semi").dropDuplicates(["class"])
 
 
-def t_occurrence(query: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """Which of ``sets`` have a Jaccard similarity of at least 0.8 with ``query`` (all sorted)."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    # Overlap o is enough if 5 o >= 4 (|q| + |s| - o).
-    needed = -(-PART * (len(query) + sizes) // (PART + WHOLE))
-    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(values, kind="stable")  # keeps the owners of a value sorted
-    values, owners = values[order], owners[order]
-    low, high = np.searchsorted(values, query, "left"), np.searchsorted(values, query, "right")
-    by_length = np.argsort(high - low, kind="stable")
-    least = int(needed.min())
-    n_long = min(int(least / (1 + 0.5 * np.log2(1 + (high - low).max()))), least - 1, len(query))
-    short, long = by_length[:len(query) - n_long], by_length[len(query) - n_long:]
-    lists = [owners[low[i]:high[i]] for i in short]
-    counts = np.bincount(np.concatenate(lists) if lists else np.empty(0, np.int64), minlength=len(sets))
-    alive = np.flatnonzero(counts >= needed - n_long)
-    for i in long:
-        part = owners[low[i]:high[i]]
-        if len(part) and len(alive):
+class InvertedLists:
+    """Shingle sets by shingle: for each value, the list of sets that hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.argsort(values, kind="stable")  # keeps the owners of a value sorted
+        self.values, self.owners = values[order], owners[order]
+
+    def similar(self, query: int, among: np.ndarray) -> np.ndarray:
+        """Which of the sets ``among`` (a mask) have a similarity of at least 0.8 with the set ``query``.
+
+        T-occurrence search by DivideSkip: short lists are merged by counting, long lists are only probed by
+        binary search for sets that can still reach the overlap they need.
+        """
+        own = self.sets[query]
+        # Overlap o is enough if 5 o >= 4 (|q| + |s| - o).
+        needed = -(-PART * (len(own) + self.sizes) // (PART + WHOLE))
+        possible = among & (needed <= np.minimum(len(own), self.sizes))
+        if not possible.any():
+            return possible
+        low, high = np.searchsorted(self.values, own, "left"), np.searchsorted(self.values, own, "right")
+        by_length = np.argsort(high - low, kind="stable")
+        least = int(needed[possible].min())
+        n_long = min(int(least / (1 + 0.5 * np.log2(1 + (high - low).max()))), least - 1)
+        short, long = by_length[:len(own) - n_long], by_length[len(own) - n_long:]
+        counts = np.bincount(np.concatenate([self.owners[low[i]:high[i]] for i in short]), minlength=len(self.sets))
+        alive = np.flatnonzero(possible & (counts >= needed - n_long))
+        for i in long:
+            part = self.owners[low[i]:high[i]]
             at = np.minimum(np.searchsorted(part, alive), len(part) - 1)
             counts[alive] += part[at] == alive
-    return np.isin(np.arange(len(sets)), alive) & (counts >= needed)
-
-
-def _possible(pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The ``pairs`` (``query``, ``class``) whose bitmaps allow a similarity of at least 0.8."""
-    a, b = (bitmaps.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in ("query", "class"))
-    words = F.least(F.size("bits_query"), F.size("bits_class"))
-
-    def folded(bits: str) -> Column:
-        """``bits`` in as many words as the shorter bitmap; sizes in question differ by a factor of two at most."""
-        return F.when(F.size(bits) > words, F.zip_with(F.slice(bits, 1, words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
-
-    apart = F.aggregate(F.zip_with(folded("bits_query"), folded("bits_class"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    return pairs.join(a, "query").join(b, "class").where(
-        (PART + WHOLE) * apart <= (WHOLE - PART) * (F.col("n_query") + F.col("n_class"))).select("query", "class")
-
-
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``query``, ``class``) whose shingle sets are similar enough."""
-    load = pairs.groupBy("query").agg(F.ceil(F.count("*") / CANDIDATES_PER_TASK).alias("tasks"))
-    pairs = pairs.join(load, "query").withColumn("task", F.pmod(F.xxhash64("class"), F.col("tasks")))
-    queries = pairs.select("query", "task").distinct().withColumn("class", F.col("query"))
-    rows = pairs.select("query", "task", "class").unionByName(queries).join(sets, "class")
-
-    def search(group: pa.Table) -> pa.Table:
-        query, classes = group["query"][0].as_py(), group["class"].to_pylist()
-        sets_ = [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]]
-        own = classes.index(query)
-        others = [i for i in range(len(classes)) if i != own]
-        found = t_occurrence(sets_[own], [sets_[i] for i in others]) if others else []
-        linked = [classes[i] for i, yes in zip(others, found, strict=True) if yes]
-        return pa.table({"a": pa.array([query] * len(linked), pa.int64()), "b": pa.array(linked, pa.int64())})
-    return rows.groupBy("query", "task").applyInArrow(search, "a long, b long")
-
-
-def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (``class``, ``component``) after the components that ``links`` (a, b) touch are joined.
-
-    The smallest component number wins. Numbers pass along links and jump to the number of their
-    number, so even long chains take few rounds.
+        found = np.zeros(len(self.sets), bool)
+        found[alive[counts[alive] >= needed[alive]]] = True
+        return found
+
+
+class Bitmaps:
+    """Parity bitmaps of sets, which rule out most pairs that aren't similar."""
+
+    def __init__(self, sizes: np.ndarray, bitmaps: list[np.ndarray]):
+        self.sizes = sizes
+        self.words = np.array([len(b) for b in bitmaps])
+        self.rows = np.arange(len(bitmaps))
+        self.full, self.halves = {}, {}
+        for words in np.unique(self.words).tolist():
+            members = self.words == words
+            self.rows[members] = np.arange(members.sum())
+            table = np.stack([b for b in bitmaps if len(b) == words])
+            self.full[words] = table
+            self.halves[words // 2] = table[:, :words // 2] ^ table[:, words // 2:]
+
+    def similar(self, query: int, among: np.ndarray) -> np.ndarray:
+        """Which of the sets ``among``, all at least as large as the set ``query``, may have a similarity of at least 0.8.
+
+        Sizes in question differ by less than a factor of two, so bitmaps are equally long or twice as long.
+        """
+        words, found = self.words[query], np.zeros(len(among), bool)
+        among = among & (PART * self.sizes <= WHOLE * self.sizes[query])
+        for length, tables in ((words, self.full), (2 * words, self.halves)):
+            rows = np.flatnonzero(among & (self.words == length))
+            if len(rows):
+                apart = np.bitwise_count(tables[words][self.rows[rows]] ^ self.full[words][self.rows[query]]).sum(axis=1, dtype=np.int64)
+                found[rows] = (PART + WHOLE) * apart <= (WHOLE - PART) * (self.sizes[query] + self.sizes[rows])
+        return found
+
+
+def spanning_links(sizes: np.ndarray, side: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join all sets which chains of similar pairs join; sets are sorted by size.
+
+    If there are two sides, only pairs across them count. Sets that are joined already aren't compared again,
+    so a group of copies takes one search.
+    """
+    links, component, place = [], np.arange(len(sizes)), np.arange(len(sizes))
+    across = side.min() != side.max()
+    for query in range(len(sizes) - 1):
+        among = (place > query) & (component != component[query])
+        if across:
+            among &= side != side[query]
+        if among.any():
+            for other in np.flatnonzero(similar(query, among)).tolist():
+                if component[other] != component[query]:
+                    component[component == component[other]] = component[query]
+                    links.append((query, other))
+    return links
+
+
+def _searched(members: DataFrame, value: str, per_task: int, index: Callable[[np.ndarray, list[np.ndarray]], object]) -> DataFrame:
+    """Spanning links (``a``, ``b``) among the classes of each group.
+
+    ``members`` has ``group, class, n`` and the binary ``value``. A group whose ``weight`` exceeds ``per_task`` is cut into
+    pieces, and every two pieces meet in one search. Pairs stay inside the search; only links leave it.
+    """
+    load = members.groupBy("group").agg(F.ceil(F.sum("weight") / per_task).cast("int").alias("pieces"), F.count("*").alias("_size"))
+    cut = members.join(load.where("_size > 1"), "group").withColumn("piece", F.pmod(F.xxhash64("class"), F.col("pieces")).cast("int"))
+    met = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    rows = cut.select("group", "class", "n", value, "piece", met.alias("_other")).select(
+        F.xxhash64("group", F.least("piece", "_other"), F.greatest("piece", "_other")).alias("search"), "n", "class", "piece", value)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in groupby(rows_of(batches), itemgetter(0)):
+            _, sizes, classes, sides, values = zip(*found)
+            if len(classes) > 1:
+                n = np.array(sizes, np.int64)
+                links = spanning_links(n, np.array(sides), index(n, [np.frombuffer(v, np.uint64) for v in values]).similar)
+                if links:
+                    a, b = zip(*links)
+                    yield pa.record_batch({"a": pa.array([classes[i] for i in a], pa.int64()), "b": pa.array([classes[i] for i in b], pa.int64())})
+    return rows.repartition("search").sortWithinPartitions("search", "n", "class").mapInArrow(search, "a long, b long")
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """(``class``, ``component``) of all classes in ``links`` (``a``, ``b``); the smallest class names a component.
+
+    Names pass along links and jump to the name of their name, so even long chains take few rounds.
     """
-    at_a, at_b = (labels.select(F.col("class").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    edges = stored(links.join(at_a, "a").join(at_b, "b").where("of_a <> of_b").select(
-        F.explode(F.array(F.struct(F.col("of_a").alias("x"), F.col("of_b").alias("y")),
-                          F.struct(F.col("of_b").alias("x"), F.col("of_a").alias("y")))).alias("e")).select("e.*").distinct(), "component-links")
+    ends = F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")), F.struct(F.col("b").alias("x"), F.col("a").alias("y"))))
+    edges = stored(links.select(ends.alias("e")).select("e.*").distinct(), "component-links")
     roots = stored(edges.groupBy("x").agg(F.least("x", F.min("y")).alias("root")), "component-roots")
     while True:
         near = edges.join(roots.select(F.col("x").alias("y"), F.col("root").alias("next")), "y").groupBy("x").agg(F.min("next").alias("next"))
-        best = roots.join(near, "x").select("x", F.least("root", "next").alias("root"), F.col("root").alias("old"))
         jump = roots.select(F.col("x").alias("root"), F.col("root").alias("further"))
-        best = stored(best.join(jump, "root", "left").select("x", F.least("root", "further").alias("root"), "old"), "component-roots")
+        best = stored(roots.join(near, "x").select("x", F.least("root", "next").alias("root"), F.col("root").alias("old")).join(jump, "root").select(
+            "x", F.least("root", "further").alias("root"), "old"), "component-roots")
         roots = best.select("x", "root")
         if best.where("root <> old").isEmpty():
-            break
-    return stored(labels.join(roots, F.col("component") == F.col("x"), "left").select(
-        "class", F.coalesce("root", "component").alias("component")), "components")
-
-
-def _joined(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(``class``, ``component``) after joining all ``members`` of a block that ``linked`` finds similar.
-
-    ``linked`` takes pairs (``query``, ``class``) and returns those that link, as (``a``, ``b``).
-    """
-    labels = stored(members.select("class", F.col("class").alias("component")).distinct(), "components")
-    tested = None
-    for number in range(PIVOT_ROUNDS + 1):
-        placed = members.join(labels, "class")
-        if number < PIVOT_ROUNDS:
-            # First the class that meets most others, often the original of all copies; then any.
-            rank = F.col("met") if number == 0 else F.xxhash64("class", F.lit(number))
-            other = placed.groupBy("block").agg(
-                F.max_by(F.struct("class", "n", "component"), F.struct(rank, "class")).alias("q"),
-                (F.min("component") != F.max("component")).alias("open")).where("open").select("block", "q.*")
-        else:
-            open_ = placed.groupBy("block").agg((F.min("component") != F.max("component")).alias("open")).where("open")
-            placed = placed.join(open_.select("block"), "block")
-            other = placed.select("block", "class", "n", "component")
-        other = other.select("block", F.col("class").alias("query"), F.col("n").alias("n2"), F.col("component").alias("c2"))
-        pairs = placed.join(other, "block").where("component <> c2").where(
-            WHOLE * F.least("n", "n2") >= PART * F.greatest("n", "n2"))
-        if number == PIVOT_ROUNDS:
-            pairs = pairs.where("query < class")
-        pairs = pairs.select("query", "class").distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["query", "class"], "left_anti")
-        pairs = stored(pairs, "candidate-pairs")
-        if pairs.isEmpty():
-            continue
-        labels = connected(labels, linked(pairs))
-        both = pairs.unionByName(pairs.select(F.col("class").alias("query"), F.col("query").alias("class")))
-        tested = both if tested is None else tested.unionByName(both)
-    return labels
+            return roots.toDF("class", "component")
 
 
 def _components(docs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """(``class``, ``component``) of every class that may have a near duplicate."""
+    """(``class``, ``component``) of every class that has a near duplicate."""
     classes = sketches.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
     postings = classes.select(F.explode("keys").alias("key"), "class", "n")
-    # Lists with the same members are one block.
+    # Lists with the same members are one group.
     of_list = Window.partitionBy("key")
     listed = postings.select("class", "n", F.count("*").over(of_list).alias("c"),
-                             F.sum(F.shiftright(F.xxhash64("class"), 20)).over(of_list).alias("block")).where("c > 1")
-    members = stored(listed.groupBy("block", "c", "class").agg(F.first("n").alias("n"), F.count("*").alias("keys")), "list-members")
-    met = members.groupBy("class").agg(F.sum(F.col("keys") * (F.col("c") - 1)).alias("met"))
-    members = members.join(met, "class").select(F.struct("block", "c").alias("block"), "class", "n", "met")
-
-    bitmaps = stored(sketches.select("class", F.col("n_shingles").alias("n"), "bits").join(
-        members.select("class"), "class", "left_semi").dropDuplicates(["class"]), "bitmaps")
-    rough = _joined(members, lambda pairs: _possible(pairs, bitmaps).toDF("a", "b"))
-    together = rough.groupBy("component").agg(F.count("*").alias("classes")).where("classes > 1")
-    members = stored(members.join(rough.join(together, "component"), "class").select(
-        F.struct("block", "component").alias("block"), "class", "n", "met"), "list-members")
-    sets = stored(_shingle_sets(docs, members.select("class").distinct()), "shingle-sets")
-    return _joined(members, lambda pairs: _links(_possible(pairs, bitmaps), sets))
+                             F.sum(F.shiftright(F.xxhash64("class"), 20)).over(of_list).alias("list")).where("c > 1")
+    members = stored(listed.select(F.xxhash64("list", "c").alias("group"), "class", "n").distinct(), "list-members")
+    bitmaps = sketches.select("class", "bits").join(members.select("class"), "class", "left_semi").dropDuplicates(["class"])
+    rough = connected(_searched(members.withColumn("weight", F.lit(1)).join(bitmaps, "class"), "bits", SETS_PER_SEARCH, Bitmaps))
+
+    sets = _shingle_sets(docs, rough.select("class")).join(rough.withColumnRenamed("component", "group"), "class")
+    n = (F.octet_length("shingles") / 8).cast("long")
+    return connected(_searched(sets.withColumn("n", n).withColumn("weight", n), "shingles", SHINGLES_PER_SEARCH, lambda _, s: InvertedLists(s)))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
