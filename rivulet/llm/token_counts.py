@@ -8,46 +8,82 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import beside_others, read_table, shared_folder
+from rivulet.llm.tables import beside_others, read_table
+from rivulet.llm.word_hashes import located_words
+from rivulet.session import checkpoint_root
 
 LIMIT = 2048
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
-# Words whose counts a task remembers (some 20 MB); beyond that it starts afresh.
-REMEMBERED_WORDS = 200_000
-_WORD = re.compile("[^ \t-\r]+")
+# Words whose counts a worker remembers (16 bytes each); beyond that it starts afresh.
+REMEMBERED_WORDS = 2_000_000
+_WORDS_AT_ONCE = 2_000
+
+
+class WordTokens:
+    """Token counts of words, each encoded once and then remembered by its hash."""
+
+    def __init__(self, definition: str):
+        # Spark runs a worker on every core, so the library's own threads would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def _encoded(self, words: list[str]) -> list[int]:
+        return [len(e) for i in range(0, len(words), _WORDS_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(words[i:i + _WORDS_AT_ONCE], add_special_tokens=False)]
+
+    def of_texts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        totals = np.zeros(len(texts), np.int64)
+        for words in located_words(texts):
+            distinct, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            at = np.searchsorted(self.hashes, distinct)
+            known = np.append(self.hashes, np.uint64(0))[at] == distinct
+            known &= at < len(self.hashes)
+            counts = np.append(self.counts, 0)[at]
+            new = np.flatnonzero(~known)
+            if len(new):
+                data = words.data.tobytes()
+                begin, end = words.begin[example[new]].tolist(), words.end[example[new]].tolist()
+                counts[new] = self._encoded([data[b:e].decode() for b, e in zip(begin, end)])
+                if len(self.hashes) + len(new) > REMEMBERED_WORDS:
+                    self._forget()
+                    at = np.zeros_like(at)
+                self.hashes = np.insert(self.hashes, at[new], distinct[new])
+                self.counts = np.insert(self.counts, at[new], counts[new])
+            sums = np.concatenate(([0], np.cumsum(counts[which])))[words.offsets]
+            totals[words.first:words.first + len(sums) - 1] = np.diff(sums)
+        return totals
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(definition: str) -> WordTokens:
+    """The counter that a worker keeps for its next tasks."""
+    return WordTokens(definition)
 
 
 def _encoder(definition: str):
     """A function over Arrow batches (content, text) that counts each text's tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[str, int] = {}
         for batch in batches:
-            counts = []
-            for text in batch.column(1):
-                words = _WORD.findall(text.as_py())
-                new = list({w for w in words if w not in known})
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known = {}
-                    new = list(set(words))
-                for start in range(0, len(new), 10_000):
-                    part = new[start:start + 10_000]
-                    known.update(zip(part, map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
-                counts.append(sum(map(known.__getitem__, words)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["content", "n_tokens"])
+            yield pa.record_batch({"content": batch.column(0), "n_tokens": _word_tokens(definition).of_texts(batch.column(1))})
     return count
 
 
@@ -66,7 +102,7 @@ def _counted(docs: DataFrame, tokenizer: str, cache: str | None) -> DataFrame:
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
     version = hashlib.sha256(definition.encode()).hexdigest()
-    path = cache or f"{shared_folder(spark)}/token-counts-{uuid.uuid4().hex}"
+    path = cache or f"{checkpoint_root(spark)}/token-counts-{uuid.uuid4().hex}"
     text = F.coalesce("text", F.lit(""))
     content = F.unhex(F.sha2(F.btrim(F.regexp_replace(text, "[ \\t-\\r]+", " ")), 256))
     keyed = docs.withColumn("_content", content)

@@ -9,6 +9,7 @@ the callers accept in place of carrying the words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -56,11 +57,12 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return have
 
 
-def _slice_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` and, per text starting at ``starts``, how many words."""
+def _slice_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the words in ``data`` and, per text starting at ``starts``, how many words."""
     n = len(data)
     if n == 0:
-        return np.empty(0, np.uint64), np.zeros(len(starts), np.int64)
+        none = np.empty(0, np.int64)
+        return np.empty(0, np.uint64), none, none, np.zeros(len(starts), np.int64)
     up, inverse = powers(n)
     values = _VALUES[data]
     inside = np.zeros(n + 2, dtype=bool)
@@ -73,11 +75,23 @@ def _slice_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     np.cumsum(values * up[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[begin]) * inverse[begin])
     edges = np.searchsorted(begin, np.append(starts, n))
-    return hashes, np.diff(edges)
+    return hashes, begin, end, np.diff(edges)
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (index of the first text, word hashes, offsets of each text's words) per slice.
+@dataclass
+class Words:
+    """The words of some texts: ``hashes``, their places in the bytes ``data``, and each text's range in ``offsets``."""
+
+    first: int
+    data: np.ndarray
+    hashes: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    offsets: np.ndarray
+
+
+def located_words(texts: pa.Array) -> Iterator[Words]:
+    """The words of all texts by slices; ``first`` is the index of a slice's first text.
 
     A slice holds whole texts of about a megabyte together, or one longer text. Null texts have
     no words.
@@ -93,11 +107,17 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         part = data[offsets[first]:offsets[last]]
-        hashes, counts = _slice_hashes(part, offsets[first:last] - offsets[first])
-        yield first, hashes, np.concatenate(([0], np.cumsum(counts)))
+        hashes, begin, end, counts = _slice_hashes(part, offsets[first:last] - offsets[first])
+        yield Words(first, part, hashes, begin, end, np.concatenate(([0], np.cumsum(counts))))
         first = last
 
 
+def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (index of the first text, word hashes, offsets of each text's words) per slice of ``located_words``."""
+    for words in located_words(texts):
+        yield words.first, words.hashes, words.offsets
+
+
 def shingle_hashes(words: np.ndarray, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of the ``width``-word shingles of one text.
 
