@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.columns import with_columns_once
-from rivulet.llm.tables import read_table
+from rivulet.llm.tables import beside_others, read_table, stored
 
-MASKS = ("1101011", "111010011")
+# However an item of eight words or more is changed within the limits below, one of these masks fits between the changes.
+MASKS = ("11101", "100111", "1101001")
 WINDOW = 13
 MATCH_SHARE = 0.75
-# Seeds of a benchmark up to this many words are sent to every executor (about 100 MB).
-BROADCAST_WORDS = 1_000_000
+# Items of fewer words have to occur unchanged; those of fewer than five are too short to tell from chance.
+CHANGEABLE_WORDS = 8
+_FILTER_BITS = 22
 
 
 def words_of(text: str) -> Column:
@@ -41,40 +43,71 @@ def _placed_seeds(df: DataFrame, words: str, place: str) -> DataFrame:
     return df.withColumn("seed", F.explode(_seeds(words, place))).where(F.col("seed").isNotNull())
 
 
+def _may_be_in(keys: DataFrame, value: str) -> Column:
+    """Whether the 64-bit hash ``value`` may be one of those in ``keys`` (one column); false only if it isn't.
+
+    The test looks at one bit of a table of half a megabyte, whatever the number of keys.
+    """
+    key = F.col(keys.columns[0])
+    cells = F.lit((1 << (_FILTER_BITS - 6)) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(F.lit(63)).cast("int"))
+    used = keys.groupBy(F.shiftrightunsigned(key, 6).bitwiseAND(cells).alias("id")).agg(F.bit_or(bit).alias("bits"))
+    table = keys.sparkSession.range(1 << (_FILTER_BITS - 6)).join(used, "id", "left").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda c: c["bits"])).scalar()
+    cell = F.get(table, F.shiftrightunsigned(value, 6).bitwiseAND(cells).cast("int"))
+    return F.getbit(cell, F.col(value).bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
+def _verified(aligned: DataFrame, window: int, share: float) -> DataFrame:
+    """``aligned`` texts and items that share a passage there, with ``matched_words``.
+
+    ``shift`` is the place in ``_words`` at which ``item_words`` start.
+    """
+    length = F.size("item_words")
+    span = F.least(length, F.lit(window))
+    needed = F.when(length < CHANGEABLE_WORDS, length).otherwise(share * span)
+    equal = F.transform("item_words", lambda w, i: F.when((i + F.col("shift") >= 0) & (F.get("_words", i + F.col("shift")) == w), 1).otherwise(0))
+    aligned = with_columns_once(aligned, {"_equal": equal})
+
+    def slide(state: Column, i: Column) -> Column:
+        """Move the window's end to word ``i``."""
+        here = state["here"] + F.get("_equal", i) - F.when(i >= span, F.get("_equal", i - span)).otherwise(0)
+        return F.struct(here.alias("here"), F.greatest(state["best"], here).alias("best"))
+    best = F.aggregate(F.sequence(F.lit(0), length - 1), F.struct(F.lit(0).alias("here"), F.lit(0).alias("best")), slide)["best"]
+    return aligned.where(best >= needed).withColumn("matched_words", F.aggregate("_equal", F.lit(0), lambda t, x: t + x))
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, share: float) -> DataFrame:
+    items = benchmark.where(F.col("item_id").isNotNull()).select(
+        "item_id", F.xxhash64("item_id", "text").alias("item_key"), words_of("text").alias("item_words")).dropDuplicates(["item_key"])
+    seeds = _placed_seeds(items, "item_words", "item_place").select("seed", "item_key", "item_place")
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+    # Only keys and places meet the seeds; an alignment with many hits is verified once.
+    words = {"_words": words_of("text")}
+    placed = _placed_seeds(with_columns_once(keyed.select("_text_key", "text"), words).drop("text"), "_words", "_place").select(
+        "_text_key", "_place", "seed").where(_may_be_in(seeds.select("seed"), "seed"))
+    alignments = placed.join(seeds, "seed").select("_text_key", "item_key", (F.col("_place") - F.col("item_place")).alias("shift")).distinct()
+    alignments = stored(alignments, "alignments")
+    texts = keyed.select("_text_key", "text").where(_may_be_in(alignments.select("_text_key"), "_text_key")).dropDuplicates(["_text_key"])
+    aligned = with_columns_once(texts, words).drop("text").join(alignments, "_text_key").join(items, "item_key")
+    found = stored(_verified(aligned, window, share).groupBy("_text_key", "item_id").agg(
+        F.max("matched_words").alias("matched_words")), "overlaps")
+    return keyed.drop("text").where(_may_be_in(found.select("_text_key"), "_text_key")).join(found, "_text_key").drop("_text_key")
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                        share: float = MATCH_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item (``item_id``, ``text``) that share a passage.
 
     A pair is reported if, at some alignment, at least ``share`` of ``window`` consecutive words
-    are equal; for an item of fewer words, of all its words. Items of fewer than seven words can't
-    hold a seed and are never found. All columns of ``docs`` are kept, with ``item_id`` and
-    ``matched_words``, the most equal words at one alignment; ``docs`` needs ``text`` and may
-    repeat rows. Null and empty texts share nothing.
+    are equal; for an item of fewer words, of all its words. With the default limits, no such pair is missed.
+    Items of five to seven words have to occur unchanged, and those of fewer are left out. All columns of
+    ``docs`` but ``text`` are kept, with ``item_id`` and ``matched_words``, the most equal words at one
+    alignment, which replace columns of these names. Repeated rows are reported each. Null and empty texts
+    share nothing, and items without an id are left out.
     """
-    items = benchmark.select("item_id", words_of("text").alias("item_words")).where(F.col("item_id").isNotNull())
-    seeds = _placed_seeds(items, "item_words", "item_place").select("seed", "item_id", "item_place", "item_words")
-    size = items.agg(F.coalesce(F.sum(F.size("item_words")), F.lit(0)).alias("n")).first()["n"]
-    if size <= BROADCAST_WORDS:
-        seeds = F.broadcast(seeds.drop("item_words"))
-        items = F.broadcast(items)
-    else:
-        seeds = seeds.drop("item_words")
-
-    own = [c for c in docs.columns if c != "text"]
-    placed = _placed_seeds(with_columns_once(docs, {"_words": words_of("text")}).drop("text"), "_words", "_place")
-    hits = placed.join(seeds, "seed").join(items, "item_id")
-    length = F.size("item_words")
-    span = F.least(length, F.lit(window))
-    # 1 for each word of the item that stands at its place in the document.
-    hits = with_columns_once(hits, {"_equal": F.transform("item_words", lambda w, i: F.coalesce(
-        F.when(F.get("_words", F.col("_place") - F.col("item_place") + i) == w, 1), F.lit(0)))})
-    first = F.greatest(F.lit(0), F.least(F.col("item_place"), length - span) - span + min(map(len, MASKS)))
-    best = F.array_max(F.transform(
-        F.sequence(first, F.least(F.col("item_place"), length - span)),
-        lambda s: F.aggregate(F.slice("_equal", s + 1, span), F.lit(0), lambda t, x: t + x)))
-    found = hits.where(best >= share * span).withColumn(
-        "matched_words", F.aggregate("_equal", F.lit(0), lambda t, x: t + x))
-    return found.groupBy(*own, "item_id").agg(F.max("matched_words").alias("matched_words"))
+    return beside_others(docs, ["text"], ["item_id", "matched_words"], lambda d: _overlaps(d, benchmark, window, share))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

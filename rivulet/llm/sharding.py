@@ -57,7 +57,19 @@ def _propagated(cells: DataFrame, singles: dict[int, int], total: int, shards: i
         luck = F.pmod(F.xxhash64("_group", F.lit(number)), F.lit(1_000_000)) / 1_000_000
         cells = stored(wishes.withColumn("shard", F.when(luck < fits, F.col("home")).otherwise(F.col("shard")))
                        .drop("home"), "shard-cells")
-    return cells
+    return _settled(cells, singles, quota, shards)
+
+
+def _settled(cells: DataFrame, singles: dict[int, int], quota: float, shards: int) -> DataFrame:
+    """``cells`` with every group that found no room in its favourite shard put into one shard that has some."""
+    groups = cells.groupBy("_group").agg((F.min("shard") != F.max("shard")).alias("split"), F.sum("n").alias("size"))
+    homeless = groups.where(F.col("split") & (F.col("size") <= quota / 2)).select("_group", F.lit(True).alias("homeless"))
+    cells = cells.join(homeless, "_group", "left")
+    load = {r["shard"]: r["n"] for r in cells.where("homeless IS NULL").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    room = [max(quota - load.get(s, 0) - singles.get(s, 0), quota / 1000) for s in range(shards)]
+    luck = F.pmod(F.xxhash64("_group", F.lit("room")), F.lit(1_000_000)) / 1_000_000 * sum(room)
+    found = F.size(F.filter(F.array(*[F.lit(sum(room[:s + 1])) for s in range(shards - 1)]), lambda upto: upto <= luck))
+    return cells.withColumn("shard", F.when(F.col("homeless"), found).otherwise(F.col("shard"))).drop("homeless")
 
 
 def _slots_by(df: DataFrame, order: str, last: int) -> DataFrame:

@@ -132,6 +132,29 @@ def test_substituted_benchmark_passages_are_found(spark, docs, empty):
     assert benchmark_overlaps(empty, bench).count() == 0 == benchmark_overlaps(docs, bench.limit(0)).count()
 
 
+def test_no_accepted_substitution_is_missed(spark):
+    """Passages of one item with random words replaced, against the rule itself; also short items and odd columns."""
+    r = np.random.default_rng(3)
+    items = {1: prose(40, 30), 2: prose(41, 9), 3: prose(42, 6), 4: prose(43, 4)}
+    rows, expected = [], set()
+    for n in range(400):
+        item = 1 + n % 4
+        words = items[item].split()
+        start = int(r.integers(0, max(1, len(words) - 13)))
+        passage = words[start:start + 13]
+        for i in r.choice(len(passage), int(r.integers(0, min(6, len(passage)))), replace=False):
+            passage[i] = f"x{i}"
+        same = [a == b for a, b in zip(passage, words[start:start + 13], strict=True)]
+        if sum(same) >= {1: 9.75, 2: 6.75, 3: 6, 4: 99}[item]:
+            expected.add((n, item))
+        rows.append((n, " ".join(["before", *passage, "after"]), "en", "s", 1))
+    docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'mine' AS seed", "'mine' AS item_words", "0 AS item_id")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = benchmark_overlaps(docs, bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert {r.seed for r in found.collect()} == {"mine"} and len({i for _, i in expected}) == 3
+
+
 def test_every_prefix_of_the_mixture_keeps_the_weights(spark, docs, empty):
     sources = spark.createDataFrame([(i, "abc"[min(i % 7, 2)]) for i in range(900)], "doc_id long, source string")
     shares = target_shares(sources, {"a": 5, "b": 3, "c": 2})
@@ -155,6 +178,16 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert balanced_shards(empty).count() == 0
 
 
+def test_copies_share_a_shard(spark):
+    """Of many groups of copies, only those on the cuts between the four shards and the one of over half a shard are split."""
+    groups = [n for n in range(400) for _ in range(2 + n % 4)] + [999] * 500
+    rows = [(i, f"text {n}", "en", "s", 1) for i, n in enumerate([*groups, *range(2000, 3000)])]
+    shards = collections.defaultdict(set)
+    for r in balanced_shards(spark.createDataFrame(rows, SCHEMA), 4).collect():
+        shards[r.text].add(r.shard)
+    assert sum(len(s) > 1 for s in shards.values()) <= 4
+
+
 def test_shard_prefixes_keep_the_weights(spark, empty):
     """Source a has nine tenths of the documents, but half the weight: b lasts for a fifth of each shard."""
     rows = [(i, prose(i, 8), "en", "b" if i % 10 == 0 else "a", 1) for i in range(8000)]
