@@ -40,6 +40,9 @@ BESIDE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner bre
 _WHOLE = frozenset("html body main article".split())
 # The ids of these name their topic.
 _TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# These hold text themselves; their names say nothing about it.
+_TEXTS = _HEADINGS | {"p", "blockquote", "pre"}
 # A template's class recurs on so many pages, and on this share of its host's.
 LEAST_PAGES = 3
 LEAST_SHARE = 0.05
@@ -112,7 +115,7 @@ def _walk(page: str) -> Iterator[tuple[tuple[str, ...], list[tuple[str, tuple[in
             while named and named[-1][0] > len(stack):
                 named.pop()
             stack.append(".".join([name, *words]))
-            if name == "form" or (name not in _WHOLE and not BESIDE_NAMES.isdisjoint(hints)):
+            if name == "form" or (name not in _WHOLE | _TEXTS and not BESIDE_NAMES.isdisjoint(hints)):
                 number += 1
                 named.append((len(stack), number))
             if beside and not hidden:
@@ -194,16 +197,39 @@ def template_texts(pages: DataFrame) -> DataFrame:
     return classes.where("tag = 0 and tags = 1 and 2 * held <= total").groupBy("host").agg(F.collect_list("token").alias("texts"))
 
 
+def _slots(blocks: list[tuple[tuple[str, ...], str]], template: set[int]) -> list[str]:
+    """The texts between those of the template.
+
+    A heading that pages share, such as "Conclusion", stays if it stands between slots of one element. One that
+    announces surroundings, such as "Comments", goes with what follows it in its element, unless that is most of the page.
+    """
+    fixed = [_text_token(path, text) in template for path, text in blocks]
+    sizes = [len(text.split()) for _, text in blocks]
+    around = [path[:-1] for path, _ in blocks]
+    heading = [bool(path) and path[-1].partition(".")[0] in _HEADINGS for path, _ in blocks]
+    kept = [not f for f in fixed]
+    for i, (_, text) in enumerate(blocks):
+        if not (fixed[i] and heading[i]):
+            continue
+        if not BESIDE_NAMES.isdisjoint(re.findall("[a-z]+", text.lower())):
+            end = i + 1
+            while end < len(blocks) and around[end][:len(around[i])] == around[i] and not (heading[end] and around[end] == around[i]):
+                end += 1
+            if 2 * sum(sizes[i:end]) < sum(sizes):
+                kept[i:end] = [False] * (end - i)
+        elif 0 < i < len(blocks) - 1 and not fixed[i - 1] and not fixed[i + 1] and around[i - 1] == around[i] == around[i + 1]:
+            kept[i] = True
+    return [text for (_, text), keep in zip(blocks, kept, strict=True) if keep]
+
+
 def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the last two columns (page, texts of its template) by the page's main text."""
     for batch in batches:
         texts = []
         for page, template in zip(batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
             blocks = [(path, text) for path, text in _blocks(page) if text]
-            known = set(template or ())
-            slots = [text for path, text in blocks if _text_token(path, text) not in known] if known else []
             # A page that fills no slot keeps its text.
-            texts.append("\n".join(slots or [text for _, text in blocks]))
+            texts.append("\n".join(template and _slots(blocks, set(template)) or [text for _, text in blocks]))
         yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], [*batch.schema.names[:-2], "text"])
 
 

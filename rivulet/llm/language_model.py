@@ -58,8 +58,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def chunk() -> pa.RecordBatch:
         vocabulary, codes = np.unique(np.concatenate(words), return_inverse=True)
-        meta = np.concatenate(rows) * 2 + np.concatenate(held)
-        out = _table([((task << 24) + number, -1, _pack(vocabulary), _pack(codes), _pack(np.concatenate(sizes)), _pack(meta))])
+        signed = np.concatenate(sizes) * np.where(np.concatenate(held), -1, 1)  # held-out texts have negative sizes
+        out = _table([((task << 24) + number, -1, _pack(vocabulary), _pack(codes), _pack(signed), _pack(np.concatenate(rows)))])
         for part in (words, sizes, rows, held):
             part.clear()
         return out.to_batches()[0]
@@ -144,8 +144,8 @@ class _Chunk:
         own = parts[0]
         self.number = own["chunk"]
         self.vocabulary, self.codes = _unpack(own["a"], np.uint64), _unpack(own["b"])
-        self.sizes, meta = _unpack(own["c"]), _unpack(own["d"])
-        self.rows, self.held = meta >> 1, (meta & 1).astype(bool)
+        signed, self.rows = _unpack(own["c"]), _unpack(own["d"])
+        self.sizes, self.held = np.abs(signed), signed < 0
         self.training = np.repeat(~self.held, self.sizes)
         self.replies = [r for r in parts if r["part"] >= 1 << 20]
         counts = [_unpack(r["a"]) for r in parts if 0 <= r["part"] < 1 << 20]
@@ -264,7 +264,7 @@ def _stats(table: DataFrame) -> list:
 def katz_scores(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Score every text of ``docs`` (``row``, ``held_out``, ``text``) by a model of the others.
 
-    ``row`` is a number below 2^62 for each row; rows with ``held_out`` are scored but not learned
+    ``row`` is a whole number for each row; rows with ``held_out`` are scored but not learned
     from. Words are lower-cased in A-Z, and each text is followed by an end token. Null texts are
     empty: an end token alone. Returns ``row``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by add-one single words) and ``score``
@@ -299,6 +299,7 @@ def held_out(doc_id: str = "doc_id"):
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every row of ``documents``, learned from those not held out."""
-    docs = read_table(spark, folder, "documents").select(F.coalesce("doc_id", F.lit(-1)).alias("row"), held_out().alias("held_out"), "text")
-    return katz_scores(docs).select(F.when(F.col("row") >= 0, F.col("row")).alias("doc_id"), "*").withColumn("held_out", held_out()).select(
+    unnamed = F.lit(-2**63)  # stands for a null id
+    docs = read_table(spark, folder, "documents").select(F.coalesce("doc_id", unnamed).alias("row"), held_out().alias("held_out"), "text")
+    return katz_scores(docs).select(F.when(F.col("row") != unnamed, F.col("row")).alias("doc_id"), "*").withColumn("held_out", held_out()).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rivulet.llm.decontamination import benchmark_overlaps, without_benchmark
 from rivulet.llm.html_extraction import extract_articles
-from rivulet.llm.language_model import katz_scores
+from rivulet.llm.language_model import document_scores, katz_scores
 from rivulet.llm.mixing import frame_schedule, in_mixture_order, mixed, target_shares
 from rivulet.llm.near_duplicates import near_duplicate_groups, parity_bits, without_near_duplicates
 from rivulet.llm.personal_data import personal_data_report
@@ -241,6 +242,36 @@ def test_template_text_goes_and_named_articles_stay(spark):
     assert texts == {i: f"Title {i}\n{prose(i, 50)}\nRelated work {i}\n{prose(100 + i, 50)}" for i in range(4)}
 
 
+def test_shared_headings_names_of_paragraphs_and_unnamed_comments(spark):
+    """"Conclusion" is on every page but in the article, "share-price" isn't a button, and comments lie in a plain section."""
+    page = ("<body><article><h1>Title {0}</h1><p>{1}</p><p class='share-price'>Price {0}</p><h2>Conclusion</h2><p>{2}</p></article>"
+            "<section><h3>Comments</h3><div><p>I liked part {0}</p></div></section>")
+    rows = [(i, "http://h.example.org/", page.format(i, prose(i, 50), prose(100 + i, 50))) for i in range(5)]
+    texts = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Title {i}\n{prose(i, 50)}\nPrice {i}\nConclusion\n{prose(100 + i, 50)}" for i in range(5)}
+
+
+def test_pages_and_counts_of_odd_tables(spark, scratch_dir):
+    """Empty tables, repeated rows and a very long page."""
+    pages = "page_id long, url string, html string"
+    assert extract_articles(spark.createDataFrame([], pages)).count() == 0
+    long = "<p>" + "word &amp; " * 200_000
+    found = extract_articles(spark.createDataFrame([(1, "http://a.b/", long), (2, None, "<p>x"), (2, None, "<p>x")], pages)).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [(1, ("word & " * 200_000).strip()), (2, "x"), (2, "x")]
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert token_counts(spark.createDataFrame([], SCHEMA), tokenizer).count() == 0
+
+
+def test_word_model_takes_any_id(spark, scratch_dir):
+    texts = [(-5, "a b"), (None, "a b"), (2**62 + 1, "a b"), (7, "a b"), (7, "a b")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = document_scores(spark, scratch_dir).collect()
+    assert sorted((str(r.doc_id), r.n_tokens) for r in found) == sorted((str(i), 3) for i, _ in texts)
+    assert all(r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 7 == 2) for r in found)
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch_dir}/empty/documents.parquet")
+    assert document_scores(spark, f"{scratch_dir}/empty").count() == 0
+
+
 def test_word_model_adds_up(spark, docs):
     """Behind a known word, the probabilities of all words and of an unknown one sum to one."""
     training = docs.where("doc_id in (4, 5, 6, 12)").select(F.col("doc_id").alias("row"), F.lit(False).alias("held_out"), F.lower("text").alias("text"))
