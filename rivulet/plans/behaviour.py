@@ -19,7 +19,8 @@ from rivulet.functions.timefmt import (day_start, floor_to_seconds, month_text,
 from rivulet.operators import history as hist
 from rivulet.operators import offsets as offs
 from rivulet.operators.keyed_state import Strategy, count_and_latest, next_states, recent_times
-from rivulet.operators.relational import all_values, hash_sample
+from rivulet.operators.recommendations import fitted_weights, recommend
+from rivulet.operators.relational import all_values, hash_sample, saved
 from rivulet.operators.sequences import with_largest_so_far, with_previous
 from rivulet.sources.feeds import distinct_records
 from rivulet.sources.tables import read_feed, read_table
@@ -28,6 +29,7 @@ FEED = "behaviour_feed"
 HISTORY_NOW = datetime(2024, 3, 31, tzinfo=timezone.utc)     # clock of the history merge
 SNAPSHOT = datetime(2024, 3, 1, tzinfo=timezone.utc)         # when stored histories are read
 RESUME_BEFORE = datetime(2024, 3, 16, tzinfo=timezone.utc)   # records before this were consumed
+RECOMMEND_AT = datetime(2024, 3, 25, tzinfo=timezone.utc)  # recommendations use events before this
 HISTORY_WINDOW = timedelta(hours=72)
 HISTORY_CAP = 25
 ARRIVAL = ("broker_ts", "partition_id", "offset_id")
@@ -154,14 +156,18 @@ def _by_day(ts: str = "ts_ms") -> Column:
     return F.floor(F.col(ts) / F.lit(86_400_000))
 
 
+def _moves(ev: DataFrame) -> DataFrame:
+    """(item, next_item) for each event directly followed, in time, by one of the same user with another item."""
+    followed = with_previous(ev, "user_id", ["ts_ms", "partition_id", "offset_id"], ["item"], _by_day())
+    return followed.select(F.col("previous.item").alias("item"), F.col("item").alias("next_item")).where("item != next_item")
+
+
 def next_item_candidates(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Per item, the ``k`` items that users most often turn to next, with their share of all transitions.
 
     A transition is an event directly followed, in time, by an event of the same user with another item.
     """
-    ev = events(spark, base).select("user_id", "item", "ts_ms", "partition_id", "offset_id")
-    followed = with_previous(ev, "user_id", ["ts_ms", "partition_id", "offset_id"], ["item"], _by_day())
-    moves = followed.select(F.col("previous.item").alias("item"), F.col("item").alias("next_item")).where("item != next_item")
+    moves = _moves(events(spark, base).select("user_id", "item", "ts_ms", "partition_id", "offset_id"))
     pairs = moves.groupBy("item", "next_item").agg(F.count("*").alias("transitions"))
     w = Window.partitionBy("item").orderBy(F.desc("transitions"), "next_item")
     ranked = pairs.withColumn("rnk", F.row_number().over(w)).where(F.col("rnk") <= k)
@@ -170,6 +176,24 @@ def next_item_candidates(spark: SparkSession, base: str, k: int = 10) -> DataFra
                                               (F.col("transitions") / F.col("_all")).alias("share"))
 
 
+def recommended_items(spark: SparkSession, base: str, cut: datetime = RECOMMEND_AT, tune: timedelta = timedelta(days=7),
+                      k: int = 10) -> DataFrame:
+    """For every user with events before ``cut``, the ``k`` items they are likeliest to turn to from then on.
+
+    Only events before ``cut`` are learned from. What users did in the last ``tune`` of them decides how much
+    a user's own habits, usual next items and popularity weigh.
+    """
+    ev = saved(events(spark, base).where(F.col("ts_ms") < _ms(cut)).select("user_id", "item", "ts_ms", "partition_id", "offset_id"))
+
+    def learned(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (saved(rows.groupBy("user_id", "item").agg(F.count("*").alias("n"))),
+                saved(_moves(rows).groupBy("item", "next_item").agg(F.count("*").alias("n"))))
+
+    recent = F.col("ts_ms") >= _ms(cut - tune)
+    weights = fitted_weights(*learned(ev.where(~recent)), ev.where(recent).select("user_id", "item").distinct())
+    return recommend(*learned(ev), weights, k)
+
+
 def user_sessions(spark: SparkSession, base: str, silence: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each user's visits: runs of events with no more than ``silence`` between them, by event time.
 
