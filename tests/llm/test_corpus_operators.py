@@ -18,7 +18,7 @@ from rivulet.llm.html_extraction import extract_articles
 from rivulet.llm.language_model import document_scores, katz_scores
 from rivulet.llm.mixing import frame_schedule, in_mixture_order, mixed, target_shares
 from rivulet.llm.near_duplicates import near_duplicate_groups, parity_bits, without_near_duplicates
-from rivulet.llm.personal_data import personal_data_report
+from rivulet.llm.personal_data import personal_data_report, personal_spans
 from rivulet.llm.quality import quality_filter
 from rivulet.llm.sharding import balanced_shards
 from rivulet.llm.token_counts import token_counts
@@ -122,6 +122,31 @@ def test_personal_data(spark, docs, scratch_dir):
     assert (found[11].n_ip, found[11].n_email, found[0].spans) == (1, 0, "")
 
 
+def test_voted_personal_data(spark, scratch_dir):
+    """Looser candidates need evidence. All people, numbers and keys here are made up for the test."""
+    r = random.Random(8)
+    personal, other = [], []
+    for i in range(30):
+        key = "".join(r.choice("0123456789abcdef") for _ in range(40))
+        number, name = f"{r.randint(210, 989)}-{r.randint(210, 989)}-{r.randint(1000, 9999)}", f"{r.choice(['Anna', 'Peter'])} Tamiko{'abcdefghij'[i % 10]}"
+        personal += [("secret", 'token = "', key), ("phone", "please call ", number), ("id", "my ssn ", f"{r.randint(100, 600)}-45-6{i:03d}"),
+                     ("email", "mail ", f"user{i} (at) tamiko (dot) org"), ("name", "my name is ", name)]
+        other += [("commit ", key), ("order no ", number), ("part no ", f"000-45-6{i:03d}"), ("the path ", f"some/folder/with-words/file{i}"),
+                  ("a book by ", name)]
+    texts = [f"{prose(i, 5)}\n{before}{value}, {prose(i, 3)}" for i, (_, before, value) in enumerate([*personal, *[(None, *o) for o in other]])]
+    spark.createDataFrame([*enumerate(texts), (-1, None), (-2, "")], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {x.doc_id: x.spans for x in personal_data_report(spark, scratch_dir).collect()}
+    expected = {-1: "", -2: ""}
+    for i, text in enumerate(texts):
+        kind, _, value = personal[i] if i < len(personal) else (None, None, None)
+        expected[i] = f"{kind}:{text.index(value)}:{text.index(value) + len(value)}" if kind else ""
+    assert {i: (s, expected[i], texts[i]) for i, s in found.items() if s != expected[i]} == {}
+
+
+def test_no_personal_data_in_empty_table(empty):
+    assert personal_spans(empty).count() == 0
+
+
 def test_substituted_benchmark_passages_are_found(spark, docs, empty):
     item = prose(20, 40).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
