@@ -19,6 +19,7 @@ EVIDENCE = ("own", "following", "popular")
 # Weights to choose from, in tenths. Popularity always counts, so every item of a group gets a score.
 WEIGHTS = [(own / 10, following / 10, (10 - own - following) / 10)
            for own in range(10) for following in range(10 - own)]
+TASK_ROWS = 1_000_000  # rows that one task compares when users' items meet those that follow them
 
 
 def item_groups(had: DataFrame) -> DataFrame:
@@ -45,18 +46,41 @@ def item_groups(had: DataFrame) -> DataFrame:
     return groups
 
 
-def _evidence(had: DataFrame, moves: DataFrame, neighbours: int) -> DataFrame:
-    """(``user_id``, ``item``, ``own``, ``following``) for the items a user had and those that follow them."""
-    size = had.groupBy("user_id").agg(F.sum("n").alias("_all"))
-    own = had.join(size, "user_id").select("user_id", "item", (F.col("n") / F.col("_all")).alias("own"))
+def _leads(had: DataFrame, moves: DataFrame, neighbours: int) -> DataFrame:
+    """(``item``, ``next_item``, ``share``): each item with itself and with the ``neighbours`` that follow it most often."""
     best = Window.partitionBy("item").orderBy(F.desc("n"), "next_item")
     totals = moves.groupBy("item").agg(F.sum("n").alias("_from"))
     after = (moves.withColumn("_nth", F.row_number().over(best)).where(F.col("_nth") <= neighbours).join(totals, "item")
-             .select("item", "next_item", (F.col("n") / F.col("_from")).alias("_share")))
-    following = own.join(after, "item").select("user_id", F.col("next_item").alias("item"), F.lit(0.0).alias("own"),
-                                               (F.col("own") * F.col("_share")).alias("following"))
-    return (own.withColumn("following", F.lit(0.0)).unionByName(following)
-            .groupBy("user_id", "item").agg(F.sum("own").alias("own"), F.sum("following").alias("following")))
+             .select("item", "next_item", (F.col("n") / F.col("_from")).alias("share")))
+    return after.unionByName(had.select("item", F.col("item").alias("next_item"), F.lit(0.0).alias("share")).distinct())
+
+
+def _blocks(had: DataFrame, neighbours: int) -> int:
+    """How many blocks of users keep the rows that one task compares near ``TASK_ROWS``."""
+    return 1 + had.count() * neighbours // TASK_ROWS
+
+
+def _evidence(had: DataFrame, leads: DataFrame, blocks: int) -> DataFrame:
+    """(``user_id``, ``item``, ``own``, ``following``) for the items that those a user had lead to.
+
+    Every pair of a user and an item becomes as many rows as the item has leads. So users are dealt into blocks,
+    one per task (``_block``), and only what a block needs is moved: its users' items, and the leads of each of
+    these items once. Further columns of ``leads`` describe ``next_item`` and are passed on.
+    """
+    about = [c for c in leads.columns if c not in ("item", "next_item", "share")]
+    size = had.groupBy("user_id").agg(F.sum("n").alias("_all"))
+    own = had.join(size, "user_id").select(
+        F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("_block"), "item",
+        F.struct("user_id", (F.col("n") / F.col("_all")).alias("_own")).alias("_user"))
+    lists = leads.groupBy("item").agg(F.collect_list(F.struct("next_item", "share", *about)).alias("_leads"))
+    needed = own.select("_block", "item").distinct().repartition(blocks, "item").join(lists.repartition(blocks, "item"), "item")
+    met = (own.unionByName(needed, allowMissingColumns=True).repartitionById(blocks, F.col("_block")).groupBy("_block", "item")
+           .agg(F.collect_list("_user").alias("_users"), F.first("_leads", ignorenulls=True).alias("_leads")))
+    rows = (met.select("_block", "item", "_leads", F.inline("_users"))
+            .select("_block", "user_id", "item", "_own", F.inline("_leads")))
+    return (rows.groupBy("_block", "user_id", F.col("next_item").alias("item"), *about)
+            .agg(F.sum(F.when(F.col("next_item") == rows["item"], F.col("_own")).otherwise(0.0)).alias("own"),
+                 F.sum(F.col("_own") * F.col("share")).alias("following")))
 
 
 def _popularity(had: DataFrame, groups: DataFrame) -> DataFrame:
@@ -75,7 +99,10 @@ def fitted_weights(had: DataFrame, moves: DataFrame, later: DataFrame, neighbour
     popular = everyone.crossJoin(F.broadcast(everyone.agg(F.sum("users").alias("_all")))).select(  # one row of totals
         "item", (F.col("users") / F.col("_all")).alias("popular"))
     known = later.join(had.select("user_id").distinct(), "user_id", "left_semi").join(popular, "item")
-    rows = known.join(_evidence(had, moves, neighbours), ["user_id", "item"], "left").fillna(0.0, ["own", "following"])
+    pair, blocks = ["user_id", "item"], _blocks(had, neighbours)
+    evidence = _evidence(had, _leads(had, moves, neighbours), blocks).drop("_block")
+    rows = (known.repartition(blocks, *pair).join(evidence.repartition(blocks, *pair), pair, "left")
+            .fillna(0.0, ["own", "following"]))
     fit = rows.agg(*[F.sum(F.log(reduce(lambda a, b: a + b, [F.col(e) * w for e, w in zip(EVIDENCE, weights, strict=True)]))).alias(str(i))
                      for i, weights in enumerate(WEIGHTS)]).first()
     if fit[0] is None:
@@ -91,22 +118,24 @@ def recommend(had: DataFrame, moves: DataFrame, weights: tuple[float, ...], k: i
     user's group have score 0 and come last, those with most users first.
     """
     items = saved(_popularity(had, item_groups(had)))
-    mine = had.groupBy("user_id").agg(F.min("item").alias("item")).join(items.select("item", "group"), "item").drop("item")
     # Items without any evidence of the user's own rank by popularity, so the first k of a group will do.
     by_users = [F.desc("users"), "item"]
     in_group = (items.withColumn("_nth", F.row_number().over(Window.partitionBy("group").orderBy(*by_users)))
-                .where(F.col("_nth") <= k).select("group", "item"))
+                .where(F.col("_nth") <= k).select("group", F.col("item").alias("next_item")))
     small = items.groupBy("group").count().where(F.col("count") < k).select("group")
-    anywhere = items.orderBy(*by_users).limit(2 * k).select("item")
-    filled = mine.join(in_group, "group").unionByName(
-        mine.join(small, "group", "left_semi").crossJoin(F.broadcast(anywhere)))  # at most 2k rows
-    none = F.lit(0.0)
-    found = (_evidence(had, moves, neighbours)
-             .unionByName(filled.select("user_id", "item", none.alias("own"), none.alias("following")))
-             .groupBy("user_id", "item").agg(F.sum("own").alias("own"), F.sum("following").alias("following")))
+    anywhere = items.orderBy(*by_users).limit(2 * k).select(F.col("item").alias("next_item"))
+    groups = items.select("item", "group")
+    filled = groups.join(in_group, "group").unionByName(
+        groups.join(small, "group", "left_semi").crossJoin(F.broadcast(anywhere)))  # at most 2k rows
+    near = F.col("group") == F.col("_group")
+    leads = (_leads(had, moves, neighbours).unionByName(filled.select("item", "next_item", F.lit(0.0).alias("share")))
+             .groupBy("item", "next_item").agg(F.max("share").alias("share"))
+             .join(groups.withColumnRenamed("group", "_group"), "item")
+             .join(items.withColumnRenamed("item", "next_item"), "next_item")
+             .select("item", "next_item", "share", "users", F.when(near, F.col("popular")).alias("popular")))
     likely = reduce(lambda a, b: a + b, [F.col(e) * w for e, w in zip(EVIDENCE, weights, strict=True)])
-    scored = (found.join(items, "item").join(mine.withColumnRenamed("group", "_mine"), "user_id")
-              .withColumn("score", F.when(F.col("group") == F.col("_mine"), likely).otherwise(none)))
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), *by_users)
+    scored = (_evidence(had, leads, _blocks(had, neighbours))
+              .withColumn("score", F.coalesce(likely, F.lit(0.0))))  # other groups' items have no popularity here
+    order = Window.partitionBy("_block", "user_id").orderBy(F.desc("score"), *by_users)
     return (scored.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= k)
             .select("user_id", "rnk", "item", "score"))

@@ -1,7 +1,11 @@
 """Recommended items: what they are learned from, and how users and items fall into groups."""
 
 import random
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from rivulet.operators import recommendations
 from rivulet.operators.recommendations import fitted_weights, item_groups, recommend
 from rivulet.plans import behaviour
 
@@ -43,6 +47,35 @@ def test_own_group_comes_first_and_others_fill_up(spark):
     assert sorted((x.user_id, x.rnk, x.item) for x in few.collect()) == [("a", 1, 1), ("a", 2, 2), ("b", 1, 2), ("b", 2, 1)]
 
 
+def test_more_comparisons_are_shared_by_more_tasks(spark, monkeypatch):
+    r = random.Random(3)
+    pairs = {(f"u{u}", i): r.randrange(1, 9) for u in range(150) for i in {0, *r.sample(range(1, 60), 6)}}  # all had item 0
+    moves = {(i, j): r.randrange(1, 9) for i in range(60) for j in r.sample(range(60), 7) if i != j and r.random() < 0.9}
+    monkeypatch.setattr(recommendations, "TASK_ROWS", 50, raising=False)
+    weights = (0.3, 0.5, 0.2)
+    found = (recommend(had(spark, pairs), spark.createDataFrame([(*m, n) for m, n in moves.items()], MOVES), weights, 10, 3)
+             .withColumn("task", F.spark_partition_id()).collect())
+    assert len({x.task for x in found}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    after = {i: sorted(((-n, b) for (a, b), n in moves.items() if a == i))[:3] for i in range(60)}
+    leaving = Counter()
+    for (a, _), n in moves.items():
+        leaving[a] += n
+    users = Counter(i for _, i in pairs)
+    for user in {u for u, _ in pairs}:
+        mine = {i: n for (u, i), n in pairs.items() if u == user}
+        score = {i: weights[2] * n / len(pairs) for i, n in users.items()}
+        for i, n in mine.items():
+            score[i] += weights[0] * n / sum(mine.values())
+            for negative, b in after[i]:
+                if b in score:
+                    score[b] += weights[1] * n / sum(mine.values()) * -negative / leaving[i]
+        rows = sorted((x for x in found if x.user_id == user), key=lambda x: x.rnk)
+        assert len({x.item for x in rows}) == 10
+        assert all(abs(x.score - score[x.item]) < 1e-9 for x in rows)
+        assert all(abs(x.score - best) < 1e-9 for x, best in zip(rows, sorted(score.values(), reverse=True), strict=False))
+
+
 def test_weights_follow_what_users_do(spark):
     habits = {(f"u{u}", i): 5 if i == u else 1 for u in range(20) for i in (u, 50)}
     later = spark.createDataFrame([(f"u{u}", u) for u in range(20)], "user_id string, item long")
